@@ -63,6 +63,24 @@ def number_or_numeric_text(v) -> Column:
             .when((kind == "string") & text.rlike(DECIMAL_TEXT), text.try_cast(WIDE_DECIMAL)))
 
 
+def numeric_from_parts(kind, as_decimal, as_text) -> Column:
+    """The number rule from a value's variant type name, decimal cast and text form.
+
+    Numbers keep their decimal value; strings count only when they hold a decimal number;
+    booleans, nulls, objects and arrays give NULL.
+    """
+    numeric = (kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+               | kind.startswith("DECIMAL"))
+    text = F.trim(as_text)
+    return (F.when(numeric, as_decimal)
+            .when((kind == "STRING") & text.rlike(DECIMAL_TEXT), text.try_cast(WIDE_DECIMAL)))
+
+
+def to_cents_decimal(raw) -> Column:
+    """Round half away from zero to cents as decimal(18,2); NULL when it does not fit."""
+    return F.round(raw, 2).try_cast("decimal(18,2)")
+
+
 def price_usd(offer) -> Column:
     """Offer price rounded half away from zero to cents; NULL when it is not numeric."""
     raw = number_or_numeric_text(get(offer, "$.price"))

@@ -21,4 +21,5 @@ def per_search_key(searches: DataFrame) -> DataFrame:
                  F.sum("offer_count").cast("long").alias("offer_count"),
                  F.min("min_price_usd").alias("min_price_usd"),
                  F.max("max_price_usd").alias("max_price_usd"))
+            .where(F.col("offer_count") > 0)
             .withColumn("days_ahead", days_between("departure_date", "run_date")))

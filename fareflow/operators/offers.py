@@ -15,10 +15,25 @@ SEARCH_COLUMNS = ["search_id", "origin", "destination", "departure_date", "run_d
 FIRST_LEG = "$.flights[0]"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core for payload parsing when the input has fewer splits than cores.
+
+    A large table already has many more splits than cores and is left alone; a table
+    stored as a few big row groups is hash-spread by search id (no sort needed, and the
+    placement is deterministic) before the parsing starts.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if "search_id" in df.columns:
+        return df.repartition(cores, "search_id")
+    return df.repartition(cores)
+
+
 def with_offer_array(searches: DataFrame, payload_col: str = "raw_payload",
                      array_name: str = "best_flights") -> DataFrame:
     """Add ``payload`` (VARIANT) and ``offer_array`` (array<variant>, NULL unless an array)."""
-    return (searches
+    return (spread(searches)
             .withColumn("payload", P.parse(payload_col))
             .withColumn("offer_array", P.get("payload", f"$.{array_name}", "array<variant>")))
 
@@ -34,6 +49,24 @@ def _dedupe_order(left: Column, right: Column) -> Column:
             .otherwise(left["pos"] - right["pos"]))
 
 
+def priced_offers(offer_array) -> Column:
+    """Elements as struct(pos, price_usd, airline, offer), typed in stages so that each
+    variant lookup runs once per element."""
+    located = F.transform(offer_array, lambda o, i: F.struct(
+        i.alias("pos"), o.alias("offer"),
+        P.get(o, "$.price").alias("p"),
+        P.text(o, f"{FIRST_LEG}.airline").alias("airline")))
+    parts = F.transform(located, lambda x: F.struct(
+        x["pos"].alias("pos"), x["offer"].alias("offer"), x["airline"].alias("airline"),
+        F.schema_of_variant(x["p"]).alias("kind"),
+        P.get(x["p"], "$", P.WIDE_DECIMAL).alias("dec"),
+        P.get(x["p"], "$", "string").alias("txt")))
+    return F.transform(parts, lambda x: F.struct(
+        x["pos"].alias("pos"),
+        P.to_cents_decimal(P.numeric_from_parts(x["kind"], x["dec"], x["txt"])).alias("price_usd"),
+        x["airline"].alias("airline"), x["offer"].alias("offer")))
+
+
 def with_kept_offers(searches: DataFrame) -> DataFrame:
     """Add ``priced`` and ``kept``: the positively priced offers and their deduplicated set.
 
@@ -41,12 +74,7 @@ def with_kept_offers(searches: DataFrame) -> DataFrame:
     pos) puts every duplicate group together with its lowest position first, so keeping
     the first element of each run keeps the offer the staging rules keep.
     """
-    items = F.transform("offer_array", lambda o, i: F.struct(
-        i.alias("pos"),
-        P.price_usd(o).alias("price_usd"),
-        P.text(o, f"{FIRST_LEG}.airline").alias("airline"),
-        o.alias("offer")))
-    priced = F.filter(items, lambda x: x["price_usd"] > 0)
+    priced = F.filter(priced_offers("offer_array"), lambda x: x["price_usd"] > 0)
     ordered = F.array_sort(priced, _dedupe_order)
     same_group = lambda prev, x: prev["airline"].eqNullSafe(x["airline"]) & \
         (prev["price_usd"] == x["price_usd"])
@@ -73,8 +101,11 @@ def stage(searches: DataFrame, loaded_at: Column = None, extra_columns=()) -> Da
     """Typed, positively priced, deduplicated offers: one row per staged offer."""
     kept = with_kept_offers(with_offer_array(searches))
     leg = first_leg_columns(F.col("k.offer"))
+    # explode_outer plus a null filter: a plain explode makes the optimizer add a
+    # size(kept) > 0 filter that would compute the whole offer array a second time.
     out = (kept
-           .select(*SEARCH_COLUMNS, *extra_columns, F.explode("kept").alias("k"))
+           .select(*SEARCH_COLUMNS, *extra_columns, F.explode_outer("kept").alias("k"))
+           .where(F.col("k").isNotNull())
            .select(*SEARCH_COLUMNS, *extra_columns,
                    F.col("k.airline").alias("airline"),
                    *leg,
@@ -86,12 +117,25 @@ def stage(searches: DataFrame, loaded_at: Column = None, extra_columns=()) -> Da
     return out
 
 
+def explode_computed(df: DataFrame, keep, array_col, names, with_pos: bool = False):
+    """Explode an array that is computed from a payload, skipping NULL and empty arrays.
+
+    The outer form with a null filter keeps the optimizer from adding a size(array) > 0
+    filter, which would evaluate the (expensive) array expression twice.
+    """
+    c = F.col(array_col) if isinstance(array_col, str) else array_col
+    gen = F.posexplode_outer(c) if with_pos else F.explode_outer(c)
+    out = df.select(*keep, gen.alias(*names))
+    return out.where(F.col(names[-1]).isNotNull() if not with_pos else F.col(names[0]).isNotNull())
+
+
 def offer_elements(searches: DataFrame, array_name: str = "best_flights",
                    extra_columns=()) -> DataFrame:
     """Every element of the offer array with its 0-based ``pos`` and VARIANT ``offer``."""
     return (with_offer_array(searches, array_name=array_name)
             .select(*SEARCH_COLUMNS, *extra_columns,
-                    F.posexplode("offer_array").alias("pos", "offer")))
+                    F.posexplode_outer("offer_array").alias("pos", "offer"))
+            .where(F.col("pos").isNotNull()))
 
 
 def offer_array_state(searches: DataFrame) -> Column:

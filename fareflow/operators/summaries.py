@@ -8,42 +8,40 @@ searches then move one small row per search.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.functions.money import to_cents
 from fareflow.functions import payload as P
+from fareflow.functions.money import to_cents
 from fareflow.operators import offers as O
+from fareflow.schemas import MONEY
+
+
+def _fold_prices(kept) -> F.Column:
+    """One pass over the kept offers: struct(sum_cents, offer_count, min, max)."""
+    init = F.struct(F.lit(0).cast("long").alias("s"), F.lit(0).cast("long").alias("n"),
+                    F.lit(None).cast(MONEY).alias("lo"), F.lit(None).cast(MONEY).alias("hi"))
+    return F.aggregate(kept, init, lambda acc, x: F.struct(
+        (acc["s"] + to_cents(x["price_usd"])).alias("s"), (acc["n"] + 1).alias("n"),
+        F.least(acc["lo"], x["price_usd"]).alias("lo"),
+        F.greatest(acc["hi"], x["price_usd"]).alias("hi")))
 
 
 def search_price_summary(searches: DataFrame, extra_columns=()) -> DataFrame:
-    """One row per stored search with staged offers: sum_cents, offer_count, min and max.
+    """One row per stored search: sum_cents, offer_count, min_price_usd, max_price_usd of
+    its staged offers (offer_count 0 and NULL extremes when it has none).
 
-    Values equal an aggregation of the staged offers of that search.
+    Searches without offers are kept; filter them after any aggregation, because a filter
+    here would be pushed into the scan and evaluate the offer array twice.
     """
     kept = O.with_kept_offers(O.with_offer_array(searches))
-    prices = F.transform("kept", lambda x: x["price_usd"])
-    return (kept
-            .select(*O.SEARCH_COLUMNS, *extra_columns,
-                    F.aggregate("kept", F.lit(0).cast("long"),
-                                lambda acc, x: acc + to_cents(x["price_usd"])).alias("sum_cents"),
-                    F.array_size("kept").cast("long").alias("offer_count"),
-                    F.array_min(prices).alias("min_price_usd"),
-                    F.array_max(prices).alias("max_price_usd"))
-            .where(F.col("offer_count") > 0))
-
-
-def search_price_summary_all(searches: DataFrame) -> DataFrame:
-    """Like :func:`search_price_summary` but keeps searches without staged offers
-    (offer_count 0, sums and extremes NULL)."""
-    kept = O.with_kept_offers(O.with_offer_array(searches))
-    prices = F.transform("kept", lambda x: x["price_usd"])
-    n = F.coalesce(F.array_size("kept"), F.lit(0)).cast("long")
-    return kept.select(
-        *O.SEARCH_COLUMNS,
-        F.when(n > 0, F.aggregate("kept", F.lit(0).cast("long"),
-                                  lambda acc, x: acc + to_cents(x["price_usd"])))
-        .alias("sum_cents"),
-        n.alias("offer_count"),
-        F.array_min(prices).alias("min_price_usd"),
-        F.array_max(prices).alias("max_price_usd"))
+    folded = kept.select(*O.SEARCH_COLUMNS, *extra_columns,
+                         F.coalesce(_fold_prices("kept"),
+                                    F.struct(F.lit(0).cast("long").alias("s"),
+                                             F.lit(0).cast("long").alias("n"),
+                                             F.lit(None).cast(MONEY).alias("lo"),
+                                             F.lit(None).cast(MONEY).alias("hi"))).alias("f"))
+    return folded.select(*O.SEARCH_COLUMNS, *extra_columns,
+                         F.col("f.s").alias("sum_cents"), F.col("f.n").alias("offer_count"),
+                         F.col("f.lo").alias("min_price_usd"),
+                         F.col("f.hi").alias("max_price_usd"))
 
 
 def lowest_staged_price(payload_text, array_name: str = "best_flights"):
@@ -52,4 +50,5 @@ def lowest_staged_price(payload_text, array_name: str = "best_flights"):
     Deduplication never changes a minimum, so only prices are read.
     """
     arr = P.get(P.parse(payload_text), f"$.{array_name}", "array<variant>")
-    return F.array_min(F.filter(F.transform(arr, P.price_usd), lambda p: p > 0))
+    return F.array_min(F.filter(F.transform(O.priced_offers(arr), lambda x: x["price_usd"]),
+                                lambda p: p > 0))

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.keys import days_between
 from fareflow.functions.money import from_cents, mean_money, pct_of, round_div, to_cents
-from fareflow.functions.payload import price_usd
 from fareflow.operators import offers as O
 from fareflow.operators.aggregates import per_search_key
-from fareflow.operators.summaries import search_price_summary_all
+from fareflow.operators.summaries import search_price_summary
 from fareflow.plans.marts import cheapest_routes
 from fareflow.plans.staging import stg_flights
 from fareflow.schemas import MONEY, ROUTE_KEY, SEARCH_KEY
@@ -175,7 +174,7 @@ def travel_class_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_daily_summary(searches: DataFrame) -> DataFrame:
     """Per route and run date: stored searches, searches with fares, offers, fare range."""
-    rows = search_price_summary_all(searches)
+    rows = search_price_summary(searches)
     priced = F.col("offer_count") > 0
     return (rows.groupBy(*ROUTE_KEY, "run_date")
             .agg(F.count(F.lit(1)).alias("searches"),
@@ -342,12 +341,13 @@ def all_offer_prices(searches: DataFrame) -> DataFrame:
     """Cheapest fare among best offers against the cheapest among the other offers."""
     def lowest(name):
         arr = F.try_variant_get(F.col("payload"), f"$.{name}", "array<variant>")
-        return F.array_min(F.filter(F.transform(arr, price_usd), lambda p: p > 0))
+        return F.array_min(F.filter(F.transform(O.priced_offers(arr), lambda x: x["price_usd"]),
+                                    lambda p: p > 0))
     parsed = O.with_offer_array(searches).select(*SEARCH_KEY, "payload")
     per_row = parsed.select(*SEARCH_KEY, lowest("best_flights").alias("b"),
                             lowest("other_flights").alias("o"))
-    return (per_row.where(F.col("b").isNotNull() | F.col("o").isNotNull())
-            .groupBy(*SEARCH_KEY).agg(F.min("b").alias("best_min"), F.min("o").alias("other_min"))
+    return (per_row.groupBy(*SEARCH_KEY).agg(F.min("b").alias("best_min"), F.min("o").alias("other_min"))
+            .where(F.col("best_min").isNotNull() | F.col("other_min").isNotNull())
             .withColumn("overall_min", F.least("best_min", "other_min"))
             .withColumn("best_is_cheapest", F.coalesce(
                 F.col("best_min").isNotNull()

@@ -26,8 +26,8 @@ def with_legs(offers: DataFrame) -> DataFrame:
 
 def flatten_legs(searches: DataFrame) -> DataFrame:
     """Every leg of every offered itinerary as a typed row."""
-    legs = with_legs(object_offers(searches)).select(
-        "search_id", "pos", F.explode("legs").alias("l"))
+    legs = O.explode_computed(with_legs(object_offers(searches)), ["search_id", "pos"], "legs",
+                              ["l"])
     v = F.col("l.v")
     return legs.select(
         "search_id", "pos", F.col("l.leg").alias("leg"),
@@ -63,9 +63,9 @@ def multi_airline_itineraries_job(spark: SparkSession, data_dir: str) -> DataFra
 def layover_airports(searches: DataFrame) -> DataFrame:
     """Connection airports: arrival airport of every leg but the last."""
     offers = with_legs(object_offers(searches))
-    connections = offers.select(
-        "search_id", "pos", "origin", "destination",
-        F.explode(F.slice("legs", 1, F.greatest(F.size("legs") - 1, F.lit(0)))).alias("l"))
+    connections = O.explode_computed(
+        offers, ["search_id", "pos", "origin", "destination"],
+        F.slice("legs", 1, F.greatest(F.size("legs") - 1, F.lit(0))), ["l"])
     airports = (connections
                 .select("search_id", "pos", "origin", "destination",
                         P.text("l.v", "$.arrival_airport.id").alias("airport"))

@@ -40,6 +40,7 @@ def trends_from_daily(daily: DataFrame) -> DataFrame:
                .agg(F.sum("sum_cents").alias("sum_cents"),
                     F.sum("offer_count").cast("long").alias("offer_count"),
                     F.min("min_price_usd").alias("min_price_usd"))
+               .where(F.col("offer_count") > 0)
                .withColumn("avg_price_usd", mean_money("sum_cents", "offer_count")))
     out = with_series_changes(per_key, SERIES_KEY)
     return out.select(

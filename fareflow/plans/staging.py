@@ -27,21 +27,24 @@ def offer_rejects(searches: DataFrame) -> DataFrame:
 
     'not_array' (pos NULL) for a present, non-null, non-array ``best_flights``; for array
     elements 'not_object', 'bad_price' and 'bad_duration'. An offer may have two rows.
+    Each search builds its own list of rejects, so payloads are parsed once.
     """
     parsed = O.with_offer_array(searches)
     raw = P.get("payload", "$.best_flights")
-    not_array = (parsed.where(raw.isNotNull() & ~F.is_variant_null(raw)
-                              & F.col("offer_array").isNull())
-                 .select("search_id", F.lit(None).cast("int").alias("pos"),
-                         F.lit("not_array").alias("reason")))
-    elements = parsed.select("search_id", F.posexplode("offer_array").alias("pos", "offer"))
-    reasons = F.filter(F.array(
-        F.when(~P.is_object("offer"), F.lit("not_object")),
-        F.when(P.is_object("offer") & P.bad_price("offer"), F.lit("bad_price")),
-        F.when(P.is_object("offer") & P.bad_integral(P.get("offer", f"{O.FIRST_LEG}.duration")),
-               F.lit("bad_duration"))), lambda r: r.isNotNull())
-    per_offer = elements.select("search_id", "pos", F.explode(reasons).alias("reason"))
-    return not_array.unionByName(per_offer)
+    entry = lambda pos, reason: F.struct(pos.cast("int").alias("pos"), reason.alias("reason"))
+    whole = F.when(raw.isNotNull() & ~F.is_variant_null(raw) & F.col("offer_array").isNull(),
+                   F.array(entry(F.lit(None), F.lit("not_array"))))
+    per_offer = F.flatten(F.transform("offer_array", lambda o, i: F.array(
+        F.when(~P.is_object(o), entry(i, F.lit("not_object"))),
+        F.when(P.is_object(o) & P.bad_price(o), entry(i, F.lit("bad_price"))),
+        F.when(P.is_object(o) & P.bad_integral(P.get(o, f"{O.FIRST_LEG}.duration")),
+               entry(i, F.lit("bad_duration"))))))
+    reasons = F.filter(F.concat(F.coalesce(whole, F.array().cast("array<struct<pos:int,reason:string>>")),
+                                F.coalesce(per_offer,
+                                           F.array().cast("array<struct<pos:int,reason:string>>"))),
+                       lambda r: r.isNotNull())
+    return O.explode_computed(parsed, ["search_id"], reasons, ["r"]).select(
+        "search_id", "r.pos", "r.reason")
 
 
 def offer_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +116,8 @@ def collapsed_duplicate_offers(searches: DataFrame) -> DataFrame:
     A group lives inside one search row, so the map-side partial aggregation already
     reduces each group to one row before the shuffle.
     """
-    sorted_offers = O.with_kept_offers(O.with_offer_array(searches)).select(
-        "search_id", F.posexplode("priced").alias("i", "x"))
+    sorted_offers = O.explode_computed(O.with_kept_offers(O.with_offer_array(searches)),
+                                       ["search_id"], "priced", ["i", "x"], with_pos=True)
     flagged = sorted_offers.select(
         "search_id", "i",
         F.col("x.airline").alias("airline"), F.col("x.price_usd").alias("price_usd"),
@@ -134,10 +137,12 @@ def collapsed_duplicate_offers_job(spark: SparkSession, data_dir: str) -> DataFr
 def payload_key_profile(searches: DataFrame) -> DataFrame:
     """Which keys appear at the payload top level and in offers, with which JSON types."""
     parsed = O.with_offer_array(searches)
-    top = (parsed.select(F.explode(P.get("payload", "$", "map<string,variant>")).alias("key", "v"))
+    top = (O.explode_computed(parsed, [], P.get("payload", "$", "map<string,variant>"),
+                              ["key", "v"])
            .select(F.concat(F.lit("$."), "key").alias("path"), P.json_type("v").alias("json_type")))
-    offer_keys = (parsed.select(F.explode("offer_array").alias("o"))
-                  .select(F.explode(P.get("o", "$", "map<string,variant>")).alias("key", "v"))
+    offers = O.explode_computed(parsed, [], "offer_array", ["o"])
+    offer_keys = (O.explode_computed(offers, [], P.get("o", "$", "map<string,variant>"),
+                                     ["key", "v"])
                   .select(F.concat(F.lit("$.best_flights[*]."), "key").alias("path"),
                           P.json_type("v").alias("json_type")))
     return (top.unionByName(offer_keys)
