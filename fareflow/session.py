@@ -54,3 +54,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/fareflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_functions(module) -> None:
+    """Send a module's Python functions to executors by value.
+
+    Functions that run in Python workers (grouped-state and map-in-pandas functions) are
+    pickled together with their module's code, so executors need no installed copy of
+    this package.
+    """
+    from pyspark import cloudpickle
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
