@@ -109,3 +109,12 @@ def read_if_exists(spark: SparkSession, path: str, schema=None):
         return reader.parquet(path)
     except AnalysisException:
         return None
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the checkpoint root and read it back, so
+    that several passes over it (model fitting, repeated joins) do not recompute it."""
+    from fareflow.session import new_work_dir
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
