@@ -95,3 +95,39 @@ WHERE NOT EXISTS (SELECT 1 FROM routes r WHERE r.origin = s.origin
                   AND r.destination = s.destination)
 GROUP BY ALL
 """
+
+FETCH_OUTCOME_SUMMARY_SQL = f"""
+WITH c AS ({CLASSIFY_RESPONSES_SQL})
+SELECT run_date, outcome, count(*) AS responses,
+       count(DISTINCT (origin, destination, departure_date, run_date)) AS requests,
+       CAST(sum(attempts) AS BIGINT) AS attempts
+FROM c GROUP BY ALL
+"""
+
+ERROR_CATALOG_SQL = """
+WITH log AS (SELECT DISTINCT ON (response_id) * FROM api_responses WHERE error IS NOT NULL
+             ORDER BY response_id)
+SELECT trim(split_part(error, ':', 1)) AS error_kind, count(*) AS responses,
+       min(received_at) AS first_seen, max(received_at) AS last_seen,
+       list_sort(list_distinct(list_filter(list(status), lambda x: x IS NOT NULL))) AS statuses
+FROM log GROUP BY ALL
+"""
+
+COVERAGE_GAPS_SQL = """
+WITH pairs AS (SELECT DISTINCT origin, destination FROM routes
+               WHERE origin IS NOT NULL AND destination IS NOT NULL
+                 AND length(origin) <= 10 AND length(destination) <= 10),
+leads AS (SELECT DISTINCT days_ahead FROM lookaheads WHERE days_ahead IS NOT NULL),
+days AS (SELECT CAST(unnest(range(DATE '2026-01-01', DATE '2026-07-01', INTERVAL 1 DAY)) AS DATE)
+           AS run_date),
+grid AS (SELECT p.origin, p.destination, d.run_date, l.days_ahead FROM pairs p, leads l, days d),
+hits AS (
+  SELECT g.*, EXISTS (SELECT 1 FROM flight_searches s WHERE s.origin = g.origin
+                      AND s.destination = g.destination AND s.run_date = g.run_date
+                      AND s.departure_date = g.run_date + g.days_ahead) AS hit
+  FROM grid g)
+SELECT origin, destination, run_date, CAST(count(*) AS INTEGER) AS expected,
+       CAST(count(*) FILTER (WHERE hit) AS INTEGER) AS stored,
+       CAST(count(*) - count(*) FILTER (WHERE hit) AS INTEGER) AS missing
+FROM hits GROUP BY ALL HAVING count(*) FILTER (WHERE hit) < count(*)
+"""
