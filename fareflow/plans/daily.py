@@ -39,25 +39,33 @@ class DailyResult:
         return self.report.where("NOT passed").isEmpty()
 
 
-def build_relations(spark: SparkSession, searches: DataFrame, warehouse: str) -> dict:
-    """Persist staging and overwrite both marts; return the four relations as read back.
-
-    Staging is written once and both marts read it, so payloads are parsed once. The
-    staged offers are hash-partitioned by series key before writing, which is the
-    distribution both marts need, so their windows add no exchange of their own.
+def _save(df: DataFrame, name: str, path: str, buckets: int = 0) -> DataFrame:
+    """Replace a catalog table stored at ``path``; optionally bucketed by series key."""
+    writer = (df.repartition(buckets, *SERIES_KEY) if buckets else df).write.mode("overwrite")
+    if buckets:
+        writer = writer.bucketBy(buckets, *SERIES_KEY)
+    writer.option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def build_relations(spark: SparkSession, searches: DataFrame, warehouse: str,
+                    prefix: str = "", buckets: int = None) -> dict:
+    """Publish staging and overwrite both marts; return the four relations as stored.
+
+    Staging is written once, bucketed by series key, and both marts read it: payloads are
+    parsed once, and since a series key bucket holds whole searches, neither the ranking
+    windows nor the trend aggregation and window need a shuffle.
     """
-    staged_path = layer_path(warehouse, "staging", "stg_flights")
-    (stg_flights(searches).repartition(*SERIES_KEY)
-     .write.mode("overwrite").parquet(staged_path))
-    staged = spark.read.parquet(staged_path)
-    ranked_path = layer_path(warehouse, "mart", "cheapest_routes")
-    cheapest_routes(staged).write.mode("overwrite").parquet(ranked_path)
-    trends_path = layer_path(warehouse, "mart", "price_trends")
-    (price_trends_from_staged(staged).repartitionByRange(*SEARCH_KEY)
-     .sortWithinPartitions(*SEARCH_KEY).write.mode("overwrite").parquet(trends_path))
-    return {"flight_searches": searches, "stg_flights": staged,
-            "cheapest_routes": spark.read.parquet(ranked_path),
-            "price_trends": spark.read.parquet(trends_path)}
+    create_layers(spark, warehouse, prefix)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = _save(stg_flights(searches), f"`{prefix}staging`.stg_flights",
+                   layer_path(warehouse, "staging", "stg_flights"), buckets)
+    ranked = _save(cheapest_routes(staged), f"`{prefix}mart`.cheapest_routes",
+                   layer_path(warehouse, "mart", "cheapest_routes"))
+    trends = _save(price_trends_from_staged(staged).orderBy(*SEARCH_KEY),
+                   f"`{prefix}mart`.price_trends", layer_path(warehouse, "mart", "price_trends"))
+    return {"flight_searches": searches, "stg_flights": staged, "cheapest_routes": ranked,
+            "price_trends": trends}
 
 
 def write_report(spark: SparkSession, relations: dict, warehouse: str) -> DataFrame:
@@ -74,7 +82,7 @@ def daily_run(spark: SparkSession, routes: DataFrame, lookaheads: DataFrame,
     create_layers(spark, warehouse, prefix)
     load = extract_and_load(spark, routes, lookaheads, store, run_dates, fetch,
                             f"{warehouse}/_loads/{uuid.uuid4().hex[:12]}")
-    relations = build_relations(spark, store.read(), warehouse)
+    relations = build_relations(spark, store.read(), warehouse, prefix)
     return DailyResult(load, write_report(spark, relations, warehouse))
 
 
@@ -98,7 +106,8 @@ def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23 checks over the stored searches and the relations built from them."""
     work = new_work_dir(spark, "quality-report")
     searches = tables.flight_searches(spark, data_dir)
-    return write_report(spark, build_relations(spark, searches, work), work)
+    prefix = f"checks_{uuid.uuid4().hex[:8]}_"
+    return write_report(spark, build_relations(spark, searches, work, prefix), work)
 
 
 def main(argv=None) -> int:
