@@ -46,9 +46,19 @@ def split_valid(requests: DataFrame):
     return requests.where(ok), requests.where(~ok)
 
 
+def stored_on_run_dates(stored: DataFrame, requests: DataFrame) -> DataFrame:
+    """Stored search keys limited to the run dates the requests ask about.
+
+    The run dates are days, so their list is bounded by the calendar span and is
+    broadcast; on a table partitioned by run date only those partitions are read.
+    """
+    dates = requests.select("run_date").distinct()
+    return stored.select(*SEARCH_KEY).join(F.broadcast(dates), "run_date", "left_semi")
+
+
 def not_stored(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Requests whose search key is not in the stored searches (exact comparison)."""
-    return requests.join(stored.select(*SEARCH_KEY), SEARCH_KEY, "left_anti")
+    return requests.join(stored_on_run_dates(stored, requests), SEARCH_KEY, "left_anti")
 
 
 def with_search_id(df: DataFrame) -> DataFrame:
@@ -61,7 +71,8 @@ def probe_loaded(keys: DataFrame, stored: DataFrame) -> DataFrame:
     Both sides are tagged and grouped once by key, a single shuffle with no join.
     """
     asked = keys.select(*SEARCH_KEY, F.lit(True).alias("_asked"), F.lit(False).alias("_stored"))
-    have = stored.select(*SEARCH_KEY, F.lit(False).alias("_asked"), F.lit(True).alias("_stored"))
+    have = stored_on_run_dates(stored, keys).select(
+        *SEARCH_KEY, F.lit(False).alias("_asked"), F.lit(True).alias("_stored"))
     return (asked.unionByName(have).groupBy(*SEARCH_KEY)
             .agg(F.max("_asked").alias("_asked"), F.max("_stored").alias("loaded"))
             .where("_asked").drop("_asked"))

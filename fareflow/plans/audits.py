@@ -17,6 +17,13 @@ SPAN = ("2026-01-01", "2026-06-30")
 MONTHLY_QUOTA = 250
 
 
+def in_span(searches: DataFrame, span) -> DataFrame:
+    """Stored searches whose run date lies in the span (a filter the scan applies)."""
+    first, last = span
+    return searches.where(F.col("run_date").between(F.lit(first).cast("date"),
+                                                    F.lit(last).cast("date")))
+
+
 def classify_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_responses(tables.api_responses(spark, data_dir))
 
@@ -98,7 +105,7 @@ def pending_requests(routes: DataFrame, lookaheads: DataFrame, searches: DataFra
                      span=SPAN) -> DataFrame:
     """Every valid request of every run date in the span without a stored search."""
     valid, _ = split_valid(request_grid(routes, lookaheads, span))
-    pending = valid.join(searches.select(*SEARCH_KEY), SEARCH_KEY, "left_anti")
+    pending = valid.join(in_span(searches, span).select(*SEARCH_KEY), SEARCH_KEY, "left_anti")
     return with_search_id(pending).select(*SEARCH_KEY, "days_ahead", "search_id")
 
 
@@ -112,7 +119,7 @@ def coverage_gaps(routes: DataFrame, lookaheads: DataFrame, searches: DataFrame,
     """Per valid route and run date in the span: expected versus stored searches,
     incomplete days only."""
     valid, _ = split_valid(request_grid(routes, lookaheads, span))
-    stored = searches.select(*SEARCH_KEY).distinct().withColumn("_hit", F.lit(1))
+    stored = in_span(searches, span).select(*SEARCH_KEY).distinct().withColumn("_hit", F.lit(1))
     hits = valid.join(stored, SEARCH_KEY, "left")
     return (hits.groupBy(*ROUTE_KEY, "run_date")
             .agg(F.count_distinct("days_ahead").cast("int").alias("expected"),

@@ -93,7 +93,9 @@ def constraint_violations(rows: DataFrame) -> DataFrame:
 
 def insert_if_absent(store: SearchStore, batch: DataFrame) -> DataFrame:
     """The rows of ``batch`` whose search key is not stored yet (the rows to append)."""
-    return batch.join(store.read().select(*SEARCH_KEY), SEARCH_KEY, "left_anti")
+    dates = batch.select("run_date").distinct()
+    stored = store.read().select(*SEARCH_KEY).join(F.broadcast(dates), "run_date", "left_semi")
+    return batch.join(stored, SEARCH_KEY, "left_anti")
 
 
 def write_table(df: DataFrame, path: str, sort_by=None) -> None:
