@@ -131,3 +131,105 @@ SELECT origin, destination, run_date, CAST(count(*) AS INTEGER) AS expected,
        CAST(count(*) - count(*) FILTER (WHERE hit) AS INTEGER) AS missing
 FROM hits GROUP BY ALL HAVING count(*) FILTER (WHERE hit) < count(*)
 """
+
+# A logged body that is a JSON object without a top-level "error" key, with status 200.
+_SUCCESS = """(status = 200 AND coalesce(json_valid(body), false)
+  AND CASE WHEN json_valid(body) THEN json_type(CAST(body AS JSON)) = 'OBJECT'
+           AND NOT json_exists(CAST(body AS JSON), '$.error') ELSE false END)"""
+_VALID_CODES = """(origin IS NOT NULL AND destination IS NOT NULL AND length(origin) <= 10
+  AND length(destination) <= 10)"""
+_SEARCH_ID = """md5(origin || destination || strftime(departure_date, '%Y-%m-%d')
+  || strftime(run_date, '%Y-%m-%d'))"""
+
+EXTRACT_AND_LOAD_SQL = f"""
+WITH pairs AS (SELECT DISTINCT origin, destination FROM routes WHERE {_VALID_CODES}),
+dates AS (SELECT DISTINCT run_date FROM api_responses),
+requests AS (
+  SELECT p.origin, p.destination, CAST(d.run_date + l.days_ahead AS DATE) AS departure_date,
+         d.run_date
+  FROM pairs p, (SELECT DISTINCT days_ahead FROM lookaheads) l, dates d
+), pending AS (
+  SELECT * FROM requests r WHERE NOT EXISTS (
+    SELECT 1 FROM flight_searches s WHERE s.origin = r.origin AND s.destination = r.destination
+      AND s.departure_date = r.departure_date AND s.run_date = r.run_date)
+), ok AS (
+  SELECT l.*, row_number() OVER (PARTITION BY l.origin, l.destination, l.departure_date,
+                                 l.run_date ORDER BY received_at, response_id) AS rn
+  FROM (SELECT DISTINCT ON (response_id) * FROM api_responses ORDER BY response_id) l
+  JOIN pending p USING (origin, destination, departure_date, run_date)
+  WHERE {_SUCCESS}
+)
+SELECT {_SEARCH_ID} AS search_id, origin, destination, departure_date, run_date,
+       body AS raw_payload, current_timestamp AS pulled_at
+FROM ok WHERE rn = 1
+"""
+
+INCREMENTAL_INGEST_SQL = f"""
+WITH log AS (SELECT DISTINCT ON (response_id) * FROM api_responses ORDER BY response_id),
+fresh AS (
+  SELECT * FROM log o WHERE {_SUCCESS} AND {_VALID_CODES} AND NOT EXISTS (
+    SELECT 1 FROM flight_searches s WHERE s.origin = o.origin AND s.destination = o.destination
+      AND s.departure_date = o.departure_date AND s.run_date = o.run_date)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY origin, destination, departure_date, run_date
+                               ORDER BY received_at, response_id) AS rn FROM fresh
+)
+SELECT {_SEARCH_ID} AS search_id, origin, destination, departure_date, run_date,
+       body AS raw_payload, current_timestamp AS pulled_at
+FROM ranked WHERE rn = 1
+"""
+
+STREAM_DEDUPE_RESPONSES_SQL = """
+SELECT DISTINCT ON (response_id) * FROM api_responses ORDER BY response_id
+"""
+
+STREAM_FETCH_OUTCOMES_SQL = f"""
+WITH c AS ({CLASSIFY_RESPONSES_SQL}),
+l AS (SELECT DISTINCT ON (response_id) response_id, received_at FROM api_responses
+      ORDER BY response_id)
+SELECT date_trunc('hour', timezone('UTC', l.received_at)) AS window_start, outcome,
+       count(*) AS responses, CAST(sum(attempts) AS BIGINT) AS attempts
+FROM c JOIN l USING (response_id) GROUP BY ALL
+"""
+
+
+def _stream_offers_sql() -> str:
+    from fareflow.sql.offers import staged_offers_from
+    chosen = f"""(WITH log AS (SELECT DISTINCT ON (response_id) * FROM api_responses
+                           ORDER BY response_id),
+      fresh AS (SELECT * FROM log o WHERE {_SUCCESS} AND {_VALID_CODES} AND NOT EXISTS (
+        SELECT 1 FROM flight_searches s WHERE s.origin = o.origin
+          AND s.destination = o.destination AND s.departure_date = o.departure_date
+          AND s.run_date = o.run_date)),
+      ranked AS (SELECT *, row_number() OVER (PARTITION BY origin, destination,
+                   departure_date, run_date ORDER BY received_at, response_id) AS rn FROM fresh)
+      SELECT {_SEARCH_ID} AS search_id, response_id, origin, destination, departure_date,
+             run_date, body AS raw_payload FROM ranked WHERE rn = 1)"""
+    staged = staged_offers_from(chosen, "response_id")
+    return f"""WITH staged AS ({staged})
+SELECT search_id, response_id, origin, destination, departure_date, run_date, airline,
+       flight_number, departure_time, arrival_time, duration_minutes, travel_class, stops,
+       price_usd, flight_type, booking_token FROM staged"""
+
+
+STREAM_STAGE_OFFERS_SQL = _stream_offers_sql()
+
+
+def _stream_lows_sql() -> str:
+    from fareflow.sql.offers import staged_offers_from
+    ok = f"""(SELECT {_SEARCH_ID} AS search_id, response_id, received_at, origin, destination,
+                    departure_date, run_date, body AS raw_payload
+             FROM (SELECT DISTINCT ON (response_id) * FROM api_responses ORDER BY response_id)
+             WHERE {_SUCCESS} AND {_VALID_CODES})"""
+    staged = staged_offers_from(ok, "response_id, received_at")
+    return f"""WITH staged AS ({staged}),
+mins AS (SELECT response_id, origin, destination, received_at, min(price_usd) AS response_min
+         FROM staged GROUP BY ALL),
+judged AS (SELECT m.*, (SELECT min(e.response_min) FROM mins e WHERE e.origin = m.origin
+                          AND e.destination = m.destination AND e.received_at < m.received_at)
+                         AS previous_low FROM mins m)
+SELECT response_id, origin, destination, received_at, response_min, previous_low FROM judged
+WHERE previous_low IS NULL OR response_min < previous_low"""
+
+
+STREAM_ROUTE_LOWS_SQL = _stream_lows_sql()

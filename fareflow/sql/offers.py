@@ -12,19 +12,26 @@ def _money(cents: str) -> str:
 
 DECIMAL_PATTERN = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)"
 
-STAGED_OFFERS_SQL = f"""
+def staged_offers_from(source: str, extra: str = "") -> str:
+    """Staged offers of the searches in ``source`` (a table name or a parenthesized query
+    with the flight_searches columns); ``extra`` names more columns to carry along."""
+    carry = f", {extra}" if extra else ""
+    return _STAGED_TEMPLATE.format(source=source, carry=carry)
+
+
+_STAGED_TEMPLATE = f"""
 WITH docs AS (
-  SELECT search_id, origin, destination, departure_date, run_date,
+  SELECT search_id, origin, destination, departure_date, run_date{{carry}},
          CASE WHEN json_valid(raw_payload) THEN CAST(raw_payload AS JSON) END AS doc
-  FROM flight_searches
+  FROM {{source}}
 ), arrays AS (
   SELECT *, json_extract(doc, '$.best_flights') AS bf FROM docs
   WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.best_flights') = 'ARRAY'
 ), elements AS (
-  SELECT search_id, origin, destination, departure_date, run_date,
+  SELECT search_id, origin, destination, departure_date, run_date{{carry}},
          unnest(range(CAST(json_array_length(bf) AS BIGINT))) AS pos, bf FROM arrays
 ), offers AS (
-  SELECT search_id, origin, destination, departure_date, run_date, pos,
+  SELECT search_id, origin, destination, departure_date, run_date{{carry}}, pos,
          json_extract(bf, '$[' || pos || ']') AS o FROM elements
 ), typed AS (
   SELECT *,
@@ -33,7 +40,7 @@ WITH docs AS (
            THEN TRY_CAST(round(TRY_CAST(json_extract_string(o, '$.price') AS DECIMAL(38,10)), 2)
                          AS DECIMAL(18,2))
          WHEN json_type(o, '$.price') = 'VARCHAR'
-              AND regexp_full_match(trim(json_extract_string(o, '$.price')), '{DECIMAL_PATTERN}')
+              AND regexp_full_match(trim(json_extract_string(o, '$.price')), '{DECIMAL_PATTERN.replace("{", "{{").replace("}", "}}")}')
            THEN TRY_CAST(round(TRY_CAST(trim(json_extract_string(o, '$.price')) AS DECIMAL(38,10)), 2)
                          AS DECIMAL(18,2))
     END AS price_usd,
@@ -45,7 +52,7 @@ WITH docs AS (
   SELECT *, row_number() OVER (PARTITION BY search_id, airline, price_usd ORDER BY pos) AS rn
   FROM typed WHERE price_usd > 0
 )
-SELECT search_id, origin, destination, departure_date, run_date, airline,
+SELECT search_id{{carry}}, origin, destination, departure_date, run_date, airline,
        json_extract_string(o, '$.flights[0].flight_number') AS flight_number,
        json_extract_string(o, '$.flights[0].departure_airport.time') AS departure_time,
        json_extract_string(o, '$.flights[0].arrival_airport.time') AS arrival_time,
@@ -64,6 +71,8 @@ SELECT search_id, origin, destination, departure_date, run_date, airline,
 FROM ranked WHERE rn = 1
 """
 
+STAGED_OFFERS_SQL = staged_offers_from("flight_searches")
+
 CHEAPEST_ROUTES_SQL = f"""
 WITH staged AS ({STAGED_OFFERS_SQL}),
 cents AS (SELECT *, CAST(price_usd * 100 AS BIGINT) AS p FROM staged),
@@ -365,3 +374,49 @@ SELECT s.origin, s.destination, s.run_date, s.searches, coalesce(o.priced_search
        o.avg_price_usd
 FROM stored s LEFT JOIN offers o USING (origin, destination, run_date)
 """
+
+QUALITY_REPORT_SQL = f"""
+WITH staged AS ({STAGED_OFFERS_SQL}),
+ranked AS ({CHEAPEST_ROUTES_SQL}),
+trends AS ({PRICE_TRENDS_SQL})
+SELECT 'flight_searches' AS relation, c AS "column", 'not_null' AS "check", n AS failures,
+       n = 0 AS passed
+FROM (SELECT unnest(['search_id', 'origin', 'destination', 'departure_date', 'run_date',
+                     'raw_payload']) AS c,
+             unnest([count(*) FILTER (WHERE search_id IS NULL),
+                     count(*) FILTER (WHERE origin IS NULL),
+                     count(*) FILTER (WHERE destination IS NULL),
+                     count(*) FILTER (WHERE departure_date IS NULL),
+                     count(*) FILTER (WHERE run_date IS NULL),
+                     count(*) FILTER (WHERE raw_payload IS NULL)]) AS n FROM flight_searches)
+UNION ALL
+SELECT 'flight_searches', 'search_id', 'unique', count(*), count(*) = 0
+FROM (SELECT search_id FROM flight_searches WHERE search_id IS NOT NULL GROUP BY search_id
+      HAVING count(*) > 1)
+UNION ALL
+SELECT 'stg_flights', c, 'not_null', n, n = 0
+FROM (SELECT unnest(['search_id', 'origin', 'destination', 'departure_date', 'airline',
+                     'price_usd']) AS c,
+             unnest([count(*) FILTER (WHERE search_id IS NULL),
+                     count(*) FILTER (WHERE origin IS NULL),
+                     count(*) FILTER (WHERE destination IS NULL),
+                     count(*) FILTER (WHERE departure_date IS NULL),
+                     count(*) FILTER (WHERE airline IS NULL),
+                     count(*) FILTER (WHERE price_usd IS NULL)]) AS n FROM staged)
+UNION ALL
+SELECT 'cheapest_routes', c, 'not_null', n, n = 0
+FROM (SELECT unnest(['origin', 'destination', 'departure_date', 'price_usd', 'price_rank']) AS c,
+             unnest([count(*) FILTER (WHERE origin IS NULL),
+                     count(*) FILTER (WHERE destination IS NULL),
+                     count(*) FILTER (WHERE departure_date IS NULL),
+                     count(*) FILTER (WHERE price_usd IS NULL),
+                     count(*) FILTER (WHERE price_rank IS NULL)]) AS n FROM ranked)
+UNION ALL
+SELECT 'price_trends', c, 'not_null', n, n = 0
+FROM (SELECT unnest(['origin', 'destination', 'departure_date', 'run_date', 'avg_price_usd']) AS c,
+             unnest([count(*) FILTER (WHERE origin IS NULL),
+                     count(*) FILTER (WHERE destination IS NULL),
+                     count(*) FILTER (WHERE departure_date IS NULL),
+                     count(*) FILTER (WHERE run_date IS NULL),
+                     count(*) FILTER (WHERE avg_price_usd IS NULL)]) AS n FROM trends)
+"""

@@ -32,8 +32,12 @@ def rows_of(records, columns):
     return sorted((tuple(norm(r[c]) for c in columns) for r in records), key=_key)
 
 
-def spark_rows(df, columns=None):
-    columns = columns or [c for c in df.columns if c != "_loaded_at"]
+# Columns stamped with the time a job ran; they cannot equal another engine's run.
+RUN_TIME_COLUMNS = {"_loaded_at", "pulled_at"}
+
+
+def spark_rows(df, columns=None, skip=("_loaded_at",)):
+    columns = columns or [c for c in df.columns if c not in skip]
     return rows_of([r.asDict() for r in df.collect()], columns), columns
 
 
