@@ -37,7 +37,10 @@ def _lower(a, b):
 def judge_route(key, batches, state):
     """applyInPandasWithState function: alerting responses of one route."""
     low_before, last_ts, low_at_last = state.get if state.exists else (None, None, None)
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "response_id"])
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True).sort_values(["received_at", "response_id"])
     out = []
     for ts, group in rows.groupby("received_at", sort=True):
         if last_ts is None or ts > last_ts:
