@@ -76,3 +76,13 @@ def probe_loaded(keys: DataFrame, stored: DataFrame) -> DataFrame:
     return (asked.unionByName(have).groupBy(*SEARCH_KEY)
             .agg(F.max("_asked").alias("_asked"), F.max("_stored").alias("loaded"))
             .where("_asked").drop("_asked"))
+
+
+def is_loaded(stored: DataFrame, origin: str, destination: str, departure_date,
+              run_date) -> bool:
+    """Whether one search key is stored; reads only that run date and stops at the first
+    matching row."""
+    key = ((F.col("run_date") == F.lit(run_date).cast("date"))
+           & (F.col("origin") == origin) & (F.col("destination") == destination)
+           & (F.col("departure_date") == F.lit(departure_date).cast("date")))
+    return not stored.where(key).isEmpty()

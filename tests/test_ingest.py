@@ -88,3 +88,14 @@ def test_classification_rules(spark):
         ("permanent", "quota"), ("permanent", None)]
     assert got[2].error_redacted == "ReadTimeout: timed out for url: https://api.test/s?a=1&api_key=***&b=2"
     assert got[10].error_redacted == "x api_key=***" and got[10].valid_codes is False
+
+
+def test_single_key_probe(spark, data_root):
+    import os
+    from fareflow.operators.planning import is_loaded
+    from fareflow.sources import tables
+    stored = tables.flight_searches(spark, os.path.join(data_root, "sf0.001"))
+    row = stored.select("origin", "destination", "departure_date", "run_date").first()
+    assert is_loaded(stored, row.origin, row.destination, row.departure_date, row.run_date)
+    assert not is_loaded(stored, row.origin.lower() + "x", row.destination,
+                         row.departure_date, row.run_date)
