@@ -8,7 +8,6 @@ search inside its row before any shuffle; offer-level questions start from stage
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareflow.functions.keys import days_between
 from fareflow.functions.money import from_cents, mean_money, pct_of, round_div, to_cents
 from fareflow.operators import offers as O
 from fareflow.operators.aggregates import per_search_key

@@ -5,25 +5,25 @@ inspected, tested or reused on its own: the offers before filtering, the dedupe
 survivors, each window column of the marts, each expression of the request plan.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions import payload as P
 from fareflow.functions.keys import iso_date, search_id, utc_date
-from fareflow.functions.money import from_cents, mean_money, round_div, to_cents
+from fareflow.functions.money import mean_money, to_cents
 from fareflow.operators import offers as O
 from fareflow.operators.planning import request_grid, split_valid
 from fareflow.operators.quality import CHECKS, check_not_null, check_unique
-from fareflow.operators.responses import classify_responses, distinct_responses, is_success
-from fareflow.plans.ingest import choose_payloads, load_report, replay_fetch
+from fareflow.operators.responses import distinct_responses
+from fareflow.plans.ingest import choose_payloads, replay_fetch
 from fareflow.plans.marts import (cheapest_routes, daily_prices, ordered_trends,
                                   price_trends_from_staged)
 from fareflow.plans.staging import stg_flights
-from fareflow.schemas import SEARCH_KEY, SERIES_KEY
+from fareflow.schemas import SEARCH_KEY
 from fareflow.session import new_work_dir
 from fareflow.sources import tables
 from fareflow.sources.warehouse import (SearchStore, constraint_violations, create_layers,
-                                        first_per_key, insert_if_absent, layer_path)
+                                        insert_if_absent, layer_path)
 
 
 def _searches(spark, data_dir):

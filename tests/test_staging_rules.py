@@ -6,7 +6,6 @@ from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from builders import offer, search_row, searches
 from fareflow.functions.keys import search_id
