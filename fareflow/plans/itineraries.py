@@ -82,11 +82,12 @@ def layover_airports_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_duration_stats(searches: DataFrame) -> DataFrame:
     """Total trip time per route and number of stops, from each offer's total_duration."""
-    offers = object_offers(searches).select(
+    offers = with_legs(object_offers(searches)).select(
         "origin", "destination",
-        F.array_size(P.get("offer", "$.flights", "array<struct<>>")).alias("n_legs"),
+        F.array_size(P.get("offer", "$.flights", "array<struct<>>")).alias("elements"),
+        F.size("legs").alias("n_legs"),
         P.integral_int(P.get("offer", "$.total_duration")).alias("minutes"))
-    return (offers.where((F.col("n_legs") > 0) & F.col("minutes").isNotNull())
+    return (offers.where((F.col("elements") > 0) & F.col("minutes").isNotNull())
             .groupBy("origin", "destination", (F.col("n_legs") - 1).alias("stops"))
             .agg(F.count(F.lit(1)).alias("offers"), F.min("minutes").alias("min_minutes"),
                  F.max("minutes").alias("max_minutes"),

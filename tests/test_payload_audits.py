@@ -166,7 +166,7 @@ def test_itineraries(spark, data_root, folder):
         flights = o.get("flights")
         minutes = brute.integral(o.get("total_duration"))
         if isinstance(flights, list) and flights and minutes is not None:
-            trips[(s["origin"], s["destination"], len(flights) - 1)].append(minutes)
+            trips[(s["origin"], s["destination"], len(legs) - 1)].append(minutes)
     check(spark, itineraries.multi_airline_itineraries_job(spark, d), multi)
     check(spark, itineraries.flatten_legs_job(spark, d), flat)
     check(spark, itineraries.layover_airports_job(spark, d),
