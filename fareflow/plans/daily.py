@@ -39,33 +39,50 @@ class DailyResult:
         return self.report.where("NOT passed").isEmpty()
 
 
-def _save(df: DataFrame, name: str, path: str, buckets: int = 0) -> DataFrame:
-    """Replace a catalog table stored at ``path``; optionally bucketed by series key."""
+def _write_version(df: DataFrame, name: str, path: str, buckets: int = 0) -> str:
+    """Write a new version of a table to its own folder and register it under a staging
+    name; the published name is switched later by :func:`_publish`."""
     writer = (df.repartition(buckets, *SERIES_KEY) if buckets else df).write.mode("overwrite")
     if buckets:
         writer = writer.bucketBy(buckets, *SERIES_KEY)
     writer.option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+    return name
+
+
+def _publish(spark: SparkSession, versions: dict) -> None:
+    """Point each published table name at its new version (catalog-only renames; the data
+    of earlier versions stays where it is)."""
+    for published, version in versions.items():
+        spark.sql(f"DROP TABLE IF EXISTS {published}")
+        spark.sql(f"ALTER TABLE {version} RENAME TO {published}")
 
 
 def build_relations(spark: SparkSession, searches: DataFrame, warehouse: str,
                     prefix: str = "", buckets: int = None) -> dict:
-    """Publish staging and overwrite both marts; return the four relations as stored.
+    """Publish staging and both marts; return the four relations as stored.
 
     Staging is written once, bucketed by series key, and both marts read it: payloads are
     parsed once, and since a series key bucket holds whole searches, neither the ranking
-    windows nor the trend aggregation and window need a shuffle.
+    windows nor the trend aggregation and window need a shuffle. Every table is written to
+    a new versioned folder and the published names are switched only after all three
+    writes succeeded, so a failed build replaces nothing.
     """
     create_layers(spark, warehouse, prefix)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = _save(stg_flights(searches), f"`{prefix}staging`.stg_flights",
-                   layer_path(warehouse, "staging", "stg_flights"), buckets)
-    ranked = _save(cheapest_routes(staged), f"`{prefix}mart`.cheapest_routes",
-                   layer_path(warehouse, "mart", "cheapest_routes"))
-    trends = _save(price_trends_from_staged(staged).orderBy(*SEARCH_KEY),
-                   f"`{prefix}mart`.price_trends", layer_path(warehouse, "mart", "price_trends"))
-    return {"flight_searches": searches, "stg_flights": staged, "cheapest_routes": ranked,
-            "price_trends": trends}
+    run = uuid.uuid4().hex[:12]
+    names = {"stg_flights": f"`{prefix}staging`.stg_flights",
+             "cheapest_routes": f"`{prefix}mart`.cheapest_routes",
+             "price_trends": f"`{prefix}mart`.price_trends"}
+    layer = {"stg_flights": "staging", "cheapest_routes": "mart", "price_trends": "mart"}
+    version = {k: f"`{prefix}{layer[k]}`.{k}_{run}" for k in names}
+    path = {k: f"{layer_path(warehouse, layer[k], k)}/run={run}" for k in names}
+    staged = spark.table(_write_version(stg_flights(searches), version["stg_flights"],
+                                        path["stg_flights"], buckets))
+    _write_version(cheapest_routes(staged), version["cheapest_routes"], path["cheapest_routes"])
+    _write_version(price_trends_from_staged(staged).orderBy(*SEARCH_KEY),
+                   version["price_trends"], path["price_trends"])
+    _publish(spark, {names[k]: version[k] for k in names})
+    return {"flight_searches": searches, **{k: spark.table(names[k]) for k in names}}
 
 
 def write_report(spark: SparkSession, relations: dict, warehouse: str) -> DataFrame:

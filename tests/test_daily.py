@@ -75,3 +75,18 @@ def test_incremental_trends_equal_full_build_and_repeat_safely(spark, data_root)
     assert spark_rows(mart.read())[0] == full
     mart.apply(increment)
     assert spark_rows(mart.read())[0] == full
+
+
+def test_failed_build_replaces_no_table(spark, data_root, monkeypatch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    work = new_work_dir(spark, "failed-build")
+    searches = tables.flight_searches(spark, data_dir)
+    daily.build_relations(spark, searches, work, "fail_")
+    before = spark_rows(spark.table("`fail_mart`.price_trends"))[0]
+
+    def broken(staged):
+        raise RuntimeError("ranking failed")
+    monkeypatch.setattr(daily, "cheapest_routes", broken)
+    with pytest.raises(RuntimeError):
+        daily.build_relations(spark, searches.where(F.col("id") % 2 == 0), work, "fail_")
+    assert spark_rows(spark.table("`fail_mart`.price_trends"))[0] == before
