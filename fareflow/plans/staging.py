@@ -9,11 +9,20 @@ from fareflow.schemas import STG_FLIGHTS_COLUMNS
 from fareflow.sources import tables
 
 
-def stg_flights(searches: DataFrame, loaded_at=None) -> DataFrame:
+class UntypedOffers(ValueError):
+    """Raised in strict mode when some offer's price or duration cannot be typed."""
+
+
+def stg_flights(searches: DataFrame, loaded_at=None, strict: bool = False) -> DataFrame:
     """Typed, deduplicated, positively priced offers; one row per offer.
 
-    ``loaded_at`` defaults to the build time.
+    Offers whose price or duration cannot be typed are staged without them (see
+    :func:`offer_rejects` for the quarantine list); with ``strict`` the build fails
+    instead when there is any. ``loaded_at`` defaults to the build time.
     """
+    if strict and not offer_rejects(searches).isEmpty():
+        raise UntypedOffers("some offers have a non-numeric price or a non-integral "
+                            "duration; see offer_rejects")
     loaded = F.current_timestamp() if loaded_at is None else loaded_at
     return O.stage(searches, loaded_at=loaded).select(*STG_FLIGHTS_COLUMNS)
 

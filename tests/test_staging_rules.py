@@ -111,3 +111,13 @@ def test_round_div_matches_exact_rounding(spark, pairs):
         x = Fraction(a, b)
         expected = int((abs(x) * 2 + 1) // 2) * (1 if x >= 0 else -1)
         assert g == expected
+
+
+def test_strict_staging_refuses_untyped_offers(spark):
+    import pytest
+    from fareflow.plans.staging import UntypedOffers
+    good = searches(spark, [search_row(1, {"best_flights": [offer(100, "A", "A1")]})])
+    assert stg_flights(good, strict=True).count() == 1
+    bad = searches(spark, [search_row(1, {"best_flights": [offer("n/a", "A", "A1")]})])
+    with pytest.raises(UntypedOffers):
+        stg_flights(bad, strict=True)
