@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.keys import search_id, valid_route
 from fareflow.operators import offers as O
+from fareflow.operators.planning import stored_on_run_dates
 from fareflow.operators.responses import is_success
 from fareflow.schemas import SEARCH_KEY
 from fareflow.sources.warehouse import first_per_key
@@ -39,7 +40,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stored: D
     write_batch(ok.where(~valid).select("response_id", *SEARCH_KEY,
                                         F.lit("invalid_code").alias("reason")),
                 f"{out_dir}/rejects", batch_id)
-    fresh = ok.where(valid).join(stored.select(*SEARCH_KEY), SEARCH_KEY, "left_anti")
+    candidates = ok.where(valid)
+    fresh = candidates.join(stored_on_run_dates(stored, candidates), SEARCH_KEY, "left_anti")
     best = first_per_key(fresh.select(*SEARCH_KEY, "response_id", "received_at", "body"),
                          SEARCH_KEY, ORDER)
     earlier = read_batches(spark, f"{out_dir}/candidates")
