@@ -313,23 +313,25 @@ def route_rolling_min_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_price_streaks(searches: DataFrame) -> DataFrame:
-    """Per route, the longest run of consecutive daily-minimum declines and where it ends."""
+    """Per route, the longest run of consecutive daily-minimum declines and where it ends.
+
+    One window pass numbers each decline within its run of declines; the route's longest
+    run is the largest number and its end the earliest day carrying it.
+    """
     daily = route_daily_minimum(searches)
     w = Window.partitionBy(*ROUTE_KEY).orderBy("run_date")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = (daily.withColumn("decline", F.coalesce(
         F.col("daily_min") < F.lag("daily_min").over(w), F.lit(False)))
-        .withColumn("island", F.sum((~F.col("decline")).cast("int")).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    streaks = (marked.where("decline").groupBy(*ROUTE_KEY, "island")
-               .agg(F.count(F.lit(1)).cast("int").alias("length"),
-                    F.max("run_date").alias("streak_end")))
-    best = (streaks.groupBy(*ROUTE_KEY)
-            .agg(F.min_by(F.struct("length", "streak_end"),
-                          F.struct(-F.col("length"), F.col("streak_end"))).alias("b")))
-    routes = daily.select(*ROUTE_KEY).distinct()
-    return (routes.join(best, ROUTE_KEY, "left")
-            .select(*ROUTE_KEY, F.coalesce(F.col("b.length"), F.lit(0)).alias("longest_decline"),
-                    F.col("b.streak_end").alias("streak_end")))
+        .withColumn("island", F.sum((~F.col("decline")).cast("int")).over(upto)))
+    numbered = marked.withColumn("step", F.when(
+        F.col("decline"), F.row_number().over(
+            Window.partitionBy(*ROUTE_KEY, "island").orderBy("run_date")) - 1))
+    return (numbered.groupBy(*ROUTE_KEY)
+            .agg(F.coalesce(F.max("step"), F.lit(0)).cast("int").alias("longest_decline"),
+                 F.min_by(F.when(F.col("step").isNotNull(), F.col("run_date")),
+                          F.struct(F.coalesce(-F.col("step"), F.lit(1)), F.col("run_date")))
+                 .alias("streak_end")))
 
 
 def route_price_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:

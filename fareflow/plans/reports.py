@@ -11,6 +11,7 @@ from fareflow.plans.marts import cheapest_routes, price_trends
 from fareflow.plans.staging import stg_flights
 from fareflow.schemas import MONEY, SERIES_KEY
 from fareflow.sources import tables
+from fareflow.sources.warehouse import materialize
 
 HUB = "QHX"
 
@@ -83,8 +84,13 @@ def first_destination_from(trends: DataFrame, origin: str) -> DataFrame:
 
 
 def route_price_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hub's series to its first destination by code point."""
-    trends = _trends(spark, data_dir)
+    """The hub's series to its first destination by code point.
+
+    A series never spans origins, so only the hub's searches are read and parsed (the
+    origin filter reaches the scan), and that small trend table is written once.
+    """
+    searches = tables.flight_searches(spark, data_dir).where(F.col("origin") == HUB)
+    trends = materialize(price_trends(searches), "hub-trends")
     pick = first_destination_from(trends, HUB).withColumn("origin", F.lit(HUB))
     return (trends.join(pick, ["origin", "destination"], "left_semi")
             .select("departure_date", "run_date", "avg_price_usd")
@@ -111,7 +117,8 @@ def new_low_alerts(trends: DataFrame) -> DataFrame:
 
 
 def new_low_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return new_low_alerts(_trends(spark, data_dir))
+    # The trend mart is read twice (latest run date, then the rows), so it is written once.
+    return new_low_alerts(materialize(_trends(spark, data_dir), "new-low-trends"))
 
 
 def latest_fare_calendar(trends: DataFrame) -> DataFrame:
@@ -161,22 +168,20 @@ def filled_daily_series(trends: DataFrame) -> DataFrame:
     """Daily as-of price per series, carrying the last observation forward.
 
     Days run from the first run date to the earlier of the day before departure and the
-    last run date. Each series is a handful of rows, so the fill is a window per series.
+    last run date. Each observation covers the days up to the next one, so one window
+    pass (next run date) and one explode produce the calendar without any join.
     """
-    bounds = (trends.groupBy(*SERIES_KEY)
-              .agg(F.min("run_date").alias("first"), F.max("run_date").alias("last"))
-              .withColumn("end", F.least(F.date_sub("departure_date", 1), F.col("last")))
-              .where(F.col("first") <= F.col("end")))
-    days = bounds.select(*SERIES_KEY, F.explode(F.sequence("first", "end")).alias("day"))
-    observed = trends.select(*SERIES_KEY, F.col("run_date").alias("day"), "avg_price_usd",
-                             F.col("run_date").alias("observed_on"))
-    w = Window.partitionBy(*SERIES_KEY).orderBy("day") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = (days.join(observed, [*SERIES_KEY, "day"], "left")
-              .withColumn("observed_on", F.last("observed_on", ignorenulls=True).over(w))
-              .withColumn("avg_price_usd", F.last("avg_price_usd", ignorenulls=True).over(w)))
-    return filled.select(*SERIES_KEY, "day", "observed_on", "avg_price_usd",
-                         (F.col("observed_on") == F.col("day")).alias("is_observed"))
+    w = Window.partitionBy(*SERIES_KEY).orderBy("run_date")
+    whole = Window.partitionBy(*SERIES_KEY)
+    end = F.least(F.date_sub("departure_date", 1), F.max("run_date").over(whole))
+    covered = (trends
+               .withColumn("_until", F.least(F.date_sub(F.lead("run_date").over(w), 1), end))
+               .withColumn("_until", F.coalesce("_until", end))
+               .where(F.col("run_date") <= F.col("_until")))
+    days = covered.select(*SERIES_KEY, "avg_price_usd", F.col("run_date").alias("observed_on"),
+                          F.explode(F.sequence("run_date", "_until")).alias("day"))
+    return days.select(*SERIES_KEY, "day", "observed_on", "avg_price_usd",
+                       (F.col("observed_on") == F.col("day")).alias("is_observed"))
 
 
 def filled_daily_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
