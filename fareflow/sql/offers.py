@@ -420,3 +420,11 @@ FROM (SELECT unnest(['origin', 'destination', 'departure_date', 'run_date', 'avg
                      count(*) FILTER (WHERE run_date IS NULL),
                      count(*) FILTER (WHERE avg_price_usd IS NULL)]) AS n FROM trends)
 """
+
+ROUTE_PRICE_SERIES_SQL = f"""
+WITH trends AS ({PRICE_TRENDS_SQL})
+SELECT departure_date, run_date, avg_price_usd FROM trends
+WHERE origin = 'QHX'
+  AND destination = (SELECT min(destination) FROM trends WHERE origin = 'QHX')
+ORDER BY run_date, departure_date
+"""
