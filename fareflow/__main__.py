@@ -4,8 +4,8 @@
     python -m fareflow <job> --data DIR [--out DIR] [--show N]
 
 ``<job>`` is the name of any ``*_job`` function in ``fareflow.plans`` (without the
-suffix). With ``--out`` the result is written there as Parquet; otherwise the first rows
-are shown.
+suffix). With ``--out`` the result is written there as Parquet (the folder must not exist yet);
+otherwise the first rows are shown.
 """
 
 import argparse
@@ -49,7 +49,7 @@ def main(argv=None) -> int:
     spark = build_session()
     result = jobs[args.job](spark, args.data)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

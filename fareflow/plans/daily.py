@@ -42,7 +42,7 @@ class DailyResult:
 def _write_version(df: DataFrame, name: str, path: str, buckets: int = 0) -> str:
     """Write a new version of a table to its own folder and register it under a staging
     name; the published name is switched later by :func:`_publish`."""
-    writer = (df.repartition(buckets, *SERIES_KEY) if buckets else df).write.mode("overwrite")
+    writer = (df.repartition(buckets, *SERIES_KEY) if buckets else df).write
     if buckets:
         writer = writer.bucketBy(buckets, *SERIES_KEY)
     writer.option("path", path).saveAsTable(name)
@@ -86,8 +86,9 @@ def build_relations(spark: SparkSession, searches: DataFrame, warehouse: str,
 
 
 def write_report(spark: SparkSession, relations: dict, warehouse: str) -> DataFrame:
-    path = layer_path(warehouse, "mart", "quality_report")
-    quality_report(relations).write.mode("overwrite").parquet(path)
+    """Write the report of this run to its own folder and read it back."""
+    path = f"{layer_path(warehouse, 'mart', 'quality_report')}/run={uuid.uuid4().hex[:12]}"
+    quality_report(relations).write.parquet(path)
     return spark.read.parquet(path)
 
 

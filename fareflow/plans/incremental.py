@@ -1,13 +1,17 @@
 """Keep the trend mart current by applying newly stored searches to an existing build.
 
 The mart is stored with the exact per-search sums it is made from, both split into
-buckets by a hash of the series key. Applying new searches recomputes only the series of
-the buckets they touch, then replaces just those bucket folders (dynamic partition
-overwrite); every other bucket is left as it is. A search applied twice replaces its own
-sums, so a repeated increment changes nothing, and a late search for an old run date
-corrects every later row of its series.
+buckets by a hash of the series key and kept as numbered versions: a build writes
+version 0 of every bucket, and applying new searches writes a new version of only the
+buckets they touch (recomputed from that bucket's current sums plus the new ones).
+Readers take each bucket's newest version. Nothing is ever deleted or rewritten in place,
+untouched buckets cost nothing, a search applied twice replaces its own sums (so a
+repeated increment changes nothing), and a late search for an old run date corrects every
+later row of its series.
 """
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,12 @@ def _daily(searches: DataFrame) -> DataFrame:
             .select(*SEARCH_KEY, "sum_cents", "offer_count", "min_price_usd", series_bucket()))
 
 
+def _newest(df: DataFrame) -> DataFrame:
+    """Rows of each bucket's newest version."""
+    newest = df.groupBy("bucket").agg(F.max("version").alias("version"))
+    return df.join(F.broadcast(newest), ["bucket", "version"], "left_semi")
+
+
 class TrendMart:
     """The trend mart at ``path`` with its per-search sums beside it."""
 
@@ -41,37 +51,40 @@ class TrendMart:
         self.trends_path = f"{path}/price_trends"
         self.scratch = f"{path}/_apply"
 
-    def _write(self, df: DataFrame, path: str, mode: str = "overwrite") -> None:
-        (df.repartition("bucket").write.mode(mode).option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(path))
+    def _append(self, df: DataFrame, path: str, version: int) -> None:
+        (df.withColumn("version", F.lit(version)).repartition("bucket").write.mode("append")
+         .partitionBy("version", "bucket").parquet(path))
+
+    def _trends(self, daily: DataFrame) -> DataFrame:
+        return trends_from_daily(daily.drop("bucket", "version")).withColumn(
+            "bucket", series_bucket())
 
     def build(self, searches: DataFrame) -> None:
-        """Build the mart in full."""
-        daily = _daily(searches)
-        self._write(daily, self.daily_path)
-        stored = self.spark.read.parquet(self.daily_path)
-        self._write(self._trends(stored), self.trends_path)
+        """Build the mart in full as version 0 of every bucket."""
+        self._append(_daily(searches), self.daily_path, 0)
+        self._append(self._trends(self._current(self.daily_path)), self.trends_path, 0)
 
-    def _trends(self, daily: DataFrame) -> DataFrame:
-        return trends_from_daily(daily.drop("bucket")).withColumn("bucket", series_bucket())
+    def _current(self, path: str) -> DataFrame:
+        return _newest(self.spark.read.parquet(path))
 
     def apply(self, searches: DataFrame) -> None:
-        """Merge new searches into the touched buckets and rebuild only those."""
-        new = _daily(searches)
-        new.write.mode("overwrite").parquet(f"{self.scratch}/new")
-        new = self.spark.read.parquet(f"{self.scratch}/new")
+        """Write a new version of every bucket the new searches touch."""
+        version = time.time_ns()
+        scratch = f"{self.scratch}/{version}"
+        _daily(searches).write.parquet(f"{scratch}/new")
+        new = self.spark.read.parquet(f"{scratch}/new")
         touched = new.select("bucket").distinct()
-        old = self.spark.read.parquet(self.daily_path).join(touched, "bucket", "left_semi")
-        merged = (old.join(new.select(*SEARCH_KEY), SEARCH_KEY, "left_anti")
-                  .unionByName(new))
-        merged.write.mode("overwrite").parquet(f"{self.scratch}/daily")
-        merged = self.spark.read.parquet(f"{self.scratch}/daily")
-        self._trends(merged).write.mode("overwrite").parquet(f"{self.scratch}/trends")
-        self._write(merged, self.daily_path)
-        self._write(self.spark.read.parquet(f"{self.scratch}/trends"), self.trends_path)
+        old = (self._current(self.daily_path).drop("version")
+               .join(F.broadcast(touched), "bucket", "left_semi"))
+        merged = old.join(new.select(*SEARCH_KEY), SEARCH_KEY, "left_anti").unionByName(new)
+        merged.write.parquet(f"{scratch}/daily")
+        merged = self.spark.read.parquet(f"{scratch}/daily")
+        self._trends(merged).write.parquet(f"{scratch}/trends")
+        self._append(merged, self.daily_path, version)
+        self._append(self.spark.read.parquet(f"{scratch}/trends"), self.trends_path, version)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.trends_path).select(*PRICE_TRENDS_COLUMNS)
+        return self._current(self.trends_path).select(*PRICE_TRENDS_COLUMNS)
 
 
 def price_trends_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:

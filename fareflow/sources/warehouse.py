@@ -98,12 +98,6 @@ def insert_if_absent(store: SearchStore, batch: DataFrame) -> DataFrame:
     return batch.join(stored, SEARCH_KEY, "left_anti")
 
 
-def write_table(df: DataFrame, path: str, sort_by=None) -> None:
-    """Replace a table folder in full; optionally sorted by ``sort_by``."""
-    out = df.orderBy(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(path)
-
-
 def read_if_exists(spark: SparkSession, path: str, schema=None):
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:
