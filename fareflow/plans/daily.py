@@ -104,12 +104,15 @@ def daily_run(spark: SparkSession, routes: DataFrame, lookaheads: DataFrame,
     return DailyResult(load, write_report(spark, relations, warehouse))
 
 
-def _daily_from_folder(spark, data_dir, warehouse, prefix):
+def _daily_from_folder(spark, data_dir, warehouse, prefix, fetch=None, run_dates=None):
+    """A daily run over the tables of a folder; by default requests are answered from the
+    folder's response log and its run dates are planned."""
     log = tables.api_responses(spark, data_dir)
     store = SearchStore(spark, layer_path(warehouse, "raw", "flight_searches"),
                         seed_paths=[tables.table_path(data_dir, "flight_searches")])
     return daily_run(spark, tables.routes(spark, data_dir), tables.lookaheads(spark, data_dir),
-                     store, response_run_dates(log), replay_fetch(log), warehouse, prefix)
+                     store, run_dates or response_run_dates(log), fetch or replay_fetch(log),
+                     warehouse, prefix)
 
 
 def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,10 +138,20 @@ def main(argv=None) -> int:
     parser.add_argument("--warehouse", required=True, help="folder of the raw, staging and "
                         "mart layers")
     parser.add_argument("--prefix", default="", help="prefix of the layer database names")
+    parser.add_argument("--run-date", help="plan this run date (yyyy-MM-dd) and fetch it "
+                        "from the live API; without it the folder's response log answers")
+    parser.add_argument("--api-key", default="", help="API key for live fetches")
+    parser.add_argument("--concurrency", type=int, default=1,
+                        help="parallel API sessions for live fetches")
     args = parser.parse_args(argv)
     from fareflow.session import build_session
     spark = build_session()
-    result = _daily_from_folder(spark, args.data, args.warehouse, args.prefix)
+    fetch = run_dates = None
+    if args.run_date:
+        from fareflow.sources.http import http_fetch
+        fetch = http_fetch(api_key=args.api_key, concurrency=args.concurrency)
+        run_dates = (args.run_date, args.run_date)
+    result = _daily_from_folder(spark, args.data, args.warehouse, args.prefix, fetch, run_dates)
     result.report.show(30, truncate=False)
     try:
         raise_on_failures(result.report)
