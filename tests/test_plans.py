@@ -61,3 +61,12 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "raw_payload" not in schema
     text = plan(audits.pending_requests_job(spark, data_dir))
     assert "raw_payload" not in text
+
+
+def test_filters_reach_the_scan(spark, data_root):
+    from fareflow.plans import reports
+    data_dir = os.path.join(data_root, "sf0.01")
+    text = plan(audits.pending_requests_job(spark, data_dir))
+    assert re.search(r"PushedFilters: \[[^\]]*run_date", text)
+    text = plan(reports.route_price_series_job(spark, data_dir))
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(origin,QHX\)", text)
