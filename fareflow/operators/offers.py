@@ -19,14 +19,16 @@ def spread(df: DataFrame) -> DataFrame:
     """Use every core for payload parsing when the input has fewer splits than cores.
 
     A large table already has many more splits than cores and is left alone; a table
-    stored as a few big row groups is hash-spread by search id (no sort needed, and the
-    placement is deterministic) before the parsing starts.
+    stored as a few big row groups is hash-spread by series key (no sort needed, and the
+    placement is deterministic) before the parsing starts. Series-key partitioning also
+    serves the per-search and per-series windows that follow, so they add no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    if "search_id" in df.columns:
-        return df.repartition(cores, "search_id")
+    series = ["origin", "destination", "departure_date"]
+    if all(c in df.columns for c in series):
+        return df.repartition(cores, *series)
     return df.repartition(cores)
 
 

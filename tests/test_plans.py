@@ -31,17 +31,13 @@ def test_staging_and_marts_stay_in_the_jvm(spark, data_root):
 
 
 def test_shuffles_of_staging_and_marts(spark, data_root):
+    # The sf0.01 raw table is one row group, so the rows are first spread over the cores by
+    # series key; that one exchange also serves the windows of both marts.
     data_dir = os.path.join(data_root, "sf0.01")
-    spread = lambda args: "search_id" in args and "hashpartitioning" in args
-    staged = [a for a in exchanges(plan(staging.stg_flights_job(spark, data_dir)))
-              if not spread(a)]
-    assert staged == []
-    ranked = [a for a in exchanges(plan(marts.cheapest_routes_job(spark, data_dir)))
-              if not spread(a)]
-    assert len(ranked) == 1 and "run_date" in ranked[0]
-    trends = [a for a in exchanges(plan(marts.price_trends_job(spark, data_dir)))
-              if not spread(a)]
-    assert len(trends) == 1 and "run_date" not in trends[0]
+    for job in (staging.stg_flights_job, marts.cheapest_routes_job, marts.price_trends_job):
+        found = exchanges(plan(job(spark, data_dir)))
+        assert len(found) == 1, (job.__name__, found)
+        assert "departure_date" in found[0] and "run_date" not in found[0]
 
 
 def test_bucketed_staging_feeds_marts_without_shuffles(spark, data_root):
