@@ -23,7 +23,9 @@ MAX_CONTEXTS = 32_768
 # A word is frequent if it makes up at least one in this many training tokens.
 MAX_FREQUENT = 1 << 21
 # Counts held in a task before they are passed on.
-HELD_COUNTS = 500_000
+HELD_COUNTS = 300_000
+# Bytes of text whose sequences are counted together.
+HELD_BYTES = 2_000_000
 
 TEXT_END = b"\xff"  # no UTF-8 text holds this byte
 WORD_END = b""      # the token that ends every text
@@ -66,19 +68,35 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
                     [c.slice(at, 50_000) for c in (*columns, pa.array(counts, pa.int64()))],
                     names=["word", "sequence", "n"])
 
-        words = Counter()
+        def added(parts):
+            keys, counts = map(np.concatenate, zip(*parts))
+            order = np.argsort(keys)
+            keys = keys[order]
+            first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            return keys[first], np.add.reduceat(counts[order], first)
+
+        words, raw, waiting, parts = Counter(), [], 0, []
         for batch in batches:
-            parts = []
             for text in as_bytes(batch.column(0)):
                 words.update(words_of(text))
                 words[WORD_END] += 1
-                parts.append(_sequences(text))
+                raw.append(_sequences(text))
+                waiting += len(raw[-1])
+                if waiting > HELD_BYTES:
+                    parts.append(np.unique(np.concatenate(raw), return_counts=True))
+                    raw, waiting = [], 0
+                    if sum(len(keys) for keys, _ in parts) > 4 * HELD_COUNTS:
+                        keys, counts = added(parts)
+                        yield from rows(None, pa.array(keys.astype(np.int64)), counts)
+                        parts = []
                 if len(words) > HELD_COUNTS:
                     yield from rows(list(words), None, list(words.values()))
                     words.clear()
-            if parts:
-                seen, n = np.unique(np.concatenate(parts), return_counts=True)
-                yield from rows(None, pa.array(seen.astype(np.int64)), n)
+        if raw:
+            parts.append(np.unique(np.concatenate(raw), return_counts=True))
+        if parts:
+            keys, counts = added(parts)
+            yield from rows(None, pa.array(keys.astype(np.int64)), counts)
         yield from rows(list(words), None, list(words.values()))
     return texts.mapInArrow(count, "word binary, sequence long, n long")
 
