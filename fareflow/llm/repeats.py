@@ -22,8 +22,9 @@ from fareflow.llm.components import stored
 
 WINDOW = 50
 ANCHOR = 20
-# Documents that an anchor may occur in before its group is split by longer prefixes.
-LARGE_GROUP = 1_000
+# Documents that an anchor may occur in before its group is split by longer prefixes. Each may add
+# a stretch of its own with up to 31 suffixes, on average about 6 KB, so a task holds about 60 MB.
+LARGE_GROUP = 10_000
 
 NO_ID = (1 << 63) - 1  # rows without an id come after all others
 BASE = 0x9E3779B97F4A7C15
