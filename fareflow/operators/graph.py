@@ -34,12 +34,17 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
+def _unfinished(rounds: int) -> RuntimeError:
+    return RuntimeError(f"the graph rounds did not settle within {rounds} rounds")
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame,
                          max_rounds: int = 10_000) -> DataFrame:
     """(vertex, component, size): component is the smallest vertex id reachable.
 
     Min-label propagation: each round every vertex takes the smallest label among its own
-    and its neighbours'; it stops when no label drops.
+    and its neighbours'; it stops when no label drops, and raises if labels still drop after
+    ``max_rounds``.
     """
     links = _checkpointed(undirected(edges))
     labels = _checkpointed(vertices.select("vertex").distinct()
@@ -54,6 +59,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
         if not _any(labels, F.col("dropped")):
             break
         labels = labels.drop("dropped")
+    else:
+        raise _unfinished(max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("vertex", F.col("label").alias("component"), "size")
 
@@ -63,7 +70,7 @@ def cheapest_paths(edges: DataFrame, source: str, max_rounds: int = 10_000) -> D
 
     Bellman-Ford on (cost, hops) pairs compared in that order, so among the cheapest paths
     the one with fewest edges wins. Weights must be positive; it stops when no vertex
-    improves.
+    improves, and raises if one still does after ``max_rounds``.
     """
     edges = _checkpointed(edges.select("src", "dst", "weight"))
     weight_type = edges.schema["weight"].dataType
@@ -88,102 +95,42 @@ def cheapest_paths(edges: DataFrame, source: str, max_rounds: int = 10_000) -> D
         if not _any(best, F.col("improved")):
             break
         best = best.drop("improved")
+    else:
+        raise _unfinished(max_rounds)
     return best.drop("improved")
 
 
-SINK = "\u0000sink"
-# Edges per partition of an iterated graph; a graph below this stays in one partition,
-# so its rounds need no exchange at all.
-EDGES_PER_PARTITION = 2_000_000
-
-
-def _placed(df: DataFrame, parts: int, key: str) -> DataFrame:
-    return df.coalesce(1) if parts == 1 else df.repartition(parts, key)
-
-
-# Largest graph (in edges) that PageRank solves inside a single task; larger graphs run
-# as distributed rounds.
-SINGLE_TASK_EDGES = 1_000_000
-
-
-def _pagerank_in_task(pdf, damping, tolerance, max_rounds):
-    """Power iteration with numpy over one graph given as rows (vertex, src, dst)."""
-    import numpy as np
-    import pandas as pd
-    names = pd.Index(pdf["vertex"].dropna().unique())
-    n = len(names)
-    edges = pdf.dropna(subset=["src", "dst"])[["src", "dst"]].drop_duplicates()
-    src = names.get_indexer(edges["src"])
-    dst = names.get_indexer(edges["dst"])
-    degree = np.bincount(src, minlength=n).astype(float)
-    sink = degree == 0
-    rank = np.full(n, 1.0 / n)
-    for _ in range(max_rounds):
-        inflow = np.bincount(dst, weights=rank[src] / degree[src], minlength=n)
-        new = (1.0 - damping) / n + damping * (inflow + rank[sink].sum() / n)
-        moved = np.abs(new - rank).max()
-        rank = new
-        if moved < tolerance:
-            break
-    return pd.DataFrame({"vertex": names.astype(str), "rank": rank})
-
-
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-12, rounds_per_check: int = 10,
+             tolerance: float = 1e-9, rounds_per_check: int = 12,
              max_rounds: int = 2000) -> DataFrame:
     """(vertex, rank): the PageRank fixed point, with the rank of vertices without
     out-edges spread evenly over all vertices (ranks sum to 1).
 
-    The spread goes through one extra vertex: every vertex without out-edges passes its
-    rank to it, and it passes its rank to every vertex. At the fixed point this equals
-    the usual redistribution, and each round stays a single join and aggregation. Rounds
-    run ``rounds_per_check`` at a time between checkpoints until no rank moves by more
-    than ``tolerance``.
+    Even shares, whether of teleports or of such vertices, raise all vertices alike. So the
+    fixed point is proportional to the visits that start once at every vertex and follow
+    edges with probability ``damping``, and one total turns those visits into ranks. Rounds
+    run ``rounds_per_check`` at a time between checkpoints until no vertex gains more than
+    ``tolerance`` more; an error is raised if that takes over ``max_rounds``.
     """
-    out = edges.select("src", "dst").distinct()
-    if out.count() <= SINGLE_TASK_EDGES:
-        # A graph of checked small size: one task iterates it in memory.
-        import sys
-        from fareflow.session import ship_with_functions
-        ship_with_functions(sys.modules[__name__])
-        rows = (vertices.select("vertex", F.lit(None).cast("string").alias("src"),
-                                F.lit(None).cast("string").alias("dst"))
-                .unionByName(out.select(F.lit(None).cast("string").alias("vertex"), "src", "dst")))
-        return rows.groupBy(F.lit(0).alias("_g")).applyInPandas(
-            lambda pdf: _pagerank_in_task(pdf, damping, tolerance, max_rounds),
-            "vertex string, rank double")
     v = _checkpointed(vertices.select("vertex").distinct())
-    n = v.count()
+    out = edges.select("src", "dst").distinct()
     degree = out.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    share = out.join(degree, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w"))
-    sinks = v.join(degree.withColumnRenamed("src", "vertex"), "vertex", "left_anti")
-    to_sink = sinks.select(F.col("vertex").alias("src"), F.lit(SINK).alias("dst"), F.lit(1.0).alias("w"))
-    from_sink = v.select(F.lit(SINK).alias("src"), F.col("vertex").alias("dst"),
-                         F.lit(1.0 / n).alias("w"))
-    links = share.unionByName(to_sink).unionByName(from_sink)
-    parts = max(1, -(-links.count() // EDGES_PER_PARTITION))
-    links = _checkpointed(_placed(links, parts, "src"))
-    teleport = (1.0 - damping) / n
-    ranks = _checkpointed(_placed(
-        v.select("vertex", F.lit(1.0 / n).alias("rank"))
-        .unionByName(v.sparkSession.createDataFrame([(SINK, 0.0)], "vertex string, rank double")),
-        parts, "vertex"))
-    done = 0
-    while done < max_rounds:
-        before = ranks
+    links = _checkpointed(out.join(degree, "src")
+                          .select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w")))
+    visits = _checkpointed(v.select("vertex", F.lit(1.0).alias("visits")))
+    for _ in range(0, max_rounds, rounds_per_check):
+        before = visits
         for _ in range(rounds_per_check):
-            flow = (ranks.withColumnRenamed("vertex", "src").join(links.hint("merge"), "src")
-                    .groupBy(F.col("dst").alias("vertex"))
-                    .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-            ranks = (before.select("vertex").join(flow.hint("merge"), "vertex", "left")
-                     .select("vertex", F.when(F.col("vertex") == SINK, F.coalesce("inflow", F.lit(0.0)))
-                             .otherwise(F.lit(teleport) + damping * F.coalesce("inflow", F.lit(0.0)))
-                             .alias("rank")))
-        done += rounds_per_check
-        ranks = _checkpointed(ranks)
-        moved = (ranks.join(before.withColumnRenamed("rank", "old"), "vertex")
-                 .where(F.col("vertex") != SINK)
-                 .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        if moved is None or moved < tolerance:
+            arrived = (visits.withColumnRenamed("vertex", "src").join(links, "src")
+                       .groupBy(F.col("dst").alias("vertex"))
+                       .agg(F.sum(F.col("visits") * F.col("w")).alias("arrived")))
+            visits = v.join(arrived, "vertex", "left").select(
+                "vertex", (1.0 + F.coalesce("arrived", F.lit(0.0))).alias("visits"))
+        visits = _checkpointed(visits)
+        gained = visits.join(before.withColumnRenamed("visits", "old"), "vertex")
+        if not _any(gained, F.col("visits") - F.col("old") > tolerance):
             break
-    return ranks.where(F.col("vertex") != SINK)
+    else:
+        raise _unfinished(max_rounds)
+    total = visits.agg(F.sum("visits")).first()[0]
+    return visits.select("vertex", (F.col("visits") / F.lit(total)).alias("rank"))

@@ -15,27 +15,14 @@ SEARCH_COLUMNS = ["search_id", "origin", "destination", "departure_date", "run_d
 FIRST_LEG = "$.flights[0]"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core for payload parsing when the input has fewer splits than cores.
+def with_offer_array(searches: DataFrame, payload_col: str = "raw_payload",
+                     array_name: str = "best_flights", parts: int = None) -> DataFrame:
+    """Add ``payload`` (VARIANT) and ``offer_array`` (array<variant>, NULL unless an array).
 
-    A large table already has many more splits than cores and is left alone; a table
-    stored as a few big row groups is hash-spread by series key (no sort needed, and the
-    placement is deterministic) before the parsing starts. Series-key partitioning also
-    serves the per-search and per-series windows that follow, so they add no shuffle.
+    ``parts`` deals the searches out to that many partitions before parsing. It shuffles whole
+    payloads, so it only pays for a table stored as a few big row groups.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    series = ["origin", "destination", "departure_date"]
-    if all(c in df.columns for c in series):
-        return df.repartition(cores, *series)
-    return df.repartition(cores)
-
-
-def with_offer_array(searches: DataFrame, payload_col: str = "raw_payload",
-                     array_name: str = "best_flights") -> DataFrame:
-    """Add ``payload`` (VARIANT) and ``offer_array`` (array<variant>, NULL unless an array)."""
-    return (spread(searches)
+    return ((searches.repartition(parts) if parts else searches)
             .withColumn("payload", P.parse(payload_col))
             .withColumn("offer_array", P.get("payload", f"$.{array_name}", "array<variant>")))
 

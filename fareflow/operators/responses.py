@@ -50,9 +50,13 @@ def is_success(status="status", body="body"):
 
 
 def classify_responses(log: DataFrame) -> DataFrame:
-    """One row per response_id with outcome, detail, redacted error and a code check."""
-    return (with_outcome(distinct_responses(log))
-            .select("response_id", "origin", "destination", "departure_date", "run_date",
-                    "status", "attempts", "outcome", "detail",
-                    redact_api_key("error").alias("error_redacted"),
-                    F.coalesce(valid_route(), F.lit(False)).alias("valid_codes")))
+    """One row per response_id with outcome, detail, redacted error and a code check.
+
+    Bodies are classified where they are read, so only narrow rows are shuffled to find the
+    responses that were delivered twice.
+    """
+    classified = with_outcome(log).select(
+        "response_id", "origin", "destination", "departure_date", "run_date", "status", "attempts",
+        "outcome", "detail", redact_api_key("error").alias("error_redacted"),
+        F.coalesce(valid_route(), F.lit(False)).alias("valid_codes"))
+    return distinct_responses(classified)

@@ -85,7 +85,8 @@ def payload_anomalies(searches: DataFrame) -> DataFrame:
         _count_where(arr, lambda o: P.is_object(o) & no_legs(o)).alias("no_legs"),
         _count_where(arr, lambda o: P.is_object(o) & ~no_legs(o)
                      & P.text(o, f"{O.FIRST_LEG}.airline").isNull()).alias("no_airline"),
-        _count_where(arr, lambda o: P.is_object(o) & P.bad_integral(dur(o))).alias("bad_duration"),
+        _count_where(arr, lambda o: P.is_object(o) & dur(o).isNotNull()
+                     & P.integral_int(dur(o)).isNull()).alias("bad_duration"),
     )
 
 

@@ -49,16 +49,14 @@ class SearchStore:
         self.append_path = append_path
         self.seed_paths = list(seed_paths)
 
-    def _read(self, path: str):
-        try:
-            return self.spark.read.schema(schemas.FLIGHT_SEARCHES).parquet(path)
-        except AnalysisException:
-            return None
-
     def read(self) -> DataFrame:
-        """All stored searches: the seed exports and every appended row."""
-        frames = [f for f in (self._read(p) for p in [*self.seed_paths, self.append_path])
-                  if f is not None]
+        """All stored searches: the seed exports and every appended row. A seed must exist;
+        only the folder that loads append to may still be missing."""
+        frames = [self.spark.read.schema(schemas.FLIGHT_SEARCHES).parquet(p)
+                  for p in self.seed_paths]
+        appended = read_if_exists(self.spark, self.append_path, schemas.FLIGHT_SEARCHES)
+        if appended is not None:
+            frames.append(appended)
         if not frames:
             return self.spark.createDataFrame([], schemas.FLIGHT_SEARCHES)
         out = frames[0]
@@ -67,9 +65,10 @@ class SearchStore:
         return out
 
     def append(self, rows: DataFrame) -> None:
-        """Append rows (flight_searches columns) partitioned by run date."""
+        """Append rows (flight_searches columns) partitioned by run date. Small run dates are
+        written by one task each, large ones by as many as their size needs."""
         (rows.select(*[f.name for f in schemas.FLIGHT_SEARCHES.fields])
-         .repartition("run_date")
+         .hint("rebalance", "run_date")
          .write.mode("append").partitionBy("run_date").parquet(self.append_path))
 
 
@@ -99,11 +98,14 @@ def insert_if_absent(store: SearchStore, batch: DataFrame) -> DataFrame:
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None):
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    """The Parquet table at ``path``, or None when the folder does not exist yet. Any other
+    failure to read it is raised."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

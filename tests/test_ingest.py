@@ -99,3 +99,12 @@ def test_single_key_probe(spark, data_root):
     assert is_loaded(stored, row.origin, row.destination, row.departure_date, row.run_date)
     assert not is_loaded(stored, row.origin.lower() + "x", row.destination,
                          row.departure_date, row.run_date)
+
+
+def test_missing_seed_raises(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+    work = new_work_dir(spark, "missing-seed")
+    assert SearchStore(spark, f"{work}/raw").read().count() == 0
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        SearchStore(spark, f"{work}/raw", [f"{work}/misspelt"]).read()

@@ -82,9 +82,7 @@ def test_cheapest_paths_prefer_fewer_hops_on_ties(spark):
     assert got["B"] == (150, 1) and got["C"] == (160, 2) and "D" not in got
 
 
-@pytest.mark.parametrize("single_task_limit", [graph.SINGLE_TASK_EDGES, 0])
-def test_pagerank_fixed_point(spark, monkeypatch, single_task_limit):
-    monkeypatch.setattr(graph, "SINGLE_TASK_EDGES", single_task_limit)
+def test_pagerank_fixed_point(spark):
     nodes, edges = random_graph(3, n=8, m=10)
     edges = [(a, b) for a, b in edges if a != b]
     v = spark.createDataFrame([(x,) for x in nodes], "vertex string")
@@ -94,3 +92,15 @@ def test_pagerank_fixed_point(spark, monkeypatch, single_task_limit):
     assert set(got) == set(expected)
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_unfinished_rounds_raise(spark):
+    edges = spark.createDataFrame([(f"N{i}", f"N{i + 1}", 1) for i in range(6)],
+                                  "src string, dst string, weight long")
+    vertices = spark.createDataFrame([(f"N{i}",) for i in range(7)], "vertex string")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        graph.connected_components(vertices, edges, max_rounds=2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        graph.cheapest_paths(edges, "N0", max_rounds=2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        graph.pagerank(vertices, edges, rounds_per_check=2, max_rounds=2)

@@ -234,8 +234,8 @@ def test_payload_anomalies(spark, data_root, folder):
                     counts["no_legs"] += 1
                 elif brute.leg0(o).get("airline") is None:
                     counts["no_airline"] += 1
-                dur = brute.leg0(o).get("duration")
-                if dur is not None and brute.integral(dur) is None:
+                leg = brute.leg0(o)
+                if "duration" in leg and brute.integral(leg["duration"]) is None:
                     counts["bad_duration"] += 1
         out.append(dict(search_id=s["search_id"], best_flights_state=state,
                         **{c: counts[c] for c in ("offers", "non_object", "unpriced", "bad_price",

@@ -31,13 +31,17 @@ def test_staging_and_marts_stay_in_the_jvm(spark, data_root):
 
 
 def test_shuffles_of_staging_and_marts(spark, data_root):
-    # The sf0.01 raw table is one row group, so the rows are first spread over the cores by
-    # series key; that one exchange also serves the windows of both marts.
     data_dir = os.path.join(data_root, "sf0.01")
-    for job in (staging.stg_flights_job, marts.cheapest_routes_job, marts.price_trends_job):
+    assert exchanges(plan(staging.stg_flights_job(spark, data_dir))) == []
+    for job in (marts.cheapest_routes_job, marts.price_trends_job):
         found = exchanges(plan(job(spark, data_dir)))
         assert len(found) == 1, (job.__name__, found)
-        assert "departure_date" in found[0] and "run_date" not in found[0]
+
+
+def test_classified_bodies_are_not_shuffled(spark, data_root):
+    text = plan(audits.classify_responses_job(spark, os.path.join(data_root, "sf0.01")))
+    shuffled = re.findall(r"^\(\d+\) Exchange[^\n]*\nInput[^\n]*: \[([^\]]*)\]", text, re.M)
+    assert shuffled and all("body" not in columns for columns in shuffled)
 
 
 def test_bucketed_staging_feeds_marts_without_shuffles(spark, data_root):
