@@ -19,11 +19,11 @@ from fareflow.operators.quality import QualityCheckFailed, quality_report, raise
 from fareflow.plans.ingest import (LoadResult, extract_and_load, replay_fetch,
                                    response_run_dates)
 from fareflow.plans.marts import cheapest_routes, price_trends_from_staged
-from fareflow.plans.staging import stg_flights
+from fareflow.plans.staging import offer_rejects, stg_flights
 from fareflow.schemas import SEARCH_KEY, SERIES_KEY
 from fareflow.session import new_work_dir
 from fareflow.sources import tables
-from fareflow.sources.warehouse import SearchStore, create_layers, layer_path
+from fareflow.sources.warehouse import SearchStore, create_layers, layer_path, publish
 
 __all__ = ["DailyResult", "QualityCheckFailed", "build_relations", "daily_run", "daily_run_job",
            "quality_report_job"]
@@ -40,8 +40,7 @@ class DailyResult:
 
 
 def _write_version(df: DataFrame, name: str, path: str, buckets: int = 0) -> str:
-    """Write a new version of a table to its own folder and register it under a staging
-    name; the published name is switched later by :func:`_publish`."""
+    """Write a new version of a table to its own folder, under a name of its own."""
     writer = (df.repartition(buckets, *SERIES_KEY) if buckets else df).write
     if buckets:
         writer = writer.bucketBy(buckets, *SERIES_KEY)
@@ -49,14 +48,6 @@ def _write_version(df: DataFrame, name: str, path: str, buckets: int = 0) -> str
     return name
 
 
-def _publish(spark: SparkSession, versions: dict) -> None:
-    """Point each published table name at its new version (catalog-only renames; the data
-    of earlier versions stays where it is)."""
-    for published, version in versions.items():
-        spark.sql(f"DROP TABLE IF EXISTS {published}")
-        spark.sql(f"ALTER TABLE {version} RENAME TO {published}")
-
-
 def build_relations(spark: SparkSession, searches: DataFrame, warehouse: str,
                     prefix: str = "", buckets: int = None) -> dict:
     """Publish staging and both marts; return the four relations as stored.
@@ -64,8 +55,9 @@ def build_relations(spark: SparkSession, searches: DataFrame, warehouse: str,
     Staging is written once, bucketed by series key, and both marts read it: payloads are
     parsed once, and since a series key bucket holds whole searches, neither the ranking
     windows nor the trend aggregation and window need a shuffle. Every table is written to
-    a new versioned folder and the published names are switched only after all three
-    writes succeeded, so a failed build replaces nothing.
+    a new versioned folder. Only after all three writes succeeded does the warehouse record
+    them as current (see :func:`fareflow.sources.warehouse.published`) and do the session's
+    names, which are views, follow; so a failed build replaces nothing.
     """
     create_layers(spark, warehouse, prefix)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -81,25 +73,43 @@ def build_relations(spark: SparkSession, searches: DataFrame, warehouse: str,
     _write_version(cheapest_routes(staged), version["cheapest_routes"], path["cheapest_routes"])
     _write_version(price_trends_from_staged(staged).orderBy(*SEARCH_KEY),
                    version["price_trends"], path["price_trends"])
-    _publish(spark, {names[k]: version[k] for k in names})
+    publish(spark, warehouse, {k: [path[k]] for k in names})
+    for k in names:
+        spark.sql(f"CREATE OR REPLACE VIEW {names[k]} AS SELECT * FROM {version[k]}")
     return {"flight_searches": searches, **{k: spark.table(names[k]) for k in names}}
 
 
 def write_report(spark: SparkSession, relations: dict, warehouse: str) -> DataFrame:
-    """Write the report of this run to its own folder and read it back."""
-    path = f"{layer_path(warehouse, 'mart', 'quality_report')}/run={uuid.uuid4().hex[:12]}"
-    quality_report(relations).write.parquet(path)
+    """Write and publish the report of this run, and read it back."""
+    path = _write_run(quality_report(relations), warehouse, "mart", "quality_report")
+    publish(spark, warehouse, {"quality_report": [path]})
     return spark.read.parquet(path)
 
 
+def _write_run(df: DataFrame, warehouse: str, layer: str, table: str) -> str:
+    path = f"{layer_path(warehouse, layer, table)}/run={uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return path
+
+
 def daily_run(spark: SparkSession, routes: DataFrame, lookaheads: DataFrame,
               store: SearchStore, run_dates, fetch, warehouse: str,
               prefix: str = "") -> DailyResult:
     """Load, stage, publish marts and check. Raises on a failed step; the returned report
-    tells whether every check passed (use :func:`raise_on_failures` to fail the run)."""
+    tells whether every check passed (use :func:`raise_on_failures` to fail the run).
+
+    Besides the relations, the run publishes what it left out and why: ``request_rejects``
+    and ``load_report`` of this load, and ``offer_rejects`` of all stored searches."""
     create_layers(spark, warehouse, prefix)
     load = extract_and_load(spark, routes, lookaheads, store, run_dates, fetch,
                             f"{warehouse}/_loads/{uuid.uuid4().hex[:12]}")
+    spark.sql(f"ALTER TABLE `{prefix}raw`.flight_searches RECOVER PARTITIONS")
+    publish(spark, warehouse, {
+        "flight_searches": store.seed_paths,
+        "request_rejects": [_write_run(load.rejects, warehouse, "raw", "request_rejects")],
+        "load_report": [_write_run(load.report, warehouse, "raw", "load_report")],
+        "offer_rejects": [_write_run(offer_rejects(store.read()), warehouse, "staging",
+                                     "offer_rejects")]})
     relations = build_relations(spark, store.read(), warehouse, prefix)
     return DailyResult(load, write_report(spark, relations, warehouse))
 

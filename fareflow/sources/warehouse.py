@@ -2,7 +2,8 @@
 
 The raw search table is append-only and partitioned by run date, so loads and the
 pending-request probe read only the run dates they touch. Staging and marts are
-rebuilt in full on every run.
+rebuilt in full on every run, each time into new folders. The ``versions`` table says
+which folders are current, so readers need no catalog that outlasts the run.
 """
 
 from pyspark.errors import AnalysisException
@@ -37,6 +38,43 @@ def create_layers(spark: SparkSession, warehouse: str, prefix: str = "") -> None
                              path=layer_path(warehouse, "raw", "flight_searches")))
 
 
+VERSIONS = "version long, table string, paths array<string>"
+
+
+def publish(spark: SparkSession, warehouse: str, paths: dict) -> None:
+    """Make the given folders the current content of their tables ({table: [path, ...]}).
+
+    All of them change together, since one file is added to the record; until then readers
+    see the earlier folders. One writer at a time may publish.
+    """
+    earlier = _versions(spark, warehouse)
+    last = 0 if earlier is None else earlier.agg(F.max("version")).first()[0] or 0
+    rows = spark.createDataFrame([(table, list(p)) for table, p in paths.items()],
+                                 "table string, paths array<string>")
+    (rows.select(F.lit(last + 1).cast("long").alias("version"), "table", "paths")
+     .coalesce(1).write.mode("append").parquet(f"{warehouse}/versions"))
+
+
+def _versions(spark: SparkSession, warehouse: str):
+    return read_if_exists(spark, f"{warehouse}/versions", VERSIONS)
+
+
+def published(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """The current rows of a warehouse table, from any session.
+
+    ``flight_searches`` holds the earlier exports that the runs started from and every
+    appended search. A table that no run has published raises ``LookupError``.
+    """
+    record = _versions(spark, warehouse)
+    current = None if record is None else record.where(F.col("table") == table).agg(
+        F.max_by("paths", "version")).first()[0]
+    if current is None:
+        raise LookupError(f"{warehouse} has no published table {table}")
+    if table == "flight_searches":
+        return SearchStore(spark, layer_path(warehouse, "raw", table), current).read()
+    return spark.read.parquet(*current)
+
+
 class SearchStore:
     """The raw search table: earlier exports (read-only) plus the folder loads append to.
 

@@ -12,10 +12,10 @@ from fareflow.operators.quality import QualityCheckFailed, quality_report, raise
 from fareflow.plans import daily, marts
 from fareflow.plans.incremental import TrendMart
 from fareflow.plans.ingest import replay_fetch, response_run_dates
-from fareflow.plans.staging import stg_flights
+from fareflow.plans.staging import offer_rejects, stg_flights
 from fareflow.session import new_work_dir
 from fareflow.sources import tables
-from fareflow.sources.warehouse import SearchStore, layer_path
+from fareflow.sources.warehouse import SearchStore, layer_path, published
 
 
 def test_daily_run_twice_appends_nothing_and_reports_the_same(spark, data_root):
@@ -38,6 +38,19 @@ def test_daily_run_twice_appends_nothing_and_reports_the_same(spark, data_root):
     assert spark_rows(second.report)[0] == report
     assert len(report) == 23
     assert spark.sql("SHOW DATABASES LIKE 't_*'").count() == 3
+    assert spark.table("`t_raw`.flight_searches").count() == first.load.inserted.count() > 0
+
+    # Read all layers as a process would that has no catalog of the runs.
+    staged = stg_flights(store.read())
+    assert published(spark, warehouse, "flight_searches").count() == size
+    for table, want in {"stg_flights": staged, "cheapest_routes": marts.cheapest_routes(staged),
+                        "price_trends": marts.price_trends_from_staged(staged),
+                        "offer_rejects": offer_rejects(store.read()),
+                        "load_report": second.load.report,
+                        "request_rejects": second.load.rejects}.items():
+        assert spark_rows(published(spark, warehouse, table))[0] == spark_rows(want)[0], table
+    with pytest.raises(LookupError):
+        published(spark, warehouse, "stg_flight")
 
 
 def test_quality_report_counts_planted_defects(spark):
@@ -90,3 +103,13 @@ def test_failed_build_replaces_no_table(spark, data_root, monkeypatch):
     with pytest.raises(RuntimeError):
         daily.build_relations(spark, searches.where(F.col("id") % 2 == 0), work, "fail_")
     assert spark_rows(spark.table("`fail_mart`.price_trends"))[0] == before
+    assert spark_rows(published(spark, work, "price_trends"))[0] == before
+
+    def stopped(*_):
+        raise RuntimeError("stopped while publishing")
+    monkeypatch.undo()
+    monkeypatch.setattr(daily, "publish", stopped)
+    with pytest.raises(RuntimeError):
+        daily.build_relations(spark, searches.where(F.col("id") % 2 == 0), work, "fail_")
+    assert spark_rows(spark.table("`fail_mart`.price_trends"))[0] == before
+    assert spark_rows(published(spark, work, "price_trends"))[0] == before
