@@ -9,6 +9,8 @@ is non-zero when a step or a check fails.
 """
 
 import argparse
+import datetime
+import os
 import sys
 import uuid
 from dataclasses import dataclass
@@ -21,13 +23,16 @@ from fareflow.plans.ingest import (LoadResult, extract_and_load, replay_fetch,
 from fareflow.plans.marts import cheapest_routes, price_trends_from_staged
 from fareflow.plans.staging import offer_rejects, stg_flights
 from fareflow.schemas import SEARCH_KEY, SERIES_KEY
-from fareflow.session import new_work_dir
+from fareflow.session import build_session, new_work_dir
 from fareflow.sources import tables
+from fareflow.sources.http import http_fetch
 from fareflow.sources.warehouse import SearchStore, create_layers, layer_path, publish
 
 __all__ = ["DailyResult", "QualityCheckFailed", "build_relations", "daily_run", "daily_run_job",
            "quality_report_job"]
 
+API_KEY_VARIABLE = "FLIGHT_API_KEY"
+
 
 @dataclass
 class DailyResult:
@@ -99,13 +104,15 @@ def daily_run(spark: SparkSession, routes: DataFrame, lookaheads: DataFrame,
     tells whether every check passed (use :func:`raise_on_failures` to fail the run).
 
     Besides the relations, the run publishes what it left out and why: ``request_rejects``
-    and ``load_report`` of this load, and ``offer_rejects`` of all stored searches."""
+    and ``load_report`` of this load, and ``offer_rejects`` of all stored searches. Its
+    ``fetch_log`` holds the outcome of every request that any run has sent."""
     create_layers(spark, warehouse, prefix)
     load = extract_and_load(spark, routes, lookaheads, store, run_dates, fetch,
                             f"{warehouse}/_loads/{uuid.uuid4().hex[:12]}")
     spark.sql(f"ALTER TABLE `{prefix}raw`.flight_searches RECOVER PARTITIONS")
     publish(spark, warehouse, {
         "flight_searches": store.seed_paths,
+        "fetch_log": [f"{warehouse}/_loads/*/responses"],
         "request_rejects": [_write_run(load.rejects, warehouse, "raw", "request_rejects")],
         "load_report": [_write_run(load.report, warehouse, "raw", "load_report")],
         "offer_rejects": [_write_run(offer_rejects(store.read()), warehouse, "staging",
@@ -148,19 +155,24 @@ def main(argv=None) -> int:
     parser.add_argument("--warehouse", required=True, help="folder of the raw, staging and "
                         "mart layers")
     parser.add_argument("--prefix", default="", help="prefix of the layer database names")
-    parser.add_argument("--run-date", help="plan this run date (yyyy-MM-dd) and fetch it "
-                        "from the live API; without it the folder's response log answers")
-    parser.add_argument("--api-key", default="", help="API key for live fetches")
+    parser.add_argument("--run-date", nargs="+", type=datetime.date.fromisoformat,
+                        help="plan these run dates (yyyy-MM-dd) and fetch them from the live "
+                        f"API, with the key in {API_KEY_VARIABLE}; without it the folder's "
+                        "response log answers")
+    parser.add_argument("--api-url", help="address of the API for live fetches")
     parser.add_argument("--concurrency", type=int, default=1,
                         help="parallel API sessions for live fetches")
     args = parser.parse_args(argv)
-    from fareflow.session import build_session
-    spark = build_session()
     fetch = run_dates = None
     if args.run_date:
-        from fareflow.sources.http import http_fetch
-        fetch = http_fetch(api_key=args.api_key, concurrency=args.concurrency)
-        run_dates = (args.run_date, args.run_date)
+        key = os.environ.get(API_KEY_VARIABLE)
+        if not args.api_url or not key:
+            parser.error(f"--run-date needs --api-url and a key in {API_KEY_VARIABLE}")
+        fetch = http_fetch(args.api_url, key, args.concurrency)
+    spark = build_session()
+    if args.run_date:
+        run_dates = spark.createDataFrame([(d,) for d in sorted(set(args.run_date))],
+                                          "run_date date")
     result = _daily_from_folder(spark, args.data, args.warehouse, args.prefix, fetch, run_dates)
     result.report.show(30, truncate=False)
     try:

@@ -14,6 +14,8 @@ Spark reruns tasks on failure, so callers write the log once and read it back.
 """
 
 import datetime
+import functools
+import http.client
 import sys
 import time
 import urllib.error
@@ -27,7 +29,6 @@ from pyspark.sql import functions as F
 from fareflow.functions.keys import search_id
 from fareflow.session import ship_with_functions
 
-API_URL = "https://api.flightsearch.invalid/search"
 # Fixed request parameters: one-way (type 2) fares in US dollars with English text.
 REQUEST_PARAMS = {"engine": "google_flights", "type": "2", "currency": "USD", "hl": "en"}
 MAX_ATTEMPTS = 3
@@ -39,21 +40,25 @@ LOG_SCHEMA = ("origin string, destination string, departure_date date, run_date
 
 
 class UrllibTransport:
-    """HTTP GET with the standard library."""
+    """HTTP GET with the standard library. A response cut off midway counts as none."""
 
-    def __init__(self, base_url: str = API_URL, timeout: float = TIMEOUT_S):
+    def __init__(self, base_url: str, timeout: float = TIMEOUT_S):
         self.base_url = base_url
         self.timeout = timeout
 
     def send(self, request: dict):
         url = f"{self.base_url}?{urllib.parse.urlencode(request['params'])}"
         try:
-            with urllib.request.urlopen(url, timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", "replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace")
+            try:
+                answer = urllib.request.urlopen(url, timeout=self.timeout)
+            except urllib.error.HTTPError as refused:
+                answer = refused
+            with answer:
+                return answer.status, answer.read().decode("utf-8", "replace")
         except urllib.error.URLError as err:
             raise ConnectionError(str(err.reason)) from err
+        except http.client.HTTPException as err:
+            raise ConnectionError(f"{type(err).__name__}: {err}") from err
 
 
 def redact(text):
@@ -68,7 +73,7 @@ def request_params(row: dict, api_key: str) -> dict:
 
 def call_with_retries(transport, request: dict, sleep=time.sleep):
     """(status, body, attempts, error) of one request after its retries."""
-    url = f"{API_URL}?{urllib.parse.urlencode(request['params'])}"
+    url = f"{getattr(transport, 'base_url', '')}?{urllib.parse.urlencode(request['params'])}"
     for attempt in range(1, MAX_ATTEMPTS + 1):
         try:
             status, body = transport.send(request)
@@ -118,7 +123,10 @@ def fetch_requests(pending: DataFrame, transport_factory, api_key: str,
                 "body", "attempts", "error", "received_at")
 
 
-def http_fetch(transport_factory=UrllibTransport, api_key: str = "", concurrency: int = 1,
-               sleep=time.sleep):
-    """A fetch for :func:`fareflow.plans.ingest.extract_and_load`."""
-    return lambda pending: fetch_requests(pending, transport_factory, api_key, concurrency, sleep)
+def http_fetch(base_url: str, api_key: str, concurrency: int = 1, sleep=time.sleep):
+    """A fetch from the API at ``base_url`` for :func:`fareflow.plans.ingest.extract_and_load`.
+    Without an address or a key it raises before anything is planned."""
+    if not base_url or not api_key:
+        raise ValueError("live fetches need the address of the API and a key")
+    transport = functools.partial(UrllibTransport, base_url)
+    return lambda pending: fetch_requests(pending, transport, api_key, concurrency, sleep)

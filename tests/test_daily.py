@@ -49,6 +49,7 @@ def test_daily_run_twice_appends_nothing_and_reports_the_same(spark, data_root):
                         "load_report": second.load.report,
                         "request_rejects": second.load.rejects}.items():
         assert spark_rows(published(spark, warehouse, table))[0] == spark_rows(want)[0], table
+    assert published(spark, warehouse, "fetch_log").count() >= first.load.inserted.count()
     with pytest.raises(LookupError):
         published(spark, warehouse, "stg_flight")
 

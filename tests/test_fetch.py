@@ -1,12 +1,18 @@
 """Fetching with retries against scripted transports (no network)."""
 
 import datetime
+import http.client
+import io
 import sys
+import urllib.error
+
+import pytest
 
 from fareflow import schemas
 from fareflow.operators.responses import classify_responses
 from fareflow.session import ship_with_functions
-from fareflow.sources import http
+from fareflow.plans import daily
+from fareflow.sources import http as api
 
 RUN = datetime.date(2026, 1, 1)
 
@@ -46,7 +52,7 @@ def test_retry_rules_and_waits():
     got = {}
     for code in SCRIPTS:
         request = {"destination": code, "params": {"api_key": "made-up-key", "arrival_id": code}}
-        got[code] = http.call_with_retries(transport, request, sleep=waits.append)
+        got[code] = api.call_with_retries(transport, request, sleep=waits.append)
     assert {k: (v[0], v[2]) for k, v in got.items()} == {
         "OK1": (200, 1), "TMO": (200, 2), "R2X": (200, 3), "R3X": (429, 3), "BAD": (400, 1),
         "ERR": (500, 1), "HTM": (200, 1), "NET": (None, 3)}
@@ -60,7 +66,7 @@ def test_fetch_on_executors_logs_one_row_per_request(spark):
     pending = spark.createDataFrame(
         [("SGN", code, RUN + datetime.timedelta(days=1), RUN) for code in SCRIPTS],
         schemas.REQUESTS)
-    log = http.fetch_requests(pending, ScriptedTransport, api_key="made-up-key", concurrency=1,
+    log = api.fetch_requests(pending, ScriptedTransport, api_key="made-up-key", concurrency=1,
                               sleep=lambda s: None)
     rows = {r.destination: r for r in log.collect()}
     assert len(rows) == len(SCRIPTS)
@@ -69,3 +75,35 @@ def test_fetch_on_executors_logs_one_row_per_request(spark):
     assert classified == {"OK1": "ok", "TMO": "ok", "R2X": "ok", "R3X": "transient",
                           "BAD": "permanent", "ERR": "permanent", "HTM": "permanent",
                           "NET": "transient"}
+
+
+def test_cut_off_response_is_retried(monkeypatch):
+    class Answer(io.BytesIO):
+        status = 200
+
+    class CutOff(Answer):
+        def read(self, *_):
+            raise http.client.IncompleteRead(b"{", 10)
+
+    # Made-up answers: two break off, one of them an error page; the third is whole.
+    answers = [CutOff(), urllib.error.HTTPError("u", 500, "oops", {}, CutOff()), Answer(b"{}")]
+
+    def urlopen(url, timeout):
+        answer = answers.pop(0)
+        if isinstance(answer, urllib.error.HTTPError):
+            raise answer
+        return answer
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    transport = api.UrllibTransport("https://api.example/search")
+    assert api.call_with_retries(transport, {"params": {}}, sleep=lambda s: None) == (
+        200, "{}", 3, None)
+
+
+def test_live_fetch_needs_address_and_key(monkeypatch):
+    monkeypatch.delenv(daily.API_KEY_VARIABLE, raising=False)
+    for url, key in (("", "made-up-key"), ("https://api.example/search", "")):
+        with pytest.raises(ValueError):
+            api.http_fetch(url, key)
+    with pytest.raises(SystemExit):
+        daily.main(["--data", "d", "--warehouse", "w", "--run-date", "2026-01-01", "2026-01-02",
+                    "--api-url", "https://api.example/search"])
