@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import random
 
 from compare import spark_rows
 from fareflow import schemas
@@ -102,3 +103,25 @@ def test_route_lows_alert_on_new_route_lows(spark):
     assert sorted(got) == [1, 2, 5, 7]
     assert got[7].previous_low == got[1].response_min
     assert got[2].previous_low is None
+
+
+def test_route_lows_do_not_depend_on_arrival_order(spark):
+    random.seed(3)
+    # Made-up responses of two routes, some at the same moment, one in ten delivered twice.
+    rows = [row(i, random.choice(["SGN", "DAD"]), 1, 200, body(random.randint(50, 900)),
+                random.randint(0, 60)) for i in range(120)]
+    want = {}
+    for r in rows:
+        price = lambda x: json.loads(x[6])["best_flights"][0]["price"]
+        low = min((price(o) for o in rows if o[1] == r[1] and o[-1] < r[-1]), default=None)
+        if low is None or price(r) < low:
+            want[r[0]] = (r[-1], price(r), low)
+    rows += random.sample(rows, 12)
+    random.shuffle(rows)
+    src = landing(spark, [rows[:50], rows[50:90]])
+    work = new_work_dir(spark, "lows-order-test")
+    lows.route_lows_stream(spark, src, f"{work}/out", f"{work}/ck", 1)
+    spark.createDataFrame(rows[90:], schemas.API_RESPONSES).write.mode("append").parquet(src)
+    again = lows.route_lows_stream(spark, src, f"{work}/out", f"{work}/ck", 1)  # a restart
+    assert {r.response_id: (r.received_at, r.response_min, r.previous_low)
+            for r in again.collect()} == want
