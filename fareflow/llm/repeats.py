@@ -6,8 +6,9 @@ all such windows takes a suffix tree over all texts, which is built in parts:
 1. Every window has an anchor, the run of ``ANCHOR`` words in it with the smallest hash. Equal
    windows have equal anchors, so windows whose anchor occurs in one document only are done.
 2. The words of a suffix up to the end of its anchor are its prefix. Suffixes whose prefixes end
-   in the same anchor form a group; a group that would outgrow a task is split by the whole
-   prefix, which is longer and differs wherever the texts before the anchor differ.
+   in the same anchor form a group. A group that would outgrow a task is dealt into pieces by the
+   words that stand before the anchor, and each piece is grouped by the longer run of words that
+   all of its windows share, up to the whole window.
 3. Equal stretches of text are merged before they move. Each group then sorts its suffixes, which
    puts the leaves of its subtree in order. Neighbours that share ``WINDOW`` words hang below one
    deep internal node, and the smallest document below such a node owns the passage.
@@ -22,8 +23,10 @@ from fareflow.llm.components import stored
 
 WINDOW = 50
 ANCHOR = 20
-# Documents that an anchor may occur in before its group is split by longer prefixes. Each may add
-# a stretch of its own with up to 31 suffixes, on average about 6 KB, so a task holds about 60 MB.
+# Places that an anchor may have in a window.
+PLACES = WINDOW - ANCHOR + 1
+# Documents for each piece of an anchor's group. Each may add a stretch of its own with up to 31
+# suffixes, on average about 6 KB, so a task holds about 60 MB.
 LARGE_GROUP = 10_000
 
 NO_ID = (1 << 63) - 1  # rows without an id come after all others
@@ -75,8 +78,7 @@ class Layout:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         runs = np.arange(len(self.words) - ANCHOR + 1)
         hashes = self.hashes(runs, runs + ANCHOR - 1)
-        choices = WINDOW - ANCHOR + 1
-        view = np.lib.stride_tricks.sliding_window_view(hashes, choices)
+        view = np.lib.stride_tricks.sliding_window_view(hashes, PLACES)
         return np.arange(len(view)) + view.argmin(axis=1), hashes
 
     def stretch(self, first: int, last: int) -> bytes:
@@ -100,36 +102,44 @@ def _list_anchors(batches):
                 names=["anchor", "id"])
 
 
+def _pieces(place: int, first: int, end: int, pieces: int):
+    """Deal the windows from ``first`` to before ``end``, whose anchor starts at word ``place``,
+    into at most ``pieces`` by the number of words before the anchor. For each piece: its first
+    and last window, and the first and last word that any such window has."""
+    width = -(-PLACES // pieces)
+    for fewest in range(0, PLACES, width):
+        most = min(fewest + width, PLACES) - 1
+        low, high = max(first, place - most), min(end - 1, place - fewest)
+        if low <= high:
+            yield low, high, place - fewest, place - most + WINDOW - 1
+
+
 def _list_stretches(batches):
     """The text around each shared anchor, from the first word of the first window that has it to
-    the last word of the last one; window by window for large groups."""
+    the last word of the last one; in several pieces for large groups."""
     import numpy as np
     import pyarrow as pa
     for batch in batches:
         rows = []
         columns = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
                       as_bytes(batch.column(2)), batch.column(3), batch.column(4))
-        for doc, version, text, shared, large in columns:
+        for doc, version, text, shared, pieces in columns:
             layout = Layout(text)
             places, hashes = layout.anchors()
             if not len(places):
                 continue
-            shared = dict(zip(shared.values.to_numpy().view(np.uint64).tolist(), large.as_py()))
+            shared = dict(zip(shared.values.to_numpy().view(np.uint64).tolist(), pieces.as_py()))
             cuts = np.flatnonzero(np.diff(places)) + 1
+            found = []
             for first, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(places)]):
-                place = places[first]
-                anchor = int(hashes[place])
-                split = shared.get(anchor)
-                if split is None:
-                    continue
-                if split:
-                    windows = np.arange(first, end)
-                    keys = layout.hashes(windows, np.full(len(windows), place + ANCHOR - 1))
-                    rows += [(key, layout.stretch(i, i + WINDOW - 1), doc, version, i)
-                             for i, key in zip(windows.tolist(), keys.view(np.int64).tolist())]
-                else:
-                    key = anchor - (1 << 64) if anchor >> 63 else anchor
-                    rows.append((key, layout.stretch(first, end + WINDOW - 2), doc, version, first))
+                place = int(places[first])
+                if n := shared.get(int(hashes[place])):
+                    found += _pieces(place, first, end, n)
+            if found:
+                low, high, start, stop = np.array(found).T
+                keys = layout.hashes(start, stop).view(np.int64)
+                rows += [(key, layout.stretch(i, j + WINDOW - 1), doc, version, i)
+                         for key, i, j in zip(keys.tolist(), low.tolist(), high.tolist())]
         for at in range(0, len(rows), 20_000):
             key, stretch, doc, version, first = zip(*rows[at:at + 20_000])
             yield pa.RecordBatch.from_arrays(
@@ -219,14 +229,15 @@ def repeated_windows(docs: DataFrame, text: str = "text") -> DataFrame:
                         F.xxhash64(text).alias("version"), text)
     anchors = stored(keyed.select("id", text).mapInArrow(_list_anchors, "anchor long, id long"),
                      "anchors")
+    pieces = F.least(F.lit(PLACES), F.ceil(F.col("n") / LARGE_GROUP)).cast("int")
     shared = (anchors.groupBy("anchor")
               .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("id").alias("n"))
-              .where("low < high").select("anchor", (F.col("n") > LARGE_GROUP).alias("large")))
+              .where("low < high").select("anchor", pieces.alias("pieces")))
     by_doc = (anchors.join(shared, "anchor").groupBy("id")
-              .agg(F.collect_list(F.struct("anchor", "large")).alias("shared"))
-              .select("id", "shared.anchor", "shared.large"))
+              .agg(F.collect_list(F.struct("anchor", "pieces")).alias("shared"))
+              .select("id", "shared.anchor", "shared.pieces"))
     stretches = stored(
-        keyed.join(by_doc, "id").select("id", "version", text, "anchor", "large")
+        keyed.join(by_doc, "id").select("id", "version", text, "anchor", "pieces")
         .mapInArrow(_list_stretches, "key long, stretch binary, id long, version long, first int")
         .withColumn("content", F.xxhash64("stretch")), "stretches")
     owners = (stretches.select("key", "stretch", F.col("id").alias("low"), F.col("id").alias("high"))

@@ -26,7 +26,7 @@ def brute(docs):
     return out
 
 
-@pytest.mark.parametrize("large", [1_000, 2])
+@pytest.mark.parametrize("large", [1_000, 4, 1])
 def test_equal_to_brute_force(spark, monkeypatch, large):
     monkeypatch.setattr(repeats, "LARGE_GROUP", large)
     random.seed(large)
