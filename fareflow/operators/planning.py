@@ -17,9 +17,12 @@ def request_grid(routes: DataFrame, lookaheads: DataFrame, run_dates) -> DataFra
 
     ``run_dates`` is a DataFrame with a ``run_date`` column, or a (first, last) pair of
     dates for every day in between. Each route row expands its own lead times and dates,
-    so the grid is generated in place; only the distinct routes are shuffled.
+    so the grid is generated in place; only the routes are shuffled. They are spread over all
+    shuffle partitions, because each of them grows into hundreds of requests.
     """
-    pairs = routes.select("origin", "destination").distinct()
+    parts = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (routes.select("origin", "destination").repartition(parts, "origin", "destination")
+             .distinct())
     with_leads = pairs.select("origin", "destination",
                               F.explode(lookahead_days(lookaheads)).alias("days_ahead"))
     if isinstance(run_dates, tuple):

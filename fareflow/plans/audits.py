@@ -122,9 +122,8 @@ def coverage_gaps(routes: DataFrame, lookaheads: DataFrame, searches: DataFrame,
     stored = in_span(searches, span).select(*SEARCH_KEY).distinct().withColumn("_hit", F.lit(1))
     hits = valid.join(stored, SEARCH_KEY, "left")
     return (hits.groupBy(*ROUTE_KEY, "run_date")
-            .agg(F.count_distinct("days_ahead").cast("int").alias("expected"),
-                 F.count_distinct(F.when(F.col("_hit") == 1, F.col("days_ahead")))
-                 .cast("int").alias("stored"))
+            .agg(F.count("days_ahead").cast("int").alias("expected"),
+                 F.count("_hit").cast("int").alias("stored"))
             .where(F.col("stored") < F.col("expected"))
             .withColumn("missing", F.col("expected") - F.col("stored")))
 
@@ -164,19 +163,21 @@ def unlisted_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refetch_price_drift(searches: DataFrame, log: DataFrame) -> DataFrame:
-    """Stored cheapest fare against the cheapest fare of the first successful refetch."""
-    ok = distinct_responses(log).where(is_success())
-    first = (ok.groupBy(*SEARCH_KEY)
-             .agg(F.min_by(F.struct("response_id", "body"),
+    """Stored cheapest fare against the cheapest fare of the first successful refetch.
+
+    Both sides are reduced to their lowest price where they are read, so no payload is shuffled.
+    """
+    priced = log.select("response_id", *SEARCH_KEY, "received_at", is_success().alias("ok"),
+                        lowest_staged_price("body").alias("refetched_min"))
+    first = (distinct_responses(priced).where("ok").groupBy(*SEARCH_KEY)
+             .agg(F.min_by(F.struct("response_id", "refetched_min"),
                            F.struct("received_at", "response_id")).alias("r"))
-             .select(*SEARCH_KEY, F.col("r.response_id").alias("response_id"),
-                     F.col("r.body").alias("body")))
-    matched = searches.select("search_id", *SEARCH_KEY, "raw_payload").join(first, SEARCH_KEY)
-    return matched.select(
-        "search_id", "response_id",
-        lowest_staged_price("raw_payload").alias("stored_min"),
-        lowest_staged_price("body").alias("refetched_min")).withColumn(
-        "change", (F.col("refetched_min") - F.col("stored_min")).cast(MONEY))
+             .select(*SEARCH_KEY, "r.response_id", "r.refetched_min"))
+    stored = searches.select("search_id", *SEARCH_KEY,
+                             lowest_staged_price("raw_payload").alias("stored_min"))
+    return (stored.join(first, SEARCH_KEY)
+            .select("search_id", "response_id", "stored_min", "refetched_min",
+                    (F.col("refetched_min") - F.col("stored_min")).cast(MONEY).alias("change")))
 
 
 def refetch_price_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:

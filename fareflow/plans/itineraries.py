@@ -61,19 +61,26 @@ def multi_airline_itineraries_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def layover_airports(searches: DataFrame) -> DataFrame:
-    """Connection airports: arrival airport of every leg but the last."""
+    """Connection airports: arrival airport of every leg but the last.
+
+    Connections are counted per offer and airport, then per route and airport, so no row is
+    multiplied to count distinct offers and distinct routes.
+    """
     offers = with_legs(object_offers(searches))
     connections = O.explode_computed(
         offers, ["search_id", "pos", "origin", "destination"],
         F.slice("legs", 1, F.greatest(F.size("legs") - 1, F.lit(0))), ["l"])
-    airports = (connections
-                .select("search_id", "pos", "origin", "destination",
-                        P.text("l.v", "$.arrival_airport.id").alias("airport"))
+    by_offer = (connections
+                .groupBy(P.text("l.v", "$.arrival_airport.id").alias("airport"),
+                         "origin", "destination", "search_id", "pos")
+                .agg(F.count(F.lit(1)).alias("connections"))
                 .where(F.col("airport").isNotNull()))
-    return (airports.groupBy("airport")
-            .agg(F.count(F.lit(1)).alias("connections"),
-                 F.count_distinct("search_id", "pos").alias("offers"),
-                 F.count_distinct("origin", "destination").alias("routes")))
+    by_route = (by_offer.groupBy("airport", "origin", "destination")
+                .agg(F.sum("connections").alias("connections"), F.count("search_id").alias("offers")))
+    known = F.col("origin").isNotNull() & F.col("destination").isNotNull()
+    return (by_route.groupBy("airport")
+            .agg(F.sum("connections").alias("connections"), F.sum("offers").alias("offers"),
+                 F.count(F.when(known, 1)).alias("routes")))
 
 
 def layover_airports_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,21 +123,22 @@ def staging_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def collapsed_duplicate_offers(searches: DataFrame) -> DataFrame:
     """Staged offers that absorbed others of the same airline and price.
 
-    A group lives inside one search row, so the map-side partial aggregation already
-    reduces each group to one row before the shuffle.
+    A group lives inside one search row, so it is counted there and nothing is shuffled.
     """
-    sorted_offers = O.explode_computed(O.with_kept_offers(O.with_offer_array(searches)),
-                                       ["search_id"], "priced", ["i", "x"], with_pos=True)
-    flagged = sorted_offers.select(
-        "search_id", "i",
-        F.col("x.airline").alias("airline"), F.col("x.price_usd").alias("price_usd"),
-        F.col("x.pos").alias("pos"),
-        P.text("x.offer", f"{O.FIRST_LEG}.flight_number").alias("flight_number"))
-    grouped = flagged.groupBy("search_id", "airline", "price_usd").agg(
-        F.min_by("flight_number", "pos").alias("kept_flight_number"),
-        (F.count(F.lit(1)) - 1).alias("collapsed"),
-        F.size(F.collect_set("flight_number")).cast("long").alias("distinct_flight_numbers"))
-    return grouped.where(F.col("collapsed") >= 1)
+    number = lambda x: P.text(x["offer"], f"{O.FIRST_LEG}.flight_number")
+    same_group = lambda k, x: (x["airline"].eqNullSafe(k["airline"])
+                               & (x["price_usd"] == k["price_usd"]))
+    groups = F.transform("kept", lambda k: F.struct(
+        k["airline"].alias("airline"), k["price_usd"].alias("price_usd"),
+        F.transform(F.filter("priced", lambda x: same_group(k, x)), number).alias("numbers")))
+    found = O.explode_computed(O.with_kept_offers(O.with_offer_array(searches)), ["search_id"],
+                               F.filter(groups, lambda g: F.size(g["numbers"]) > 1), ["g"])
+    return found.select(
+        "search_id", "g.airline", "g.price_usd",
+        F.col("g.numbers")[0].alias("kept_flight_number"),
+        (F.size("g.numbers") - 1).cast("long").alias("collapsed"),
+        F.size(F.array_distinct(F.array_compact("g.numbers"))).cast("long")
+        .alias("distinct_flight_numbers"))
 
 
 def collapsed_duplicate_offers_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,8 +193,8 @@ def ordered_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_timestamps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged offers stamped with the build time, beside their search's load time."""
-    staged = _staged(spark, data_dir).select("search_id", "airline", "price_usd", "_loaded_at")
-    return staged.join(_searches(spark, data_dir).select("search_id", "pulled_at"), "search_id")
+    return O.stage(_searches(spark, data_dir), F.current_timestamp(), ["pulled_at"]).select(
+        "search_id", "airline", "price_usd", "_loaded_at", "pulled_at")
 
 
 # ---- planning and loading -------------------------------------------------------------

@@ -5,7 +5,9 @@ import io
 import os
 import re
 
-from fareflow.plans import audits, daily, marts, staging
+from pyspark.sql import functions as F
+
+from fareflow.plans import audits, daily, marts, staging, steps
 from fareflow.session import new_work_dir
 from fareflow.sources import tables
 
@@ -70,3 +72,18 @@ def test_filters_reach_the_scan(spark, data_root):
     assert re.search(r"PushedFilters: \[[^\]]*run_date", text)
     text = plan(reports.route_price_series_job(spark, data_dir))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(origin,QHX\)", text)
+
+
+def test_payloads_are_not_shuffled(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    for job in (staging.collapsed_duplicate_offers_job, steps.load_timestamps_job):
+        assert exchanges(plan(job(spark, data_dir))) == [], job.__name__
+    for job in (audits.refetch_price_drift_job, audits.classify_responses_job):
+        moved = re.findall(r"^\(\d+\) Exchange[^\n]*\nInput \[\d+\]: ([^\n]*)",
+                           plan(job(spark, data_dir)), re.M)
+        assert moved and not any("raw_payload" in m or "body" in m for m in moved), moved
+
+
+def test_request_grid_is_made_by_many_tasks(spark, data_root):
+    grid = steps.request_grid_job(spark, os.path.join(data_root, "sf0.1"))
+    assert grid.select(F.spark_partition_id()).distinct().count() > 1
