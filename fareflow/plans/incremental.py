@@ -1,18 +1,16 @@
 """Keep the trend mart current by applying newly stored searches to an existing build.
 
-The mart is stored with the exact per-search sums it is made from, both split into
-buckets by a hash of the series key and kept as numbered versions: a build writes
-version 0 of every bucket, and applying new searches writes a new version of only the
-buckets they touch (recomputed from that bucket's current sums plus the new ones).
-Readers take each bucket's newest version. Nothing is ever deleted or rewritten in place,
-untouched buckets cost nothing, a search applied twice replaces its own sums (so a
-repeated increment changes nothing), and a late search for an old run date corrects every
-later row of its series.
+The mart is stored with the exact per-search sums it is made from, both as numbered versions of
+whole series: a build writes version 0 of every series, and applying new searches writes a new
+version of only the series whose sums they change. Readers take each series' newest version.
+Nothing is ever deleted or rewritten in place, a search applied twice replaces its own sums (so a
+repeated increment writes nothing), and a late search for an old run date corrects every later row
+of its series.
 """
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.operators.summaries import search_price_summary
@@ -21,25 +19,38 @@ from fareflow.schemas import PRICE_TRENDS_COLUMNS, SEARCH_KEY, SERIES_KEY
 from fareflow.session import new_work_dir
 from fareflow.sources import tables
 
-BUCKETS = 64
+SUMS = ["sum_cents", "offer_count", "min_price_usd"]
 # Searches stored before this instant form the base build of the job below.
 BASE_CUTOFF = "2026-06-01 00:00:00"
 
 
-def series_bucket() -> F.Column:
-    return F.pmod(F.xxhash64(*SERIES_KEY), F.lit(BUCKETS)).cast("int").alias("bucket")
-
-
 def _daily(searches: DataFrame) -> DataFrame:
-    return (search_price_summary(searches)
-            .where(F.col("offer_count") > 0)
-            .select(*SEARCH_KEY, "sum_cents", "offer_count", "min_price_usd", series_bucket()))
+    return (search_price_summary(searches).where(F.col("offer_count") > 0)
+            .select(*SEARCH_KEY, *SUMS))
 
 
 def _newest(df: DataFrame) -> DataFrame:
-    """Rows of each bucket's newest version."""
-    newest = df.groupBy("bucket").agg(F.max("version").alias("version"))
-    return df.join(F.broadcast(newest), ["bucket", "version"], "left_semi")
+    """Rows of each series' newest version."""
+    newest = F.max("version").over(Window.partitionBy(*SERIES_KEY))
+    return df.withColumn("_newest", newest).where("version = _newest").drop("_newest", "version")
+
+
+def changed_series(old: DataFrame, new: DataFrame) -> DataFrame:
+    """All sums of the series in which some search of ``new`` has other sums than in ``old``;
+    sums of ``new`` replace those of the same search.
+
+    One shuffle by series serves every step, since a search lies within its series.
+    """
+    search, series = Window.partitionBy(*SEARCH_KEY), Window.partitionBy(*SERIES_KEY)
+    sums = lambda is_new: F.sort_array(F.collect_list(
+        F.when(F.col("_new") == is_new, F.struct(*SUMS))).over(search))
+    both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    return (both.repartition(*SERIES_KEY)
+            .withColumn("_replaced", F.max("_new").over(search))
+            .withColumn("_changed", F.col("_replaced") & (sums(True) != sums(False)))
+            .withColumn("_changed", F.max("_changed").over(series))
+            .where(F.col("_changed") & (F.col("_new") == F.col("_replaced")))
+            .select(*SEARCH_KEY, *SUMS))
 
 
 class TrendMart:
@@ -51,37 +62,31 @@ class TrendMart:
         self.trends_path = f"{path}/price_trends"
         self.scratch = f"{path}/_apply"
 
-    def _append(self, df: DataFrame, path: str, version: int) -> None:
-        (df.withColumn("version", F.lit(version)).repartition("bucket").write.mode("append")
-         .partitionBy("version", "bucket").parquet(path))
-
-    def _trends(self, daily: DataFrame) -> DataFrame:
-        return trends_from_daily(daily.drop("bucket", "version")).withColumn(
-            "bucket", series_bucket())
-
-    def build(self, searches: DataFrame) -> None:
-        """Build the mart in full as version 0 of every bucket."""
-        self._append(_daily(searches), self.daily_path, 0)
-        self._append(self._trends(self._current(self.daily_path)), self.trends_path, 0)
+    def _append(self, daily: DataFrame, version: int) -> None:
+        """Add a version of the series in ``daily``. Sums come last: a run that stops between the
+        two writes is repeated in full by the next one."""
+        for df, path in ((trends_from_daily(daily), self.trends_path), (daily, self.daily_path)):
+            (df.withColumn("version", F.lit(version).cast("long"))
+             .write.mode("append").parquet(path))
 
     def _current(self, path: str) -> DataFrame:
         return _newest(self.spark.read.parquet(path))
 
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.scratch}/{time.time_ns()}-{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def build(self, searches: DataFrame) -> None:
+        """Build the mart in full as version 0 of every series."""
+        self._append(self._keep(_daily(searches), "build"), 0)
+
     def apply(self, searches: DataFrame) -> None:
-        """Write a new version of every bucket the new searches touch."""
-        version = time.time_ns()
-        scratch = f"{self.scratch}/{version}"
-        _daily(searches).write.parquet(f"{scratch}/new")
-        new = self.spark.read.parquet(f"{scratch}/new")
-        touched = new.select("bucket").distinct()
-        old = (self._current(self.daily_path).drop("version")
-               .join(F.broadcast(touched), "bucket", "left_semi"))
-        merged = old.join(new.select(*SEARCH_KEY), SEARCH_KEY, "left_anti").unionByName(new)
-        merged.write.parquet(f"{scratch}/daily")
-        merged = self.spark.read.parquet(f"{scratch}/daily")
-        self._trends(merged).write.parquet(f"{scratch}/trends")
-        self._append(merged, self.daily_path, version)
-        self._append(self.spark.read.parquet(f"{scratch}/trends"), self.trends_path, version)
+        """Write a new version of every series that the searches change."""
+        changed = self._keep(changed_series(self._current(self.daily_path), _daily(searches)),
+                             "changed")
+        if not changed.isEmpty():
+            self._append(changed, time.time_ns())
 
     def read(self) -> DataFrame:
         return self._current(self.trends_path).select(*PRICE_TRENDS_COLUMNS)

@@ -87,8 +87,22 @@ def test_incremental_trends_equal_full_build_and_repeat_safely(spark, data_root)
     mart.apply(increment)
     full = spark_rows(marts.price_trends(all_searches))[0]
     assert spark_rows(mart.read())[0] == full
+    versions = spark.read.parquet(mart.trends_path).groupBy("version").count().collect()
     mart.apply(increment)
     assert spark_rows(mart.read())[0] == full
+    assert spark.read.parquet(mart.trends_path).groupBy("version").count().collect() == versions
+
+
+def test_increment_rewrites_only_changed_series(spark, data_root):
+    searches = tables.flight_searches(spark, os.path.join(data_root, "sf0.01"))
+    late = F.col("run_date") >= F.lit(datetime.date(2026, 6, 1))
+    mart = TrendMart(spark, new_work_dir(spark, "trend-series"))
+    mart.build(searches.where(~late))
+    mart.apply(searches.where(late))
+    series = ["origin", "destination", "departure_date"]
+    written = spark.read.parquet(mart.trends_path).where("version > 0").select(*series).distinct()
+    gained = marts.price_trends(searches).where(late).select(*series).distinct()
+    assert spark_rows(written)[0] == spark_rows(gained)[0]
 
 
 def test_failed_build_replaces_no_table(spark, data_root, monkeypatch):
