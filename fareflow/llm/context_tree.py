@@ -3,9 +3,12 @@
 Every byte is eight binary decisions, each with Krichevsky-Trofimov estimates of its own in the
 contexts of zero to ``DEPTH`` preceding bytes. Context-tree weighting mixes the depths: a context
 weighs its own estimate against those of its longer contexts by how well either codes the
-training texts. Training needs only counts of short byte sequences. Contexts seen in less than
-one of ``MAX_CONTEXTS`` training bytes share one estimate below their parent, so the finished
-table has a fixed largest size whatever the corpus.
+training texts. Training needs only counts of short byte sequences, and every context that was
+seen takes part, so the model grows with its training texts.
+
+The counts and the scores that follow from them are tables. Contexts that share their nearest two
+bytes are weighed together in one task; only the estimates above them, a fixed number, are held in
+one place. Scores of frequent sequences go to every task that reads texts, rarer ones are joined.
 
 Beside this score stands a plain unigram score of the text's words. Counts of frequent words,
 again a bounded number, go to every task; rarer words are joined with the full table of counts.
@@ -19,9 +22,10 @@ from fareflow.llm.components import stored
 
 FOLDS, HELD_OUT = 7, 2
 DEPTH = 5
-MAX_CONTEXTS = 32_768
 # A word is frequent if it makes up at least one in this many training tokens.
 MAX_FREQUENT = 1 << 21
+# Bits of the place that a frequent sequence takes in the table held by every task.
+PLACE_BITS = 22
 # Counts held in a task before they are passed on.
 HELD_COUNTS = 300_000
 # Bytes of text whose sequences are counted together.
@@ -113,118 +117,172 @@ def _log_gamma(x):
             - np.log(product))
 
 
-class ContextNode:
-    """Byte counts of a context, as counts of zeros and ones at the 255 binary decisions."""
+def _coded(zeros, ones):
+    """Log probability of so many zeros and ones under the Krichevsky-Trofimov estimate."""
+    import numpy as np
+    seen = np.flatnonzero(zeros + ones)
+    zeros, ones, out = zeros[seen], ones[seen], np.zeros(len(zeros))
+    alone = (zeros + ones) == 1
+    out[seen[alone]] = -np.log(2)
+    seen, zeros, ones = seen[~alone], zeros[~alone], ones[~alone]
+    out[seen] = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5)
+                 - _log_gamma(zeros + ones + 1) - np.log(np.pi))
+    return out
+
+
+def _weighed(zeros, ones, split):
+    """Estimates of a one, their weights against longer contexts, and mixed log probabilities.
+    ``split`` is the log probability under the longer contexts."""
+    import numpy as np
+    block = _coded(zeros, ones)
+    return ((ones + 0.5) / (zeros + ones + 1),
+            1 / (1 + np.exp(np.clip(split - block, -700, 700))),
+            np.logaddexp(block, split) - np.log(2))
+
+
+def _shorter(keys):
+    """Keys (context and decision) without the farthest byte of their contexts."""
+    return keys >> 16 << 8 | keys & 255
+
+
+class Decisions:
+    """One of the eight decisions of each sequence, in its contexts of ``DEPTH`` to two bytes.
 
-    def __init__(self, counts):
+    Sequences are sorted and hold all that were seen after the same two bytes.
+    """
+
+    def __init__(self, sequences, counts, bit: int):
+        import numpy as np
+        byte = sequences & 255
+        keys = sequences >> 8 << 8 | 1 << bit | byte >> 8 - bit
+        first = np.r_[True, keys[1:] != keys[:-1]]
+        self.one = (byte >> 7 - bit & 1).astype(bool)
+        self.place = np.cumsum(first) - 1
+        keys = keys[first]
+        zeros = np.bincount(self.place, counts * ~self.one, len(keys))
+        ones = np.bincount(self.place, counts * self.one, len(keys))
+        self.longest = (ones + 0.5) / (zeros + ones + 1)
+        coded = _coded(zeros, ones)
+        self.levels = []
+        for _ in range(2, DEPTH):
+            keys, above = np.unique(_shorter(keys), return_inverse=True)
+            zeros, ones, split = (np.bincount(above, x, len(keys)) for x in (zeros, ones, coded))
+            one, own, coded = _weighed(zeros, ones, split)
+            self.levels.append((above, one, own))
+        self.above, self.sums = _shorter(keys), (zeros, ones, coded)
+
+    def scores(self, mixed, left):
+        """Log10 probability of each sequence's decision, given the mixture of shorter contexts
+        and the weight they leave."""
         import numpy as np
-        sums = np.zeros(512)
-        sums[256:] = counts
-        for node in (slice(128, 256), slice(64, 128), slice(32, 64), slice(16, 32), slice(8, 16),
-                     slice(4, 8), slice(2, 4), slice(1, 2)):
-            sums[node] = sums[2 * node.start:2 * node.stop:2] + sums[2 * node.start + 1:2 * node.stop:2]
-        zeros, ones = sums[::2][1:256], sums[1::2][1:256]
-        self.counts = counts
-        self.one = (ones + 0.5) / (zeros + ones + 1)
-        self.block = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5)
-                      - _log_gamma(zeros + ones + 1) - np.log(np.pi))
-
-
-class ContextTree:
-    """The trained mixture as a table: log10 probabilities of all bytes for each leaf context."""
-
-    def __init__(self, counts: dict[tuple[int, ...], object]):
-        """``counts`` maps contexts (nearest byte first; the empty one included) to byte counts.
-        With a context all its shorter ones must be present."""
-        self.children: dict[tuple, list] = {}
-        for context in counts:
-            if context:
-                self.children.setdefault(context[:-1], []).append(context)
-        self.leaves: list[tuple[int, ...]] = []
-        self.rows = []
-        nodes = {c: ContextNode(n) for c, n in counts.items()}
-        rest, coded, own = {}, {}, {}
+        mixed, left = mixed[self.above], left[self.above]
+        for above, one, own in reversed(self.levels):
+            mixed, left = (mixed + left * own * one)[above], (left * (1 - own))[above]
+        one = (mixed + left * self.longest)[self.place]
+        return np.log10(np.where(self.one, one, 1 - one))
+
+
+def _by_context(sequences: DataFrame) -> DataFrame:
+    return (sequences.select("sequence", "n")
+            .repartition(F.shiftrightunsigned("sequence", 8 * (DEPTH - 1)))
+            .sortWithinPartitions("sequence"))
+
+
+def _whole_contexts(batches):
+    """Sorted sequences and counts in parts that keep those after the same two bytes together."""
+    import numpy as np
+    parts, waiting, enough = [], 0, HELD_COUNTS
+    for batch in batches:
+        parts.append([c.to_numpy() for c in batch.columns])
+        waiting += batch.num_rows
+        if waiting > enough:
+            sequences, counts = map(np.concatenate, zip(*parts))
+            shared = 8 * (DEPTH - 1)
+            cut = np.searchsorted(sequences, sequences[-1] >> shared << shared)
+            if cut:
+                yield sequences[:cut], counts[:cut]
+            parts, waiting = [[sequences[cut:], counts[cut:]]], len(sequences) - cut
+            enough = HELD_COUNTS + 2 * waiting
+    if waiting:
+        yield tuple(map(np.concatenate, zip(*parts)))
+
+
+def train_context_tree(sequences: DataFrame) -> tuple:
+    """Fit on counts (sequence, n), each sequence once: for each decision after each byte, the
+    mixture of the contexts of no and one byte, and the weight left to longer ones."""
+    import numpy as np
+
+    def add_up(batches):
+        import pyarrow as pa
+        sums = np.zeros((3, 1 << 16))
+        for codes, counts in _whole_contexts(batches):
+            for bit in range(8):
+                decisions = Decisions(codes, counts, bit)
+                for total, part in zip(sums, decisions.sums):
+                    total += np.bincount(decisions.above, part, len(total))
+        keys = np.flatnonzero(sums[0] + sums[1])
+        yield pa.RecordBatch.from_arrays([pa.array(keys), *(pa.array(x[keys]) for x in sums)],
+                                         names=["key", "zeros", "ones", "coded"])
+
+    found = (_by_context(sequences).mapInArrow(
+                add_up, "key long, zeros double, ones double, coded double")
+             .groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "coded"))).toArrow())
+    sums = np.zeros((3, 1 << 16))
+    for total, name in zip(sums, ("zeros", "ones", "coded")):
+        total[found.column("key").to_numpy()] = found.column(name).to_numpy()
+    one, own, coded = (x.reshape(256, 256) for x in _weighed(*sums))
+    zeros, ones, _ = sums.reshape(3, 256, 256).sum(axis=1)
+    first, weight, _ = _weighed(zeros, ones, coded.sum(axis=0))
+    return ((weight * first + (1 - weight) * own * one).ravel(),
+            ((1 - weight) * (1 - own)).ravel())
+
+
+def sequence_scores(sequences: DataFrame, tree: tuple) -> DataFrame:
+    """(sequence, n, score): log10 probability of each sequence's last byte after the others.
+
+    ``sequences`` holds all counts that ``tree`` was fitted on; sequences that were never seen
+    may be added with a count of zero.
+    """
+    def score(batches):
+        import pyarrow as pa
+        for codes, counts in _whole_contexts(batches):
+            scores = sum(Decisions(codes, counts, bit).scores(*tree) for bit in range(8))
+            for at in range(0, len(codes), 50_000):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x[at:at + 50_000]) for x in (codes, counts, scores)],
+                    names=["sequence", "n", "score"])
+    return _by_context(sequences).mapInArrow(score, "sequence long, n long, score double")
+
+
+class FrequentScores:
+    """Scores of frequent sequences, each at a place computed from the sequence. Where several
+    would take the same place the most frequent has it."""
+
+    def __init__(self, scores: DataFrame):
         import numpy as np
-        for context in sorted(nodes, key=len, reverse=True):
-            node = nodes[context]
-            if len(context) == DEPTH:
-                coded[context] = node.block
-                continue
-            below = self.children.get(context, [])
-            rest[context] = ContextNode(node.counts - sum((nodes[c].counts for c in below),
-                                                          np.zeros(256)))
-            split = rest[context].block + sum(coded.pop(c) for c in below)
-            own[context] = 1 / (1 + np.exp(np.clip(split - node.block, -700, 700)))
-            coded[context] = np.logaddexp(node.block, split) - np.log(2)
-        self._descend((), np.zeros(255), np.ones(255), nodes, rest, own)
-        self.table = np.array(self.rows, np.float32)
-        del self.rows, self.children
-
-    def _descend(self, context, mixed, left, nodes, rest, own):
-        """Add the estimates from the root to each leaf, weighted."""
-        if len(context) == DEPTH:
-            self._leaf(context, mixed + left * nodes[context].one)
-            return
-        mixed = mixed + left * own[context] * nodes[context].one
-        left = left * (1 - own[context])
-        self._leaf(context, mixed + left * rest[context].one)
-        for child in self.children.get(context, []):
-            self._descend(child, mixed, left, nodes, rest, own)
-
-    def _leaf(self, context, one):
+        total = scores.agg(F.sum("n")).first()[0] or 0
+        often = scores.where(F.col("n") * MAX_FREQUENT >= total).toArrow().sort_by("n")
+        self.sequences = np.full(1 << PLACE_BITS, -1, np.int64).view(np.uint64)
+        self.scores = np.zeros(1 << PLACE_BITS, np.float32)
+        sequences = often.column("sequence").to_numpy().astype(np.uint64)
+        places = self._places(sequences)
+        self.sequences[places] = sequences
+        won = self.sequences[places] == sequences
+        self.scores[places[won]] = often.column("score").to_numpy()[won]
+
+    @staticmethod
+    def _places(sequences):
         import numpy as np
-        logs = np.zeros(512)
-        for level in range(8):
-            node = np.arange(1 << level, 2 << level)
-            logs[2 * node] = logs[node] + np.log10(1 - one[node - 1])
-            logs[2 * node + 1] = logs[node] + np.log10(one[node - 1])
-        self.leaves.append(context)
-        self.rows.append(logs[256:].astype(np.float32))
-
-    def scorer(self):
-        """A function from a text to its log10 probability.
-
-        All positions walk from the root along their preceding bytes at once. A state below
-        ``size`` is a context that may go on, one above is a context that has stopped.
-        """
+        return sequences * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PLACE_BITS)
+
+    def score(self, text: bytes) -> tuple:
+        """Sum of the scores held here, and the sequences of all other bytes."""
         import numpy as np
-        size = len(self.leaves)
-        row = {context: i for i, context in enumerate(self.leaves)}
-        step = np.repeat(np.r_[size:2 * size, size:2 * size].astype(np.int32), 256)
-        for context, i in row.items():
-            if context:
-                step[row[context[:-1]] << 8 | context[-1]] = i + size * (len(context) == DEPTH)
-        table = self.table.ravel()
-
-        def score(text: bytes) -> float:
-            padded = _padded(text)
-            state = np.zeros(len(padded) - DEPTH, np.int32)
-            for back in range(1, DEPTH + 1):
-                state = step[state << 8 | padded[DEPTH - back:-back]]
-            return float(table[state - size << 8 | padded[DEPTH:]].sum(dtype=np.float64))
-        return score
-
-
-def train_context_tree(sequences: DataFrame) -> ContextTree:
-    """Fit on counts (sequence, n), each sequence once."""
-    import numpy as np
-    total = sequences.agg(F.sum("n")).first()[0] or 0
-    counts = {(): np.zeros(256)}
-    for depth in range(DEPTH + 1):
-        context = F.shiftrightunsigned("sequence", 8 * (1 + DEPTH - depth))
-        by_byte = (sequences.groupBy(context.alias("context"),
-                                     F.col("sequence").bitwiseAND(255).alias("byte"))
-                   .agg(F.sum("n").alias("n")))
-        frequent = (by_byte.groupBy("context")
-                    .agg(F.sum("n").alias("total"), F.collect_list("byte").alias("bytes"),
-                         F.collect_list("n").alias("counts"))
-                    .where(F.col("total") * MAX_CONTEXTS >= total)
-                    .select("context", "bytes", "counts").toArrow())
-        for code, seen, n in zip(*(frequent.column(i) for i in range(3))):
-            row = np.zeros(256)
-            row[seen.values.to_numpy()] = n.values.to_numpy()
-            counts[tuple(code.as_py().to_bytes(depth, "big"))] = row
-    return ContextTree(counts)
+        sequences = _sequences(text)
+        places = self._places(sequences)
+        held = self.sequences[places] == sequences
+        return (float(self.scores[places[held]].sum(dtype=np.float64)),
+                sequences[~held].astype(np.int64))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
@@ -238,9 +296,11 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     training and each get their scores. Input columns called like the new ones are replaced.
     """
     counted = stored(corpus_counts(training.select(text)), "corpus-counts")
-    tree = train_context_tree(stored(
-        counted.where("sequence is not null").groupBy("sequence").agg(F.sum("n").alias("n")),
-        "sequence-counts"))
+    sequences = stored(counted.where("sequence is not null").groupBy("sequence")
+                       .agg(F.sum("n").alias("n")), "sequence-counts")
+    tree = train_context_tree(sequences)
+    scores = stored(sequence_scores(sequences, tree), "sequence-scores")
+    held = FrequentScores(scores)
     words = stored(counted.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")),
                    "word-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
@@ -250,7 +310,6 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     def setup():
         import math
         from collections import Counter
-        score = tree.scorer()
         logs = {w: math.log10(n + 1) for w, n in frequent.items()}
 
         def compute(texts):
@@ -258,33 +317,50 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
             for t in as_bytes(texts):
                 own = Counter(words_of(t))
                 own[WORD_END] += 1
-                value, known, log, rare = score(t), 0, 0.0, []
+                value, others = held.score(t)
+                known, log, rare = 0, 0.0, []
                 for word, n in own.items():
                     if word in logs:
                         known += n
                         log += n * logs[word]
                     else:
                         rare.append((word, n))
-                out.append((value, -value * math.log2(10) / (len(t) + 1), sum(own.values()), known,
-                            log, [w for w, _ in rare], [n for _, n in rare]))
-            return list(zip(*out)) or [[]] * 7
+                out.append((value, len(t) + 1, sum(own.values()), known, log, others,
+                            [w for w, _ in rare], [n for _, n in rare]))
+            return list(zip(*out)) or [[]] * 8
         return compute
 
     partial = stored(score_columns(
         docs, text, "score double, bits_per_byte double, n_tokens long, n_known long, "
-                    "base_score double, _words array<binary>, _counts array<long>", setup)
+                    "base_score double, _sequences array<long>, _words array<binary>, "
+                    "_counts array<long>", setup)
         .withColumn("_row", F.monotonically_increasing_id()), "partial-scores")
     rare = (partial.select("_row", F.explode(F.arrays_zip("_words", "_counts")).alias("r"))
             .select("_row", F.col("r._words").alias("word"), F.col("r._counts").alias("times"))
             .join(words, "word")
             .groupBy("_row").agg(F.sum("times").alias("_known"),
                                  F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("_log")))
-    return (partial.drop("_words", "_counts").join(rare, "_row", "left")
+    # Sequences never seen in training are weighed once it is known which ones occur.
+    joined = stored(partial.select("_row", F.explode("_sequences").alias("sequence"))
+                    .join(scores.select("sequence", F.col("score").alias("s")), "sequence", "left")
+                    .groupBy("_row").agg(F.sum("s").alias("_seen"), F.collect_list(
+                        F.when(F.col("s").isNull(), F.col("sequence"))).alias("_new")),
+                    "joined-scores")
+    new = joined.select("_row", F.explode("_new").alias("sequence"))
+    new_scores = sequence_scores(sequences.unionByName(
+        new.select("sequence", F.lit(0).cast("long").alias("n")).distinct()), tree).where("n = 0")
+    unseen = (new.join(new_scores, "sequence").groupBy("_row").agg(F.sum("score").alias("_unseen")))
+    return (partial.drop("_words", "_counts", "_sequences").join(rare, "_row", "left")
+            .join(joined.drop("_new"), "_row", "left").join(unseen, "_row", "left")
+            .withColumn("score", F.col("score") + F.coalesce("_seen", F.lit(0.0))
+                        + F.coalesce("_unseen", F.lit(0.0)))
+            # Until here the column holds the number of bytes, with the text's end.
+            .withColumn("bits_per_byte", -F.col("score") * F.log2(F.lit(10.0)) / F.col("bits_per_byte"))
             .withColumn("n_known", F.col("n_known") + F.coalesce("_known", F.lit(0)))
             .withColumn("train_tokens", F.lit(tokens).cast("long"))
             .withColumn("base_score", F.col("base_score") + F.coalesce("_log", F.lit(0.0))
                         - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1))))
-            .drop("_row", "_known", "_log"))
+            .drop("_row", "_known", "_log", "_seen", "_unseen"))
 
 
 def context_tree_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,17 @@ def counts_of(texts):
     return total
 
 
-def tree_of(spark, texts):
-    rows = list(counts_of(texts).items())
-    return context_tree.train_context_tree(spark.createDataFrame(rows, "sequence long, n long"))
+def predictions(spark, texts, contexts):
+    """Log10 probabilities of all bytes after each context."""
+    rows = counts_of(texts)
+    counts = spark.createDataFrame(list(rows.items()), "sequence long, n long")
+    asked = {int.from_bytes(bytes(c), "big") << 8 | b for c in contexts for b in range(256)}
+    new = spark.createDataFrame([(s, 0) for s in asked - set(rows)], "sequence long, n long")
+    tree = context_tree.train_context_tree(counts)
+    scored = context_tree.sequence_scores(counts.unionByName(new), tree)
+    found = {r.sequence: r.score for r in scored.collect()}
+    return {c: np.array([found[int.from_bytes(bytes(c), "big") << 8 | b] for b in range(256)])
+            for c in contexts}
 
 
 def test_prediction_is_the_ratio_of_block_probabilities(spark):
@@ -48,13 +56,30 @@ def test_prediction_is_the_ratio_of_block_probabilities(spark):
     counts = Counter()
     for code, n in counts_of(texts).items():
         counts[(tuple((code >> 8).to_bytes(context_tree.DEPTH, "big")), code >> 7 & 1)] += n
-    tree = tree_of(spark, texts)
-    for context in {c for c, _ in counts}:
+    table = predictions(spark, texts, {c for c, _ in counts} | {tuple(b"zzzzz"), tuple(b"bzzzz")})
+    for context in table:
         more = counts + Counter({(context, 1): 1})
         want = math.exp(weighted(more) - weighted(counts))
-        row = tree.table[tree.leaves.index(context)]
-        assert math.isclose((10.0 ** row[128:].astype(float)).sum(), want, rel_tol=1e-4)
-    assert np.allclose((10.0 ** tree.table.astype(float)).sum(axis=1), 1, atol=1e-4)
+        assert math.isclose((10.0 ** table[context][128:]).sum(), want, rel_tol=1e-4)
+    assert np.allclose([(10.0 ** row).sum() for row in table.values()], 1, atol=1e-4)
+
+
+def test_rare_contexts_count_however_much_text_there_is(spark):
+    """A five-byte context seen a few times among a million bytes still predicts its next byte."""
+    texts = [b"ab" * 500_000] + [b"wxyzvq"] * 9
+    context = tuple(b"vzyxw")
+    assert 10 ** predictions(spark, texts, [context])[context][ord("q")] > 0.5
+
+
+def test_joined_sequences_score_as_held_ones(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "some words here"), (2, "some other words"), (3, "new: xyz")],
+                                 "doc_id long, text string")
+    def scores():
+        return [r.score for r in context_tree.score_texts(docs, docs.where("doc_id < 3"))
+                .orderBy("doc_id").collect()]
+    held = scores()
+    monkeypatch.setattr(context_tree, "MAX_FREQUENT", 1)
+    assert np.allclose(scores(), held, rtol=1e-5)
 
 
 def test_scores_of_words_and_texts(spark):
