@@ -1,9 +1,12 @@
 """Licence detection with ordered signature rules.
 
-A rule is a regular expression over a text's lower-case words, with a keyword that must occur
-for the rule to run at all and a priority. Overlaps are resolved by containment: a detection
-that lies within another of the same or a higher priority is suppressed, so "GNU General Public
-License version 3" reports version 3 alone. Base phrases are exempt and always reported.
+A rule is a regular expression over a text's lower-case words, with keywords of which every match
+holds one, so that the rule runs only on texts with such a keyword, and a priority. Rules know
+licences by name, by SPDX identifier and by the wording of their texts and notices.
+
+Overlaps are resolved by containment: a detection that lies within another of the same or a higher
+priority is suppressed, so "GNU General Public License version 3" reports version 3 alone. Base
+phrases are exempt and always reported.
 """
 
 import re
@@ -20,15 +23,26 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 
-# Licences by SPDX identifier: the keyword that gates the rules, and how the name reads in words.
+# Licences by SPDX identifier: the keywords (divided by |) of which every form of the name holds
+# one, and how the name reads in words.
 LICENSES = {
-    "GPL-1.0": ("gnu", r"(?:gnu )?(?:general public license|gpl)(?: version)? v?1(?: 0)?"),
-    "GPL-2.0": ("gnu", r"(?:gnu )?(?:general public license|gpl)(?: version)? v?2(?: 0)?"),
-    "GPL-3.0": ("gnu", r"(?:gnu )?(?:general public license|gpl)(?: version)? v?3(?: 0)?"),
-    "LGPL-2.0": ("gnu", r"gnu (?:library|lesser) general public license(?: version)? v?2(?: 0)?"),
-    "LGPL-2.1": ("gnu", r"gnu lesser general public license(?: version)? v?2 1"),
-    "LGPL-3.0": ("gnu", r"gnu lesser general public license(?: version)? v?3(?: 0)?"),
-    "AGPL-3.0": ("affero", r"(?:gnu )?affero general public license(?: version)?(?: v?3(?: 0)?)?"),
+    "GPL-1.0": ("gpl|general public license",
+                r"(?:gnu )?(?:general public license|gpl)(?: version)? ?v? ?1(?: 0)?"),
+    "GPL-2.0": ("gpl|general public license",
+                r"(?:gnu )?(?:general public license|gpl)(?: version)? ?v? ?2(?: 0)?"),
+    "GPL-3.0": ("gpl|general public license",
+                r"(?:gnu )?(?:general public license|gpl)(?: version)? ?v? ?3(?: 0)?"),
+    "LGPL-2.0": ("lgpl|general public license",
+                 r"(?:(?:gnu )?(?:library|lesser) general public license|(?:gnu )?lgpl)"
+                 r"(?: version)? ?v? ?2(?: 0)?"),
+    "LGPL-2.1": ("lgpl|general public license",
+                 r"(?:(?:gnu )?lesser general public license|(?:gnu )?lgpl)"
+                 r"(?: version)? ?v? ?2 1"),
+    "LGPL-3.0": ("lgpl|general public license",
+                 r"(?:(?:gnu )?lesser general public license|(?:gnu )?lgpl)"
+                 r"(?: version)? ?v? ?3(?: 0)?"),
+    "AGPL-3.0": ("agpl|affero",
+                 r"(?:gnu )?(?:affero general public license|agpl)(?:(?: version)? ?v? ?3(?: 0)?)?"),
     "GFDL-1.2": ("free documentation", r"gnu free documentation license(?: version)? 1 2"),
     "GFDL-1.3": ("free documentation", r"gnu free documentation license(?: version)? 1 3"),
     "Apache-1.0": ("apache", r"apache (?:software )?license(?: version)? 1 0"),
@@ -40,12 +54,13 @@ LICENSES = {
     "ISC": ("isc", r"isc licen[cs]e"),
     "0BSD": ("bsd", r"(?:zero clause|0 clause) bsd(?: licen[cs]e)?"),
     "BSD-1-Clause": ("bsd", r"(?:bsd 1|1 clause bsd|bsd 1 clause)(?: licen[cs]e)?"),
-    "BSD-2-Clause": ("bsd", r"(?:simplified|freebsd|2 clause bsd|bsd 2 clause) licen[cs]e"),
+    "BSD-2-Clause": ("bsd",
+                     r"(?:simplified bsd|freebsd|2 clause bsd|bsd 2 clause(?: simplified)?) licen[cs]e"),
     "BSD-3-Clause": ("bsd", r"(?:(?:new|modified|revised) bsd|3 clause bsd|bsd 3 clause) licen[cs]e"),
     "BSD-4-Clause": ("bsd", r"(?:original bsd|4 clause bsd|bsd 4 clause) licen[cs]e"),
     "MPL-1.0": ("mozilla", r"mozilla public license(?: version)? 1 0"),
-    "MPL-1.1": ("mozilla", r"mozilla public license(?: version)? 1 1"),
-    "MPL-2.0": ("mozilla", r"mozilla public license(?: version)? 2(?: 0)?"),
+    "MPL-1.1": ("mozilla|mpl", r"(?:mozilla public license|mpl)(?: version)? ?v? ?1 1"),
+    "MPL-2.0": ("mozilla|mpl", r"(?:mozilla public license|mpl)(?: version)? ?v? ?2(?: 0)?"),
     "EPL-1.0": ("eclipse", r"eclipse public license(?: version)?(?: v)? ?1 0"),
     "EPL-2.0": ("eclipse", r"eclipse public license(?: version)?(?: v)? ?2 0"),
     "EUPL-1.1": ("european union", r"european union public licen[cs]e(?: version)? 1 1"),
@@ -103,6 +118,116 @@ LICENSES = {
     "Llama-3": ("llama", r"llama 3(?: \d)? community license(?: agreement)?"),
 }
 
+# Wording by which a licence's text or notice is known without its title. Each begins with plain
+# words, which are its keyword.
+WORDING = [
+    ("MIT", r"permission is hereby granted free of charge to any person obtaining a copy of this "
+            r"software and associated documentation files(?: the software)? to deal in the software "
+            r"without restriction"),
+    ("MIT", r"the above copyright notice and this permission notice(?: including the next paragraph)? "
+            r"shall be included in all copies or substantial portions of the software"),
+    ("MIT-0", r"permission is hereby granted free of charge to any person obtaining a copy of this "
+              r"software and associated documentation files(?: the software)? to deal in the software "
+              r"without restriction including without limitation the rights to use copy modify merge "
+              r"publish distribute sublicense and or sell copies of the software and to permit persons "
+              r"to whom the software is furnished to do so the software is provided"),
+    ("X11", r"except as contained in this notice the name of the x consortium shall not be used"),
+    ("NCSA", r"to deal with the software without restriction including without limitation"),
+    ("JSON", r"the software shall be used for good not evil"),
+    ("ISC", r"permission to use copy modify and(?: or)? distribute this software for any purpose with "
+            r"or without fee is hereby granted provided that the above copyright notice"),
+    ("0BSD", r"permission to use copy modify and(?: or)? distribute this software for any purpose with "
+             r"or without fee is hereby granted(?! provided)"),
+    ("HPND", r"permission to use copy modify and distribute this software and its documentation for "
+             r"any purpose(?: and)? without fee is hereby granted"),
+    ("PostgreSQL", r"permission to use copy modify and distribute this software and its documentation "
+                   r"for any purpose without fee and without a written agreement is hereby granted"),
+    ("BSD-2-Clause", r"redistributions in binary form must reproduce the above copyright notice this "
+                     r"list of conditions and the following disclaimer in the documentation and or "
+                     r"other materials provided with the distribution(?! (?:[23] )?(?:neither|the names?"
+                     r"|all advertising))"),
+    ("BSD-3-Clause", r"neither the names? of (?:[^ ]+ ){1,20}(?:may|to) be used to endorse or promote "
+                     r"products derived from this software without specific prior written permission"),
+    ("BSD-4-Clause", r"all advertising materials mentioning features or use of this software must "
+                     r"display the following acknowledge?ment"),
+    ("Apache-1.1", r"the end user documentation included with the redistribution if any must include "
+                   r"the following acknowledg(?:e)?ment"),
+    ("Apache-2.0", r"licensed under the apache license version 2 0 the license you may not use this "
+                   r"file except in compliance with the license"),
+    ("Apache-2.0", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge "
+                   r"royalty free irrevocable copyright license"),
+    ("GPL-2.0", r"under the terms of the gnu general public license as published by the free software "
+                r"foundation(?: either)? version 2"),
+    ("GPL-3.0", r"under the terms of the gnu general public license as published by the free software "
+                r"foundation(?: either)? version 3"),
+    ("GPL-2.0", r"the licenses for most software are designed to take away your freedom to share and "
+                r"change it by contrast the gnu general public license is intended"),
+    ("GPL-3.0", r"the gnu general public license is a free copyleft license for software and other "
+                r"kinds of works"),
+    ("LGPL-2.0", r"under the terms of the gnu library general public license as published by the free "
+                 r"software foundation(?: either)? version 2"),
+    ("LGPL-2.1", r"under the terms of the gnu lesser general public license as published by the free "
+                 r"software foundation(?: either)? version 2 1"),
+    ("LGPL-3.0", r"under the terms of the gnu lesser general public license as published by the free "
+                 r"software foundation(?: either)? version 3"),
+    ("LGPL-3.0", r"this version of the gnu lesser general public license incorporates the terms and "
+                 r"conditions of version 3 of the gnu general public license"),
+    ("AGPL-3.0", r"under the terms of the gnu affero general public license as published by the free "
+                 r"software foundation(?: either)? version 3"),
+    ("AGPL-3.0", r"the gnu affero general public license is a free copyleft license for software and "
+                 r"other kinds of works specifically designed to ensure cooperation with the community"),
+    ("GFDL-1.2", r"permission is granted to copy distribute and or modify this document under the terms "
+                 r"of the gnu free documentation license version 1 2"),
+    ("GFDL-1.3", r"permission is granted to copy distribute and or modify this document under the terms "
+                 r"of the gnu free documentation license version 1 3"),
+    ("MPL-1.1", r"the contents of this file are subject to the mozilla public license version 1 1"),
+    ("MPL-2.0", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("EPL-1.0", r"the accompanying program is provided under the terms of this eclipse public license "
+                r"agreement(?! v)"),
+    ("EPL-2.0", r"this program and the accompanying materials are made available under the terms of the "
+                r"eclipse public license(?: v)? 2 0"),
+    ("CPL-1.0", r"the accompanying program is provided under the terms of this common public license"),
+    ("IPL-1.0", r"the accompanying program is provided under the terms of this ibm public license"),
+    ("CDDL-1.0", r"the contents of this file are subject to the terms of the common development and "
+                 r"distribution license"),
+    ("BSL-1.0", r"permission is hereby granted free of charge to any person or organization obtaining a "
+                r"copy of the software and accompanying documentation covered by this license"),
+    ("Zlib", r"altered source versions must be plainly marked as such and must not be misrepresented as "
+             r"being the original software"),
+    ("Zlib", r"the origin of this software must not be misrepresented you must not claim that you wrote "
+             r"the original software"),
+    ("Libpng", r"the origin of this source code must not be misrepresented"),
+    ("Unlicense", r"this is free and unencumbered software released into the public domain"),
+    ("WTFPL", r"you just do what the fuck you want to"),
+    ("Beerware", r"if we meet some day and you think this stuff is worth it you can buy me a beer"),
+    ("CC0-1.0", r"the person who associated a work with this deed has dedicated the work to the public "
+                r"domain"),
+    ("CC-BY-3.0", r"creative commons attribution 3 0"),
+    ("CC-BY-4.0", r"creative commons attribution 4 0"),
+    ("CC-BY-SA-3.0", r"creative commons attribution share ?alike(?: license)? 3 0"),
+    ("CC-BY-SA-4.0", r"creative commons attribution share ?alike(?: license)? 4 0"),
+    ("CC-BY-NC-4.0", r"creative commons attribution non ?commercial(?: license)? 4 0"),
+    ("CC-BY-ND-4.0", r"creative commons attribution no ?deriv(?:ative)?s(?: license)? 4 0"),
+    ("CC-BY-NC-SA-4.0", r"creative commons attribution non ?commercial share ?alike(?: license)? 4 0"),
+    ("CC-BY-NC-ND-4.0", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s"
+                        r"(?: license)? 4 0"),
+    ("OFL-1.1", r"permission is hereby granted free of charge to any person obtaining a copy of the font "
+                r"software"),
+    ("UPL-1.0", r"subject to the condition set forth below permission is hereby granted to any person "
+                r"obtaining a copy of this software associated documentation and or data"),
+    ("OpenSSL", r"this product includes software developed by the openssl project"),
+    ("PHP-3.01", r"this product includes php software freely available from"),
+    ("PSF-2.0", r"psf hereby grants licensee a nonexclusive royalty free world ?wide license"),
+    ("EUPL-1.2", r"licensed under the eupl(?: version| v)? ?1 2"),
+    ("BUSL-1.1", r"the licensor hereby grants you the right to copy modify create derivative works "
+                 r"redistribute and make non production use of the licensed work"),
+    ("Elastic-2.0", r"you may not provide the software to third parties as a hosted or managed service"),
+    ("MS-PL", r"this license governs use of the accompanying software if you use the software you accept "
+              r"this license"),
+    ("Artistic-2.0", r"this license establishes the terms under which a given free software package may "
+                     r"be copied modified distributed and or redistributed"),
+]
+
 # How a licence may be stated: priority, confidence and the words around its name.
 FORMS = {
     "name": (1, 0.6, r"{name}"),
@@ -112,14 +237,16 @@ FORMS = {
 }
 
 # Every rule needs one of these; most texts hold none and are done after this look.
-GATES = (b"licen", b"spdx", b"cc by", b"cc0", b"gpl", b"bsd", b"attribution", b"cecill")
+GATES = (b"licen", b"spdx", b"cc by", b"cc0", b"gpl", b"mpl", b"bsd", b"attribution", b"cecill",
+         b"eupl", b"software", b"source code", b"what the fuck", b"public domain", b"buy me a beer",
+         b"x consortium", b"redistribution")
 
 _WORD = re.compile(rb"[^0-9a-z\x80-\xff]")
 ONLY_WORDS = bytes(32 if _WORD.match(LOWER[b:b + 1]) else LOWER[b] for b in range(256))
 
 
 def signature_rules() -> list[tuple]:
-    """All rules in order: (label, keyword, pattern, priority, confidence, base)."""
+    """All rules in order: (label, keywords, pattern, priority, confidence, base)."""
     rules = [(label, phrase, re.escape(phrase), 0, 0.5, True)
              for phrase, label in BASE_PHRASES.items()]
     for label, (keyword, name) in LICENSES.items():
@@ -128,18 +255,20 @@ def signature_rules() -> list[tuple]:
             rules.append((label.lower(), "spdx" if form == "identifier" else keyword,
                           pattern.format(name=name, identifier=identifier),
                           priority, confidence, False))
+    rules += [(label.lower(), re.match(r"[0-9a-z ]+(?!\?)", pattern)[0], pattern, 2, 0.9, False)
+              for label, pattern in WORDING]
     return rules
 
 
 class LicenseScanner:
-    """The compiled rules, grouped by keyword."""
+    """The compiled rules, grouped by keywords."""
 
     def __init__(self):
-        self.by_keyword: dict[bytes, list] = {}
-        for order, (label, keyword, pattern, priority, confidence, base) in enumerate(
+        self.by_keywords: dict[tuple, list] = {}
+        for order, (label, keywords, pattern, priority, confidence, base) in enumerate(
                 signature_rules()):
             found = re.compile(rb"(?<= )(?:" + pattern.encode() + rb")(?= )").finditer
-            self.by_keyword.setdefault(keyword.encode(), []).append(
+            self.by_keywords.setdefault(tuple(keywords.encode().split(b"|")), []).append(
                 (order, label, found, priority, confidence, base))
 
     def scan(self, text: bytes) -> tuple[int, list[tuple]]:
@@ -149,8 +278,8 @@ class LicenseScanner:
         if not any(g in line for g in GATES):
             return len(words), []
         found = []
-        for keyword, rules in self.by_keyword.items():
-            if keyword not in line:
+        for keywords, rules in self.by_keywords.items():
+            if not any(k in line for k in keywords):
                 continue
             for order, label, matches, priority, confidence, base in rules:
                 at = passed = 0

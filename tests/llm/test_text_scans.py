@@ -107,6 +107,52 @@ def test_contained_detection_is_suppressed():
     assert len(license_scan.signature_rules()) > 200
 
 
+def example(parsed, rng):
+    """A random text that a parsed regular expression matches."""
+    out = ""
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            out += chr(value)
+        elif kind == "NOT_LITERAL":
+            out += "x"
+        elif kind == "IN":
+            of, what = rng.choice(value)
+            negated = str(value[0][0]) == "NEGATE"
+            out += "x" if negated else chr(what) if str(of) == "LITERAL" else "1"
+        elif kind == "BRANCH":
+            out += example(rng.choice(value[1]), rng)
+        elif kind == "SUBPATTERN":
+            out += example(value[-1], rng)
+        elif kind == "MAX_REPEAT":
+            out += "".join(example(value[2], rng) for _ in range(rng.randint(value[0], min(value[1], 3))))
+        else:
+            assert kind == "ASSERT_NOT", kind
+    return out
+
+
+def test_every_licence_rule_runs_on_all_it_matches():
+    rng, scanner = random.Random(3), license_scan.LicenseScanner()
+    for label, keywords, pattern, *_ in license_scan.signature_rules():
+        for _ in range(30):
+            text = example(re._parser.parse(pattern), rng)
+            assert any(k in text for k in keywords.split("|")), (label, text)
+            assert scanner.scan(text.encode())[1], (label, text)
+
+
+@pytest.mark.parametrize("text, label", [
+    ("licensed under GPL v2", "gpl-2.0"), ("GPL-3.0", "gpl-3.0"), ("It is GPLv3.", "gpl-3.0"),
+    ("LGPLv2.1", "lgpl-2.1"), ("the AGPLv3", "agpl-3.0"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+     "and associated documentation files (the \"Software\"), to deal in the Software without "
+     "restriction, including", "mit"),
+    ("Neither the name of the copyright holder nor the names of its contributors may be used to "
+     "endorse or promote products derived from this software without specific prior written "
+     "permission.", "bsd-3-clause")])
+def test_licences_without_their_full_title(text, label):
+    assert [d[0] for d in license_scan.LicenseScanner().scan(text.encode())[1]] == [label]
+
+
 def brute_hits(text, items, window):
     words, hit, ids = WORD.findall(lowered(text)), set(), set()
     for name, item in items:
