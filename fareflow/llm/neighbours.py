@@ -5,28 +5,40 @@ greedy search for each new vector proposes neighbours, and relaxed pruning keeps
 if no closer kept neighbour is much nearer to it, so that edges lead in different directions.
 Queries then walk every shard's graph with a beam of their closest vectors so far, and the best
 results of all shards are merged by exact cosines in double precision.
+
+Graphs are built once and stored. Queries are searched in blocks of bounded size: each task has one
+block, reads graph after graph and keeps only the best results of each query.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.llm.columns import read
+from fareflow.llm.components import stored
 
 SHARD_VECTORS = 4096
 DEGREE = 32
 BEAM = 64
 RELAXATION = 1.2
 BATCH = 256
+# Numbers in the vectors of one block of queries.
+BLOCK_VALUES = 1 << 22
 
 
 class PrunedGraph:
     """Directed graph over the rows of a matrix of unit vectors; -1 pads the neighbour lists."""
 
-    def __init__(self, vectors):
+    def __init__(self, vectors, edges=None):
+        """A new graph, or with ``edges`` one that was built before over the same vectors."""
         import numpy as np
         self.vectors = vectors
-        self.edges = np.full((len(vectors), DEGREE), -1, np.int32)
         self.entry = int(np.argmax(vectors @ vectors.mean(axis=0))) if len(vectors) else -1
+        if edges is not None:
+            self.edges = edges
+            return
+        self.edges = np.full((len(vectors), DEGREE), -1, np.int32)
         order = np.random.default_rng(7).permutation(len(vectors))
         order = np.r_[self.entry, order[order != self.entry]].astype(np.int32)
         first = order[:BATCH]
@@ -110,36 +122,72 @@ class PrunedGraph:
             done[at] = np.take_along_axis(np.hstack([done[at], ~fresh]), order, axis=1)
 
 
-def _search_shard(neighbours: int):
-    def run(shard, queries):
-        import numpy as np
-        import pyarrow as pa
+def _units(vectors):
+    """Lengths of the rows of a matrix, and the rows divided by them."""
+    import numpy as np
+    lengths = np.sqrt((vectors ** 2).sum(axis=1))
+    return lengths, (vectors / lengths[:, None]).astype(np.float32)
+
 
-        def matrix(column):
-            flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-            return flat.astype(np.float64).reshape(len(column), -1)
-
-        names = ["query_id", "vec_id", "score"]
-        types = [pa.int64(), pa.int64(), pa.float64()]
-        if not shard.num_rows or not queries.num_rows:
-            return pa.table([pa.array([], t) for t in types], names=names)
-        vectors, ids = matrix(shard["embedding"]), shard["ids"].to_pylist()
-        lengths = np.sqrt((vectors ** 2).sum(axis=1))
-        graph = PrunedGraph((vectors / lengths[:, None]).astype(np.float32))
-        out = []
-        for at in range(0, queries.num_rows, 1024):
-            block = queries.slice(at, 1024)
-            wanted = matrix(block["embedding"])
-            sizes = np.sqrt((wanted ** 2).sum(axis=1))
-            found, _ = graph.search((wanted / sizes[:, None]).astype(np.float32))
-            for query, vector, size, rows in zip(block["query_id"].to_pylist(), wanted, sizes, found):
-                rows = rows[rows >= 0]
-                scores = (vectors[rows] * vector).sum(axis=1) / (lengths[rows] * size)
-                best = sorted((-score, i) for row, score in zip(rows.tolist(), scores.tolist())
-                              for i in ids[row] if i != query)
-                out += [(query, i, -score) for score, i in best[:neighbours]]
-        columns = zip(*out) if out else [[]] * 3
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+def _matrix(column, rows: int):
+    """Numbers of an Arrow array of lists as a matrix of so many rows."""
+    import numpy as np
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows, -1)
+
+
+def _build_shard(shard):
+    """One row with all vectors of a shard, their ids and edges."""
+    import pyarrow as pa
+    shard = shard.combine_chunks()
+    vectors = shard["embedding"].combine_chunks()
+    graph = PrunedGraph(_units(_matrix(vectors, len(vectors)))[1])
+    return pa.table({
+        "length": shard["length"].slice(0, 1),
+        "embeddings": pa.array([vectors.flatten()], pa.list_(vectors.type.value_type)),
+        "edges": pa.array([graph.edges.ravel()], pa.list_(pa.int32())),
+        "ids": pa.array([shard["ids"].to_pylist()], pa.list_(pa.list_(pa.int64())))})
+
+
+def _search(block, neighbours: int):
+    """Function from stored graphs to the best results of each query of a block (an Arrow table)
+    over all graphs of a task."""
+    import pyarrow.compute as pc
+    by_length = {n: block.filter(pc.equal(block["length"], n)).combine_chunks()
+                 for n in pc.unique(block["length"]).to_pylist()}
+
+    def run(batches):
+        from collections import defaultdict
+
+        import pyarrow as pa
+        best = defaultdict(list)
+        for batch in batches:
+            for row, length in enumerate(batch.column("length").to_pylist()):
+                if length not in by_length:
+                    continue
+                ids = batch.column("ids")[row].as_py()
+                vectors = _matrix(batch.column("embeddings").slice(row, 1), len(ids))
+                lengths, units = _units(vectors)
+                edges = batch.column("edges").slice(row, 1).flatten().to_numpy()
+                graph = PrunedGraph(units, edges.reshape(-1, DEGREE))
+                queries = by_length[length]
+                for at in range(0, queries.num_rows, 1024):
+                    part = queries.slice(at, 1024)
+                    wanted = _matrix(part["embedding"].combine_chunks(), part.num_rows)
+                    sizes, directions = _units(wanted)
+                    found, _ = graph.search(directions)
+                    for query, vector, size, rows in zip(part["query_id"].to_pylist(), wanted, sizes,
+                                                         found):
+                        rows = rows[rows >= 0]
+                        scores = (vectors[rows] * vector).sum(axis=1) / (lengths[rows] * size)
+                        near = [(-score, i) for r, score in zip(rows.tolist(), scores.tolist())
+                                for i in ids[r] if i != query]
+                        best[query] = sorted(best[query] + near)[:neighbours]
+        out = [(query, i, -score) for query, results in best.items() for score, i in results]
+        for at in range(0, len(out), 50_000):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*out[at:at + 50_000]),
+                                                (pa.int64(), pa.int64(), pa.float64()))],
+                names=["query_id", "vec_id", "score"])
     return run
 
 
@@ -168,14 +216,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5) -> Data
     shards = -(-vectors.count() // SHARD_VECTORS) or 1
     dealt = distinct.select(size, F.pmod(F.xxhash64("embedding"), F.lit(shards)).alias("shard"),
                             "embedding", "ids")
-    asked = usable(queries).select(
-        size, F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"),
-        F.col("vec_id").alias("query_id"), "embedding")
-    found = (dealt.groupBy("length", "shard").cogroup(asked.groupBy("length", "shard"))
-             .applyInArrow(_search_shard(neighbours), "query_id long, vec_id long, score double"))
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    graphs = stored(dealt.groupBy("length", "shard").applyInArrow(
+        _build_shard, f"length int, embeddings {kind}, edges array<int>, ids array<array<long>>"),
+        "neighbour-graphs")
+    asked = usable(queries).select(size, F.col("vec_id").alias("query_id"), "embedding")
+    blocks = -(-(asked.agg(F.sum("length")).first()[0] or 0) // BLOCK_VALUES) or 1
+    asked = stored(asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+                   .sort("block"), "neighbour-queries")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
-            .select("query_id", "rank", "vec_id", "score"))
+    results = []
+    for block in range(blocks):
+        search = _search(asked.where(F.col("block") == block).drop("block").toArrow(), neighbours)
+        found = graphs.mapInArrow(search, "query_id long, vec_id long, score double")
+        results.append(stored(
+            found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
+            .select("query_id", "rank", "vec_id", "score"), "neighbours"))
+    return reduce(DataFrame.unionByName, results)
 
 
 def nearest_neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,3 +43,18 @@ def test_odd_vectors(spark):
     assert found == {0: [100, 101, 102, 103, 104], 1: found[1], 2: [0, 100, 101, 102, 103]}
     assert len(found[1]) == 5
     assert neighbours.nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_queries_are_searched_in_blocks_of_bounded_size(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 4)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    sizes, search = [], neighbours._search
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 200)
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 100)
+    monkeypatch.setattr(neighbours, "_search",
+                        lambda block, k: sizes.append(block.num_rows) or search(block, k))
+    got = neighbours.nearest(vectors, vectors).orderBy("query_id", "rank").collect()
+    assert len(sizes) == 6 and sum(sizes) == 300 and max(sizes) < 100
+    want = brute(rows, range(300), 5)
+    assert [(r.query_id, r.vec_id) for r in got] == [(q, i) for q in want for i, _ in want[q]]
