@@ -22,6 +22,14 @@ def without(df: DataFrame, names) -> list:
     return [c for c in df.columns if c.lower() not in taken]
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so, in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def append_columns(df: DataFrame, text: str, fields: str, setup) -> DataFrame:
     """``df`` with columns computed from its text column, one scan and no shuffle.
 

@@ -17,7 +17,7 @@ from itertools import combinations, repeat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.columns import LOWER, as_bytes, read, score_columns, without
+from fareflow.llm.columns import LOWER, as_bytes, free_name, read, score_columns, without
 from fareflow.llm.components import connected_components, stored
 
 SHINGLE_WORDS = 4
@@ -194,13 +194,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def keep_first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` without the documents that have a near-duplicate of smaller id in their group.
+    """One row of each group of near-duplicates in ``docs``: the one with the smallest id.
 
-    Rows that share the smallest id stay together, and rows without an id always stay.
+    Rows without an id come last, and of rows with equal ids any one stays. So a table that was
+    loaded twice keeps one copy of each text.
     """
-    dropped = (near_duplicate_groups(docs, shingle_words, distance)
-               .where("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(*without(docs, []))
+    row = free_name(docs, "_row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text"),
+                                   shingle_words, distance)
+    ids = numbered.select(F.col(row).alias("row"), F.col("doc_id").alias("id"))
+    first = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+             .groupBy("component_id")
+             .agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first"))
+             .select(F.col("first.row").alias(row)))
+    return numbered.join(first, row, "left_semi").select(*without(docs, []))
 
 
 def simhash_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:

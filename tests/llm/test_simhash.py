@@ -95,3 +95,14 @@ def test_components_of_chains_and_stars(spark):
         got.setdefault(r.root, set()).add(r.vertex)
     assert sorted(map(min, got.values())) == [0, 100, 200] and len(rows) == 41 + 60 + 2
     assert components.connected_components(frame.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Made-up rows: a table loaded twice, and copies without an id."""
+    other = "an entirely different text on bees and their honey"
+    rows = [(1, "the same words here", "x"), (2, "the same words here", "y"), (None, other, "z")] * 2 \
+        + [(7, other, "w"), (None, "nothing like the rest of it at all, this one", "v")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string").repartition(3)
+    kept = simhash.keep_first_of_groups(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r._row) for r in kept.collect()) == [(0, "v"), (1, "x"), (7, "w")]
