@@ -143,8 +143,11 @@ COVERED = """aggregate(array_sort(hit_spans), named_struct('n', 0L, 'reached', 0
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that hold no benchmark window, with their own columns."""
-    kept = without(docs, ["n_words", "hit_spans", "hit_items"])
-    return find_passages(docs, benchmark, window).where(F.size("hit_spans") == 0).select(*kept)
+    # Under other names, no column is replaced by one of the search.
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c.lower() != "text"}
+    found = find_passages(docs.withColumnsRenamed(names), benchmark, window)
+    return found.where(F.size("hit_spans") == 0).select(
+        *(F.col(names.get(c, c)).alias(c) for c in docs.columns))
 
 
 def decontaminate_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ not seen turns raw scores into probabilities.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.columns import append_columns, as_bytes, fold, read, score_columns, without
+from fareflow.llm.columns import append_columns, as_bytes, fold, free_name, read, score_columns
 
 FEATURES = 256
 RIDGE = 1e-3
@@ -166,23 +166,24 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text") ->
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text",
-                  keep_text: bool = True) -> DataFrame:
-    """``docs`` with ``score``: 0 to 1, higher where good quality is likelier.
+                  keep_text: bool = True, score: str = "score") -> DataFrame:
+    """``docs`` with a column named by ``score``: 0 to 1, higher where good quality is likelier.
 
     Null texts score like empty ones. Rows are scored one by one from their text alone, so
-    repeated rows get equal scores; an input column called ``score`` is replaced.
+    repeated rows get equal scores; an input column of that name is replaced.
     """
     def setup():
         measure = _statistics_setup()
         return lambda texts: [model.score(measure(texts)[0]) if len(texts) else []]
     add = append_columns if keep_text else score_columns
-    return add(docs, text, "score double", setup)
+    return add(docs, text, f"{score} double", setup)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = KEEP) -> DataFrame:
     """The documents that score at least ``threshold``, with their own columns."""
-    scored = score_quality(docs, fit_quality_model(docs, labels))
-    return scored.where(F.col("score") >= threshold).select(*without(docs, ["score"]))
+    score = free_name(docs, "_score")
+    scored = score_quality(docs, fit_quality_model(docs, labels), score=score)
+    return scored.where(F.col(score) >= threshold).drop(score).select(*docs.columns)
 
 
 def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

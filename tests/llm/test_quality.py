@@ -35,7 +35,9 @@ def test_odd_rows_and_no_labels(spark):
         assert len({r.score for r in rows if r.doc_id == 1}) == 1
         assert len({r.score for r in rows if not r.text}) == 1
     assert quality.score_quality(docs.limit(0), model).count() == 0
-    assert quality.keep_good(docs, labels.limit(0), 0.5).columns == ["doc_id", "text"]
+    kept = quality.keep_good(docs, labels.limit(0), 0.0)
+    assert kept.columns == docs.columns
+    assert sorted(str(r.score) for r in kept.collect()) == ["None", "a", "a", "b", "c"]
 
 
 def test_pool_adjacent_is_non_decreasing_and_keeps_the_mean():

@@ -185,3 +185,12 @@ def test_passages_equal_brute_force(spark, block_bytes):
         assert (row.n_words, row.n, row.hit_items) == brute_hits(row.text, named, 5)
     clean = decontaminate.drop_contaminated(got, spark.createDataFrame([], "item_id long, text string"))
     assert clean.count() == len(docs)
+
+
+def test_clean_documents_keep_all_their_columns(spark):
+    docs = spark.createDataFrame([(1, "some text", 5, "a", "b", "c")],
+                                 "doc_id long, text string, n_words int, hit_spans string, "
+                                 "hit_items string, _spans string")
+    clean = decontaminate.drop_contaminated(docs, spark.createDataFrame([(1, "other")],
+                                                                        "item_id long, text string"))
+    assert clean.schema == docs.schema and clean.collect() == docs.collect()
