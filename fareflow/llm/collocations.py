@@ -22,8 +22,10 @@ from fareflow.llm.columns import as_bytes, read
 from fareflow.llm.components import stored
 from fareflow.llm.numbering import numbered
 
-# Words of a block, and of a piece of text that is split at once.
-BLOCK_WORDS = 1 << 21
+# Words of a block, and how many blocks one task holds at once.
+BLOCK_WORDS = 1 << 20
+TASK_BLOCKS = 8
+# Bytes of text that are split at once.
 SLICE_BYTES = 1 << 22
 # Counters of a bucket on average, at most: at least that many words stand behind them.
 BUCKET_WORDS = 1 << 20
@@ -32,6 +34,11 @@ BREAK = b","
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
+def _kind(bits: int) -> str:
+    """Numpy type of unsigned numbers of so many bits."""
+    return "<u4" if bits <= 32 else "<u8"
+
+
 def _byte_table() -> bytes:
     """A-Z in lower case, tabs as spaces, and each character that ends a piece as ``BREAK``."""
     table = bytearray(range(256))
@@ -122,7 +129,7 @@ class _Filter:
     def __init__(self, numbers, half: int, quotient_bits: int):
         import numpy as np
         places = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
-        high, low = _permute(numbers[places], numbers[places + 1], half)
+        high, low = _permute(*(numbers[p].astype(np.uint64) for p in (places, places + 1)), half)
         if 2 * half <= 64:
             order = np.argsort(high << np.uint64(half) | low)
         else:
@@ -140,14 +147,14 @@ class _Filter:
 
 def _count(half: int, quotient_bits: int):
     """Each block's filter, one row for each quotient it has."""
-    kind = "<u4" if 2 * half - quotient_bits <= 32 else "<u8"
+    kind = _kind(2 * half - quotient_bits)
 
     def run(batches):
         import numpy as np
         import pyarrow as pa
         for batch in batches:
             for block, numbers in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = _Filter(np.frombuffer(numbers.as_buffer(), "<u8"), half, quotient_bits)
+                found = _Filter(np.frombuffer(numbers.as_buffer(), _kind(half)), half, quotient_bits)
                 if not len(found.first):
                     continue
                 cuts = np.flatnonzero(np.diff(found.quotients)) + 1
@@ -169,7 +176,7 @@ MERGED = ("quotient long, block long, entries binary, numbers binary, before bin
 def _merge(half: int, quotient_bits: int, least: int):
     """Merge the filters of one quotient. The row without a block lists the frequent phrases; each
     other row tells a block which entries of its filter they are."""
-    kind = "<u4" if 2 * half - quotient_bits <= 32 else "<u8"
+    kind = _kind(2 * half - quotient_bits)
 
     def run(table):
         import numpy as np
@@ -212,21 +219,21 @@ def _merge(half: int, quotient_bits: int, least: int):
     return run
 
 
-def _lengthen(half: int, quotient_bits: int):
+def _lengthen(half: int, quotient_bits: int, next_half: int):
     """Number the frequent phrases of each block that are one word longer than before."""
     def run(batches):
         import numpy as np
         import pyarrow as pa
         for batch in batches:
             for block, numbers, told in zip(*(batch.column(i) for i in range(3))):
-                numbers = np.frombuffer(numbers.as_buffer(), "<u8")
+                numbers = np.frombuffer(numbers.as_buffer(), _kind(half))
                 found = _Filter(numbers, half, quotient_bits)
                 named = np.zeros(len(found.first), np.uint64)
                 for bucket in told:
                     start = np.searchsorted(found.quotients, bucket["quotient"].as_py())
                     named[start + np.frombuffer(bucket["entries"].as_buffer(), "<u4")] = \
                         np.frombuffer(bucket["numbers"].as_buffer(), "<u8")
-                longer = np.zeros(len(numbers), np.uint64)
+                longer = np.zeros(len(numbers), _kind(next_half))
                 longer[found.places] = np.repeat(named, found.counts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block.as_py()]), pa.array([_squeeze(longer).tobytes()], pa.binary())],
@@ -240,18 +247,20 @@ def _squeeze(numbers):
     return numbers[np.r_[True, (numbers[1:] > 0) | (numbers[:-1] > 0)]] if len(numbers) else numbers
 
 
-def _number_words(batches):
+def _number_words(half: int):
     """Numbers of frequent words in place of a block's own codes."""
-    import numpy as np
-    import pyarrow as pa
-    for batch in batches:
-        for block, codes, known in zip(*(batch.column(i) for i in range(3))):
-            codes = np.frombuffer(codes.as_buffer(), np.int32)
-            names = np.zeros(int(codes.max()) + 1, np.uint64)
-            names[known.values.field("code").to_numpy()] = known.values.field("number").to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block.as_py()]), pa.array([_squeeze(names[codes]).tobytes()], pa.binary())],
-                names=["block", "numbers"])
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+        for batch in batches:
+            for block, codes, known in zip(*(batch.column(i) for i in range(3))):
+                codes = np.frombuffer(codes.as_buffer(), np.int32)
+                names = np.zeros(int(codes.max()) + 1, _kind(half))
+                names[known.values.field("code").to_numpy()] = known.values.field("number").to_numpy()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block.as_py()]), pa.array([_squeeze(names[codes]).tobytes()], pa.binary())],
+                    names=["block", "numbers"])
+    return run
 
 
 def _list_phrases(batches):
@@ -264,6 +273,17 @@ def _list_phrases(batches):
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
 
+def _stored_blocks(df: DataFrame, name: str) -> DataFrame:
+    """As ``stored``, for rows of some MB each: few at a time go to Python and back."""
+    setting, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", df.sparkSession.conf
+    before = conf.get(setting)
+    conf.set(setting, TASK_BLOCKS)
+    try:
+        return stored(df, name)
+    finally:
+        conf.set(setting, before)
+
+
 def frequent_phrases(docs: DataFrame, least: int, longest: int, text: str = "text"):
     """Two tables: every phrase of 2 to ``longest`` words that occurs at least ``least`` times in its
     language, and the number of words of each language (lang, n).
@@ -288,16 +308,17 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text: str = "tex
     words = stored(words.withColumn("number", F.col("number") + 1), "frequent-words")
     known = (held.join(words.select("lang", F.col("phrase").alias("words"), "number"), ["lang", "words"])
              .groupBy("block").agg(F.collect_list(F.struct("code", "number")).alias("known")))
-    state = stored(blocks.select("block", "codes").join(known, "block")
-                   .mapInArrow(_number_words, "block long, numbers binary"), "phrase-blocks")
+    largest, levels = words.agg(F.max("number")).first()[0], []
+    half = max(int(largest or 0).bit_length(), quotient_bits)
+    tasks = 1 + blocks.count() // TASK_BLOCKS
+    state = _stored_blocks(blocks.select("block", "codes").repartition(tasks, "block").join(known, "block")
+                           .mapInArrow(_number_words(half), "block long, numbers binary"), "phrase-blocks")
     none = F.array().cast("array<long>")
     parts = words.select("lang", "phrase", "number", "a", none.alias("firsts"), none.alias("rests"))
-    largest, levels = words.agg(F.max("number")).first()[0], []
     for length in range(2, longest + 1):
         if largest is None:
             break
-        half = max(int(largest).bit_length(), quotient_bits)
-        merged = stored(
+        merged = _stored_blocks(
             state.mapInArrow(_count(half, quotient_bits),
                              "quotient long, block long, remainders binary, counts binary")
             .groupBy("quotient").applyInArrow(_merge(half, quotient_bits, least), MERGED), "filters")
@@ -315,11 +336,14 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text: str = "tex
         levels.append(parts)
         largest = merged.agg(F.max("largest")).first()[0]
         if length < longest and largest is not None:
+            next_half = max(int(largest).bit_length(), quotient_bits)
             told = merged.where("block is not null").groupBy("block").agg(
                 F.collect_list(F.struct("quotient", "entries", "numbers")).alias("told"))
-            state = stored(state.join(told, "block").select("block", "numbers", "told")
-                           .mapInArrow(_lengthen(half, quotient_bits), "block long, numbers binary"),
-                           "phrase-blocks")
+            state = _stored_blocks(
+                state.repartition(tasks, "block").join(told, "block").select("block", "numbers", "told")
+                .mapInArrow(_lengthen(half, quotient_bits, next_half), "block long, numbers binary"),
+                "phrase-blocks")
+            half = next_half
     phrases = levels[0] if levels else docs.sparkSession.createDataFrame(
         [], "lang string, phrase string, length int, number long, before long, after long, a long, "
             "firsts array<long>, rests array<long>")
