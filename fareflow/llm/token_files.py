@@ -14,6 +14,7 @@ writes files of new names, and only those that the manifest names count.
 """
 
 import os
+import struct
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,20 +24,20 @@ from fareflow.llm.columns import read
 from fareflow.llm.components import stored
 from fareflow.session import new_work_dir
 
-# Pieces of text remembered per task; a full cache starts afresh.
-CACHED_PIECES = 600_000
+# Words, and pieces between spaces, remembered per task.
+CACHED_WORDS = 500_000
 # Token ids in one batch of the reader, except for longer documents.
 BATCH_IDS = 1 << 20
 # Stands for a missing document id.
 NO_ID = -(1 << 63)
 
 
-class PieceEncoder:
+class WordEncoder:
     """Ids by a ``tokenizers`` file that lowers case, drops white space and merges within words.
 
     Such an encoding of a text is that of its pieces between spaces, so each piece is encoded once.
-    Pieces of plain Latin letters go straight to the library's merge model, all others through its
-    whole chain of steps.
+    Words of plain Latin letters go straight to the library's merge model; pieces with any other
+    character, or with a special string, go through its whole chain of steps.
     """
 
     def __init__(self, definition: str):
@@ -48,36 +49,47 @@ class PieceEncoder:
         self.library = Tokenizer.from_str(definition)
         self.merge = self.library.model.tokenize
         spec = json.loads(definition)
-        self.words = regex.compile(
+        self.split = regex.compile(
             spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.odd = regex.compile("|".join(["[^\\t\\n\\r -~\\xa1-\\xac\\xae-\\u024f]"] + [
+            regex.escape(t["content"]) for t in spec["added_tokens"]])).search
         self.type = id_type(self.library.get_vocab_size())
+        self.words = _Cache(self._word)
+        self.pieces = _Cache(self._piece)
         self.shown = byte_characters()
-        self.known: dict[str, bytes] = {}
+
+    def _pack(self, ids) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.type == '<u2' else 'I'}", *ids)
+
+    def _word(self, word: str) -> bytes:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.shown)
+        return self._pack([t.id for t in self.merge(word)])
 
     def _piece(self, piece: str) -> bytes:
-        import numpy as np
-        if (piece.isprintable() and max(piece, default="") < "ɐ"
-                and not any(s in piece for s in self.special)):
-            ids = []
-            for word in self.words(piece.lower()):
-                if not word.isascii():
-                    word = word.encode().decode("latin-1").translate(self.shown)
-                ids += [t.id for t in self.merge(word)]
-        else:
-            ids = self.library.encode(piece, add_special_tokens=False).ids
-        return np.array(ids, self.type).tobytes()
+        mark = piece[-1:] if piece[-1:] in ".,;:!?" else ""
+        word = (piece[:-1] if mark else piece).lower()
+        if word.isalpha() and (word.isascii() or max(word) < "ɐ"):
+            return self.words[word] + (self.words[mark] if mark else b"")
+        if self.odd(piece):
+            return self._pack(self.library.encode(piece, add_special_tokens=False).ids)
+        return b"".join(map(self.words.__getitem__, self.split(piece.lower())))
 
     def encode(self, text: str) -> bytes:
-        pieces = text.replace("\n", " ").split(" ")
-        known = self.known
-        new = set(pieces).difference(known)
-        if len(known) + len(new) > CACHED_PIECES:
-            known.clear()
-            new = set(pieces)
-        for piece in new:
-            known[piece] = self._piece(piece)
-        return b"".join(map(known.__getitem__, pieces))
+        return b"".join(map(self.pieces.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+class _Cache(dict):
+    """Results of a function, forgotten when there are too many."""
+
+    def __init__(self, function):
+        self.function = function
+
+    def __missing__(self, key):
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        value = self[key] = self.function(key)
+        return value
 
 
 def id_type(vocabulary: int) -> str:
@@ -103,7 +115,7 @@ def _writer(folder: str, definition: str, end: int):
                 if not batch.num_rows:
                     continue
                 if not documents:
-                    encoder = PieceEncoder(definition)
+                    encoder = WordEncoder(definition)
                     last, width = np.array([end], encoder.type).tobytes(), int(encoder.type[-1])
                     ids, offsets, docs = (opened.enter_context(system.open_output_stream(
                         f"{root}/{name}.{kind}")) for kind in ("ids", "offsets", "docs"))

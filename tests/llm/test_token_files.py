@@ -45,7 +45,7 @@ def test_pieces_equal_whole_texts(path):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as lines:
-        encoder = token_files.PieceEncoder(lines.read())
+        encoder = token_files.WordEncoder(lines.read())
     random.seed(3)
     for _ in range(3000):
         text = "".join(random.choices(" \n\tabSét'l1!éÀß<|>\x1cΣσı́漢", k=random.randint(0, 16)))
