@@ -70,6 +70,20 @@ def _appender(name, kept, new, setup):
     return run
 
 
+class Cache(dict):
+    """Results of a function of one argument; too many of them are forgotten and made anew."""
+
+    def __init__(self, function, size: int):
+        self.function, self.size = function, size
+
+    def __missing__(self, key):
+        value = self.function(key)
+        if len(self) >= self.size:
+            self.clear()
+        self[key] = value
+        return value
+
+
 def as_bytes(texts) -> list:
     """UTF-8 bytes of every text of an Arrow array; null counts as empty."""
     import pyarrow as pa

@@ -10,14 +10,16 @@ tokens any prefix of a text has and where a token budget ends, without encoding
 import json
 import os
 import unicodedata
+from bisect import bisect_right
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.llm.byte_bpe import byte_characters
-from fareflow.llm.columns import read, score_columns
+from fareflow.llm.columns import Cache, read, score_columns
 
-# Words and token pairs remembered per task; a full cache starts afresh.
-CACHED_WORDS = 400_000
+# Words and token pairs remembered per task.
+CACHED_WORDS = 500_000
 CACHED_PAIRS = 1_000_000
 
 
@@ -26,23 +28,29 @@ class PrefixCounter:
     dropped. Special strings inside a text count as one token each."""
 
     def __init__(self, definition: str):
+        import ahocorasick
         import regex
         spec = json.loads(definition)
-        self.end = spec["model"]["end_of_word_suffix"]
-        self.vocab = spec["model"]["vocab"]
+        end = spec["model"]["end_of_word_suffix"]
+        vocab = spec["model"]["vocab"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self.merges = {tuple(m): i for i, m in enumerate(merges)}
-        self.longest = max(map(len, self.vocab))
-        self.words = regex.compile(
-            spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).finditer
-        self.word_texts = regex.compile(
-            spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.end = end
+        self.inner = ahocorasick.Automaton()  # finds all tokens that end at a place, longest first
+        for token in vocab:
+            if not token.endswith(end):
+                self.inner.add_word(token, token)
+        self.inner.make_automaton()
+        self.last = {t[:-len(end)]: t for t in vocab if t.endswith(end)}
+        self.longest = max(map(len, self.last))
+        pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.words, self.word_texts = pattern.finditer, pattern.findall
         special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = regex.compile("(" + "|".join(special) + ")") if special else None
         self.shown = byte_characters()
-        self.pairs: dict[tuple[str, str], bool] = {}
-        self.counts: dict[str, int] = {}
-        self.chunks: dict[str, int] = {}
+        self.stands = Cache(self._stands, CACHED_PAIRS)
+        self.word_counts = Cache(self._word_count, CACHED_WORDS)
+        self.piece_counts = Cache(self._piece_count, CACHED_WORDS)
 
     def normalise(self, text: str) -> str:
         """Composed characters in lower case; each character is lowered on its own."""
@@ -50,8 +58,9 @@ class PrefixCounter:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return text.lower()
 
-    def _stands(self, left: str, right: str) -> bool:
-        """Whether the merges keep ``left`` and ``right`` apart when they meet."""
+    def _stands(self, pair: tuple[str, str]) -> bool:
+        """Whether the merges keep two tokens apart when they meet."""
+        left, right = pair
         ended = right.endswith(self.end)
         parts = list(left + (right[:-len(self.end)] if ended else right))
         if ended:
@@ -66,88 +75,64 @@ class PrefixCounter:
                 ranks[at - 1] = self.merges.get((parts[at - 1], parts[at]), never)
             if at < len(ranks):
                 ranks[at] = self.merges.get((parts[at], parts[at + 1]), never)
-        if len(self.pairs) >= CACHED_PAIRS:
-            self.pairs.clear()
-        stands = self.pairs[left, right] = parts == [left, right]
-        return stands
-
-    def _extend(self, shown: str, to: int, last: list, counts: list, end: str = "") -> None:
-        """Append last token and count of each prefix up to length ``to``, given the shorter
-        ones; ``end`` marks a prefix that ends its word."""
-        vocab, pairs = self.vocab, self.pairs
-        for i in range(len(last), to + 1):
-            for start in range(max(0, i - self.longest), i):
-                token = shown[start:i] + end
-                if token in vocab:
-                    stands = start == 0 or pairs.get((last[start], token))
-                    if stands is None:
-                        stands = self._stands(last[start], token)
-                    if stands:
-                        last.append(token)
-                        counts.append(counts[start] + 1)
-                        break
-            else:
-                raise ValueError(f"no token ends at {i} of {shown!r}")
+        return parts == [left, right]
+
+    def _prefixes(self, shown: str) -> tuple[list[str], list[int]]:
+        """Last token and token count of each prefix of an unfinished word, the empty one first."""
+        last, counts, stands = [""], [0], self.stands
+        for at, token in self.inner.iter(shown):
+            if at + 1 == len(last):  # not found yet
+                start = at + 1 - len(token)
+                if not start or stands[last[start], token]:
+                    last.append(token)
+                    counts.append(counts[start] + 1)
+        return last, counts
 
     def _ended(self, shown: str, at: int, last: list, counts: list) -> int:
-        """Tokens of the prefix of length ``at`` as a word of its own."""
-        last, counts = last[:at], counts[:at]
-        self._extend(shown, at, last, counts, self.end)
-        return counts[at]
+        """Tokens of the first ``at`` characters as a word of its own."""
+        for start in range(max(0, at - self.longest), at):
+            token = self.last.get(shown[start:at])
+            if token and (not start or self.stands[last[start], token]):
+                return counts[start] + 1
+        raise ValueError(f"no token ends at {at} of {shown!r}")
 
     def _bytes(self, word: str) -> str:
         if word.isascii() and word.isprintable():
             return word
         return word.encode().decode("latin-1").translate(self.shown)
 
-    def word_count(self, word: str) -> int:
+    def _word_count(self, word: str) -> int:
         """Tokens of one normalised word."""
-        known = self.counts.get(word)
-        if known is None:
-            shown = self._bytes(word)
-            last, counts = [""], [0]
-            self._extend(shown, len(shown) - 1, last, counts)
-            self._extend(shown, len(shown), last, counts, self.end)
-            known = counts[-1]
-            if len(self.counts) >= CACHED_WORDS:
-                self.counts.clear()
-            self.counts[word] = known
-        return known
+        shown = self._bytes(word)
+        return self._ended(shown, len(shown), *self._prefixes(shown[:-1]))
 
     def word_prefix_counts(self, word: str) -> list[int]:
         """Tokens of each prefix of a normalised word, each taken as a text of its own."""
         shown = self._bytes(word)
-        last, counts = [""], [0]
-        self._extend(shown, len(shown) - 1, last, counts)
+        last, counts = self._prefixes(shown)
         out, at = [], 0
         for i, character in enumerate(word, 1):
             at += len(character.encode())
             if i == 2 and len(word) == 3 and word[0] == "'" and word[1:].isalpha():
                 # Half a contraction is an apostrophe and a letter, two words.
-                out.append(self.word_count("'") + self.word_count(word[1]))
+                out.append(self.word_counts["'"] + self.word_counts[word[1]])
             else:
                 out.append(self._ended(shown, at, last, counts))
         return out
 
+    def _piece_count(self, piece: str) -> int:
+        """Tokens of what stands between two spaces."""
+        word, mark = (piece[:-1], piece[-1]) if piece[-1:] in (".", ",") else (piece, "")
+        if word.isascii() and word.isalpha():
+            return self.word_counts[word] + (self.word_counts[mark] if mark else 0)
+        return sum(map(self.word_counts.__getitem__, self.word_texts(piece)))
+
     def _stretches(self, text: str):
         """Ordinary stretches (normalised) and special strings in turn."""
         parts = self.special.split(text) if self.special else [text]
         for i, part in enumerate(parts):
             yield (part, True) if i % 2 else (self.normalise(part), False)
 
-    def count(self, text: str) -> int:
-        return sum(1 if special else self._stretch_count(part)
-                   for part, special in self._stretches(text))
-
-    def _stretch_count(self, part: str) -> int:
-        """No word holds a space, so the counts of what stands between spaces add up."""
-        if len(self.chunks) > CACHED_WORDS:
-            self.chunks.clear()
-        chunks = part.split(" ")
-        for chunk in set(chunks).difference(self.chunks):
-            self.chunks[chunk] = sum(map(self.word_count, self.word_texts(chunk)))
-        return sum(map(self.chunks.__getitem__, chunks))
-
     def prefix_counts(self, text: str) -> list[int]:
         """Tokens of every prefix of the normalised text, the empty one first. Inside a special
         string the count stays at that of the text before it until the string is complete."""
@@ -164,24 +149,35 @@ class PrefixCounter:
             totals += [done] * (start + len(part) - len(totals))
         return totals
 
-    def longest_within(self, text: str, budget: int) -> int:
-        """Length of the longest prefix of the normalised text with at most ``budget`` tokens."""
-        before = total = 0
+    def measure(self, text: str, budget: int) -> tuple[int, int]:
+        """Tokens of a text, and the length of the longest prefix of the normalised text with at most
+        ``budget`` tokens. Both come from the running totals at spaces; counts inside a word are
+        looked up for the one word that passes the budget."""
+        total = before = 0
+        fits = None
         for part, special in self._stretches(text):
-            if special:
-                if total == budget:
-                    return before + len(part) - 1
-                total += 1
-            else:
-                for word in self.words(part):
-                    n = self.word_count(word[0])
-                    if total + n > budget:
-                        inside = self.word_prefix_counts(word[0])
-                        fits = [i for i, c in enumerate(inside, 1) if total + c <= budget]
-                        return before + word.start() + max(fits, default=0)
-                    total += n
-            before += len(part)
-        return before
+            pieces = [] if special else part.split(" ")
+            counts = [1] if special else list(map(self.piece_counts.__getitem__, pieces))
+            after = total + sum(counts)
+            if fits is None and after > budget:
+                if special:
+                    fits = before + len(part) - 1
+                else:
+                    totals = list(accumulate(counts, initial=total))
+                    full = bisect_right(totals, budget) - 1
+                    fits = (before + sum(map(len, pieces[:full])) + full
+                            + self._fitting(pieces[full], budget - totals[full]))
+            total, before = after, before + len(part)
+        return total, before if fits is None else fits
+
+    def _fitting(self, piece: str, budget: int) -> int:
+        for word in self.words(piece):
+            n = self.word_counts[word[0]]
+            if n > budget:
+                inside = enumerate(self.word_prefix_counts(word[0]), 1)
+                return word.start() + max((i for i, c in inside if c <= budget), default=0)
+            budget -= n
+        return len(piece)
 
 
 def count_tokens(df: DataFrame, tokenizer: str, budget: int, text: str = "text") -> DataFrame:
@@ -202,10 +198,8 @@ def count_tokens(df: DataFrame, tokenizer: str, budget: int, text: str = "text")
         def compute(texts):
             rows = []
             for t in texts.to_pylist():
-                t = t or ""
-                n = counter.count(t)
-                fits = counter.longest_within(t, budget) if n > budget else len(t)
-                rows.append((len(t.encode()), n, n > budget, fits))
+                n, fits = counter.measure(t or "", budget)
+                rows.append((len((t or "").encode()), n, n > budget, fits))
             return list(zip(*rows)) or [[]] * 4
         return compute
     return score_columns(df, text, "n_bytes long, n_tokens long, over_limit boolean, "

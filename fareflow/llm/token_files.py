@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.llm.byte_bpe import byte_characters
-from fareflow.llm.columns import read
+from fareflow.llm.columns import Cache, read
 from fareflow.llm.components import stored
 from fareflow.session import new_work_dir
 
@@ -54,8 +54,8 @@ class WordEncoder:
         self.odd = regex.compile("|".join(["[^\\t\\n\\r -~\\xa1-\\xac\\xae-\\u024f]"] + [
             regex.escape(t["content"]) for t in spec["added_tokens"]])).search
         self.type = id_type(self.library.get_vocab_size())
-        self.words = _Cache(self._word)
-        self.pieces = _Cache(self._piece)
+        self.words = Cache(self._word, CACHED_WORDS)
+        self.pieces = Cache(self._piece, CACHED_WORDS)
         self.shown = byte_characters()
 
     def _pack(self, ids) -> bytes:
@@ -79,19 +79,6 @@ class WordEncoder:
         return b"".join(map(self.pieces.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-class _Cache(dict):
-    """Results of a function, forgotten when there are too many."""
-
-    def __init__(self, function):
-        self.function = function
-
-    def __missing__(self, key):
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[key] = self.function(key)
-        return value
-
-
 def id_type(vocabulary: int) -> str:
     """Numpy type of the ids of a vocabulary of this size."""
     return "<u2" if vocabulary <= 1 << 16 else "<u4"

@@ -83,7 +83,17 @@ def test_token_counts_equal_the_library_at_every_prefix(docs):
                           for i in range(len(text) + 1)]
         for budget in range(12):
             fits = max(i for i, c in enumerate(counts) if c <= budget)
-            assert counter.longest_within(text, budget) == fits
+            assert counter.measure(text, budget) == (counts[-1], fits)
+
+
+def test_token_counts_of_a_long_word():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as lines:
+        counter = token_counts.PrefixCounter(lines.read())
+    random.seed(1)
+    word = "".join(random.choices("acgt", k=200_000))  # a made-up DNA sequence
+    total, fits = counter.measure(f"some {word} more", 1000)
+    assert counter.measure(f"some {word[:fits - 5]}", 1000) == (1000, fits)
+    assert counter.measure(f"some {word[:fits - 4]}", 1 << 30)[0] > 1000 and total > 50_000
 
 
 def test_base_phrases_and_suppression(docs):
