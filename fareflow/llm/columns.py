@@ -9,13 +9,16 @@ from pyspark.sql.types import StructType
 # Maps A-Z to a-z and leaves every other byte, so UTF-8 sequences stay whole.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
-TEXT = "_source_text"
-
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def quoted(name: str):
+    """The column called exactly so, whatever characters its name has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def without(df: DataFrame, names) -> list:
     """Columns of ``df`` except those called like one of ``names``, in any case."""
     taken = {n.lower() for n in names}
@@ -38,33 +41,38 @@ def append_columns(df: DataFrame, text: str, fields: str, setup) -> DataFrame:
     of texts to one list or array per new column. The text column itself is kept.
     """
     new = StructType.fromDDL(fields)
-    kept = without(df, new.names)
-    source = df.select(*(F.col(f"`{c}`") for c in kept),
-                       *([] if text in kept else [F.col(f"`{text}`").alias(TEXT)]))
-    name = text if text in kept else TEXT
-    return source.mapInArrow(_appender(name, kept, new, setup),
-                             StructType([source.schema[c] for c in kept] + new.fields))
+    return _computed(df, text, new, setup, without(df, new.names))
 
 
 def score_columns(df: DataFrame, text: str, fields: str, setup) -> DataFrame:
     """As ``append_columns``, without the text column in the result."""
     new = StructType.fromDDL(fields)
-    kept = without(df, [*new.names, text])
-    source = df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").alias(TEXT))
-    return source.mapInArrow(_appender(TEXT, kept, new, setup),
-                             StructType([source.schema[c] for c in kept] + new.fields))
+    return _computed(df, text, new, setup, without(df, [*new.names, text]))
+
+
+def map_batches(df: DataFrame, function, schema: StructType) -> DataFrame:
+    """As ``mapInArrow``, which fails on column names with dots: ``function`` gets the columns of
+    ``df`` in their order, under other names."""
+    return df.toDF(*(f"c{i}" for i in range(len(df.columns)))).mapInArrow(function, schema)
+
+
+def _computed(df, text, new, setup, kept):
+    source = df.select(*map(quoted, kept), *([] if text in kept else [quoted(text).alias("text")]))
+    at = kept.index(text) if text in kept else len(kept)
+    return map_batches(source, _appender(at, kept, new, setup),
+                       StructType([df.schema[c] for c in kept] + new.fields))
 
 
-def _appender(name, kept, new, setup):
+def _appender(text_at, kept, new, setup):
     def run(batches):
         import pyarrow as pa
         from pyspark.sql.pandas.types import to_arrow_type
         types = [to_arrow_type(f.dataType) for f in new.fields]
         compute = setup()
         for batch in batches:
-            made = compute(batch.column(name))
+            made = compute(batch.column(text_at))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in kept]
+                batch.columns[:len(kept)]
                 + [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(made, types)],
                 names=[*kept, *new.names])
     return run

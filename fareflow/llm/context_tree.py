@@ -17,7 +17,7 @@ again a bounded number, go to every task; rarer words are joined with the full t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.columns import LOWER, as_bytes, fold, read, score_columns
+from fareflow.llm.columns import LOWER, as_bytes, fold, quoted, read, score_columns, without
 from fareflow.llm.components import stored
 
 FOLDS, HELD_OUT = 7, 2
@@ -295,7 +295,10 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     empty, and an empty text still has its end as one token. Repeated rows count repeatedly in
     training and each get their scores. Input columns called like the new ones are replaced.
     """
-    counted = stored(corpus_counts(training.select(text)), "corpus-counts")
+    # Under other names, no column meets one that is needed on the way.
+    kept = without(docs, [text, "score", "bits_per_byte", "n_tokens", "n_known", "train_tokens", "base_score"])
+    docs = docs.select(*(quoted(c).alias(f"column_{i}") for i, c in enumerate(kept)), quoted(text).alias("text"))
+    counted = stored(corpus_counts(training.select(quoted(text))), "corpus-counts")
     sequences = stored(counted.where("sequence is not null").groupBy("sequence")
                        .agg(F.sum("n").alias("n")), "sequence-counts")
     tree = train_context_tree(sequences)
@@ -331,7 +334,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
         return compute
 
     partial = stored(score_columns(
-        docs, text, "score double, bits_per_byte double, n_tokens long, n_known long, "
+        docs, "text", "score double, bits_per_byte double, n_tokens long, n_known long, "
                     "base_score double, _sequences array<long>, _words array<binary>, "
                     "_counts array<long>", setup)
         .withColumn("_row", F.monotonically_increasing_id()), "partial-scores")
@@ -360,7 +363,8 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
             .withColumn("train_tokens", F.lit(tokens).cast("long"))
             .withColumn("base_score", F.col("base_score") + F.coalesce("_log", F.lit(0.0))
                         - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1))))
-            .drop("_row", "_known", "_log", "_seen", "_unseen"))
+            .select(*(F.col(f"column_{i}").alias(c) for i, c in enumerate(kept)), "score", "bits_per_byte",
+                    "n_tokens", "n_known", "train_tokens", "base_score"))
 
 
 def context_tree_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

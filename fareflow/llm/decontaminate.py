@@ -13,7 +13,7 @@ benchmark means more blocks in the same scan, never a larger index.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.columns import append_columns, as_bytes, read, without
+from fareflow.llm.columns import append_columns, as_bytes, quoted, read, without
 from fareflow.llm.license_scan import ONLY_WORDS
 
 WINDOW = 10
@@ -107,7 +107,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                              F.coalesce("text", F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
-    out = docs.select(*without(docs, ["hit_spans", "hit_items", "n_words"]),
+    out = docs.select(*map(quoted, without(docs, ["hit_spans", "hit_items", "n_words"])),
                       F.expr(f"cast(array() as {SPANS})").alias("hit_spans"),
                       F.expr("cast(array() as array<string>)").alias("hit_items"))
     for block in range(blocks):
@@ -144,10 +144,9 @@ COVERED = """aggregate(array_sort(hit_spans), named_struct('n', 0L, 'reached', 0
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that hold no benchmark window, with their own columns."""
     # Under other names, no column is replaced by one of the search.
-    names = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c.lower() != "text"}
-    found = find_passages(docs.withColumnsRenamed(names), benchmark, window)
-    return found.where(F.size("hit_spans") == 0).select(
-        *(F.col(names.get(c, c)).alias(c) for c in docs.columns))
+    names = ["text" if c.lower() == "text" else f"column_{i}" for i, c in enumerate(docs.columns)]
+    found = find_passages(docs.toDF(*names), benchmark, window)
+    return found.where(F.size("hit_spans") == 0).select(*names).toDF(*docs.columns)
 
 
 def decontaminate_job(spark: SparkSession, data_dir: str) -> DataFrame:

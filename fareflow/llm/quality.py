@@ -10,7 +10,7 @@ not seen turns raw scores into probabilities.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.columns import append_columns, as_bytes, fold, free_name, read, score_columns
+from fareflow.llm.columns import append_columns, as_bytes, fold, free_name, quoted, read, score_columns
 
 FEATURES = 256
 RIDGE = 1e-3
@@ -183,7 +183,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = KEEP) -> Da
     """The documents that score at least ``threshold``, with their own columns."""
     score = free_name(docs, "_score")
     scored = score_quality(docs, fit_quality_model(docs, labels), score=score)
-    return scored.where(F.col(score) >= threshold).drop(score).select(*docs.columns)
+    return scored.where(F.col(score) >= threshold).select(*map(quoted, docs.columns))
 
 
 def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

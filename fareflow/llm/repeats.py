@@ -4,21 +4,23 @@ A passage repeats if ``WINDOW`` consecutive words of one document also stand in
 all such windows takes a suffix tree over all texts, which is built in parts:
 
 1. Every window has an anchor, the run of ``ANCHOR`` words in it with the smallest hash. Equal
-   windows have equal anchors, so windows whose anchor occurs in one document only are done.
+   windows have equal anchors, so windows whose anchor occurs in one document only are done. So are
+   those inside a passage, where the text around the anchor is the same in all documents that have
+   it: the smallest of these documents owns them. What is left lies at the ends of passages.
 2. The words of a suffix up to the end of its anchor are its prefix. Suffixes whose prefixes end
    in the same anchor form a group. A group that would outgrow a task is dealt into pieces by the
    words that stand before the anchor, and each piece is grouped by the longer run of words that
    all of its windows share, up to the whole window.
 3. Equal stretches of text are merged before they move. Each group then sorts its suffixes, which
-   puts the leaves of its subtree in order. Neighbours that share ``WINDOW`` words hang below one
-   deep internal node, and the smallest document below such a node owns the passage.
+   puts the leaves of its subtree in order. Neighbours that share ``WINDOW`` words or more hang below
+   one deep internal node, and the smallest document below such a node owns the passage.
 4. Every other document drops the words that the passage covers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.columns import as_bytes, read, without
+from fareflow.llm.columns import as_bytes, free_name, map_batches, quoted, read, without
 from fareflow.llm.components import stored
 
 WINDOW = 50
@@ -72,14 +74,19 @@ class Layout:
         return h ^ h >> np.uint64(29)
 
     def anchors(self):
-        """For each window: the word its anchor starts at; and the hashes of all word runs."""
+        """Stretches of windows that share an anchor: first and last window, the word at which the
+        anchor starts, and hashes of the anchor and of the text from first to last word."""
         import numpy as np
         if len(self.words) < WINDOW:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+            return [np.zeros(0, np.int64)] * 5
         runs = np.arange(len(self.words) - ANCHOR + 1)
         hashes = self.hashes(runs, runs + ANCHOR - 1)
         view = np.lib.stride_tricks.sliding_window_view(hashes, PLACES)
-        return np.arange(len(view)) + view.argmin(axis=1), hashes
+        places = np.arange(len(view)) + view.argmin(axis=1)
+        first = np.flatnonzero(np.r_[True, np.diff(places) > 0])
+        last = np.r_[first[1:], len(places)] - 1
+        around = self.hashes(first, last + WINDOW - 1).view(np.int64)
+        return first, last, places[first], hashes[places[first]].view(np.int64), around
 
     def stretch(self, first: int, last: int) -> bytes:
         return self.line[self.starts[first]:self.ends[last]]
@@ -89,74 +96,66 @@ def _list_anchors(batches):
     import numpy as np
     import pyarrow as pa
     for batch in batches:
-        ids, found = [], []
+        ids, anchors, texts = [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
-            places, hashes = Layout(text).anchors()
-            if len(places):
-                own = np.unique(hashes[places])
-                ids.append(np.full(len(own), doc))
-                found.append(own)
+            *_, anchor, around = Layout(text).anchors()
+            if len(anchor):
+                ids.append(np.full(len(anchor), doc))
+                anchors.append(anchor)
+                texts.append(around)
         if ids:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(ids))],
-                names=["anchor", "id"])
+                [pa.array(np.concatenate(c)) for c in (anchors, texts, ids)],
+                names=["anchor", "around", "id"])
 
 
-def _pieces(place: int, first: int, end: int, pieces: int):
-    """Deal the windows from ``first`` to before ``end``, whose anchor starts at word ``place``,
+def _pieces(place: int, first: int, last: int, pieces: int):
+    """Deal the windows from ``first`` to ``last``, whose anchor starts at word ``place``,
     into at most ``pieces`` by the number of words before the anchor. For each piece: its first
     and last window, and the first and last word that any such window has."""
     width = -(-PLACES // pieces)
     for fewest in range(0, PLACES, width):
         most = min(fewest + width, PLACES) - 1
-        low, high = max(first, place - most), min(end - 1, place - fewest)
+        low, high = max(first, place - most), min(last, place - fewest)
         if low <= high:
             yield low, high, place - fewest, place - most + WINDOW - 1
 
 
+STRETCHES = "key long, stretch binary, id long, version long, first int, windows array<int>"
+
+
 def _list_stretches(batches):
-    """The text around each shared anchor, from the first word of the first window that has it to
-    the last word of the last one; in several pieces for large groups."""
+    """For each document: one row with the repeated windows whose owner is known, and the text around
+    each other shared anchor, from the first word of the first window that has it to the last word of
+    the last one; in several pieces for large groups."""
     import numpy as np
     import pyarrow as pa
+    schema = pa.schema([("key", pa.int64()), ("stretch", pa.binary()), ("id", pa.int64()),
+                        ("version", pa.int64()), ("first", pa.int32()), ("windows", pa.list_(pa.int32()))])
     for batch in batches:
         rows = []
-        columns = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-                      as_bytes(batch.column(2)), batch.column(3), batch.column(4))
-        for doc, version, text, shared, pieces in columns:
+        for doc, version, text, shared in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                              as_bytes(batch.column(2)), batch.column(3).to_pylist()):
             layout = Layout(text)
-            places, hashes = layout.anchors()
-            if not len(places):
-                continue
-            shared = dict(zip(shared.values.to_numpy().view(np.uint64).tolist(), pieces.as_py()))
-            cuts = np.flatnonzero(np.diff(places)) + 1
-            found = []
-            for first, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(places)]):
-                place = int(places[first])
-                if n := shared.get(int(hashes[place])):
-                    found += _pieces(place, first, end, n)
+            shared = {s["anchor"]: (s["pieces"], s["owner"]) for s in shared}
+            found, known = [], []
+            for first, last, place, anchor, _ in zip(*(c.tolist() for c in layout.anchors())):
+                pieces, owner = shared.get(anchor, (None, None))
+                if owner is not None:
+                    if owner < doc:
+                        known += range(first, last + 1)
+                elif pieces:
+                    found += _pieces(place, first, last, pieces)
+            if known:
+                rows.append((None, None, doc, version, None, known))
             if found:
                 low, high, start, stop = np.array(found).T
                 keys = layout.hashes(start, stop).view(np.int64)
-                rows += [(key, layout.stretch(i, j + WINDOW - 1), doc, version, i)
+                rows += [(key, layout.stretch(i, j + WINDOW - 1), doc, version, i, None)
                          for key, i, j in zip(keys.tolist(), low.tolist(), high.tolist())]
         for at in range(0, len(rows), 20_000):
-            key, stretch, doc, version, first = zip(*rows[at:at + 20_000])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key, pa.int64()), pa.array(stretch, pa.binary()), pa.array(doc, pa.int64()),
-                 pa.array(version, pa.int64()), pa.array(first, pa.int32())],
-                names=["key", "stretch", "id", "version", "first"])
-
-
-def _merge_equal(batches):
-    """Smallest and largest document of each distinct stretch of a batch."""
-    import pyarrow as pa
-    for batch in batches:
-        if batch.num_rows:
-            merged = pa.Table.from_batches([batch]).group_by(["key", "stretch"]).aggregate(
-                [("low", "min"), ("high", "max")])
-            columns = [merged[c].combine_chunks() for c in ("key", "stretch", "low_min", "high_max")]
-            yield pa.RecordBatch.from_arrays(columns, names=["key", "stretch", "low", "high"])
+                [pa.array(c, f.type) for c, f in zip(zip(*rows[at:at + 20_000]), schema)], schema=schema)
 
 
 def owners_by_window(stretches: dict[bytes, tuple[int, int]]) -> list[tuple[bytes, list[int]]]:
@@ -171,20 +170,28 @@ def owners_by_window(stretches: dict[bytes, tuple[int, int]]) -> list[tuple[byte
     for stretch, (low, _) in stretches.items():
         words, start = stretch.split(), 0
         end = len(b" ".join(words[:WINDOW]))
-        suffixes = [stretch[:end]]
-        for word, following in zip(words, words[WINDOW:]):
-            start += len(word) + 1
-            end += len(following) + 1
-            suffixes.append(stretch[start:end])
-        own.append((stretch, suffixes))
-        leaves += [(suffix, low) for suffix in suffixes]
+        own.append((stretch, [0] * (len(words) - WINDOW + 1)))
+        for i in range(len(words) - WINDOW + 1):
+            if i:
+                start += len(words[i - 1]) + 1
+                end += len(words[i + WINDOW - 1]) + 1
+            leaves.append((stretch[start:], end - start, low, len(own) - 1, i))
     leaves.sort()
-    owners, node = {}, None
-    for suffix, low in leaves:
-        if suffix != node:  # below another deep node, whose smallest document comes first
-            node = suffix
-            owners[node] = low
-    return [(stretch, [owners[suffix] for suffix in suffixes]) for stretch, suffixes in own]
+    node, top, owner = [], None, None
+
+    def close():
+        for _, _, _, of, window in node:
+            own[of][1][window] = owner
+
+    for leaf in leaves:
+        suffix, deep, low = leaf[:3]
+        if suffix[:deep] != top:  # below another deep node
+            close()
+            node, top, owner = [], suffix[:deep], low
+        node.append(leaf)
+        owner = min(owner, low)
+    close()
+    return own
 
 
 def _grow_subtrees(batches):
@@ -226,31 +233,31 @@ def repeated_windows(docs: DataFrame, text: str = "text") -> DataFrame:
     ``id`` is doc_id or, for null, a number above all ids; ``version`` is a hash of the text.
     """
     keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"),
-                        F.xxhash64(text).alias("version"), text)
-    anchors = stored(keyed.select("id", text).mapInArrow(_list_anchors, "anchor long, id long"),
-                     "anchors")
+                        F.xxhash64(quoted(text)).alias("version"), quoted(text).alias("text"))
+    anchors = stored(keyed.select("id", "text").mapInArrow(_list_anchors,
+                                                           "anchor long, around long, id long"), "anchors")
     pieces = F.least(F.lit(PLACES), F.ceil(F.col("n") / LARGE_GROUP)).cast("int")
     shared = (anchors.groupBy("anchor")
-              .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("id").alias("n"))
-              .where("low < high").select("anchor", pieces.alias("pieces")))
+              .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("id").alias("n"),
+                   (F.min("around") == F.max("around")).alias("alike"))
+              .where("low < high")
+              .select("anchor", pieces.alias("pieces"), F.when(F.col("alike"), F.col("low")).alias("owner")))
     by_doc = (anchors.join(shared, "anchor").groupBy("id")
-              .agg(F.collect_list(F.struct("anchor", "pieces")).alias("shared"))
-              .select("id", "shared.anchor", "shared.pieces"))
-    stretches = stored(
-        keyed.join(by_doc, "id").select("id", "version", text, "anchor", "pieces")
-        .mapInArrow(_list_stretches, "key long, stretch binary, id long, version long, first int")
-        .withColumn("content", F.xxhash64("stretch")), "stretches")
-    owners = (stretches.select("key", "stretch", F.col("id").alias("low"), F.col("id").alias("high"))
-              .mapInArrow(_merge_equal, "key long, stretch binary, low long, high long")
+              .agg(F.collect_set(F.struct("anchor", "pieces", "owner")).alias("shared")))
+    stretches = stored(keyed.join(by_doc, "id").select("id", "version", "text", "shared")
+                       .mapInArrow(_list_stretches, STRETCHES)
+                       .withColumn("content", F.xxhash64("stretch")), "stretches")
+    ends = stretches.where("stretch is not null")
+    owners = (ends.groupBy("key", "stretch").agg(F.min("id").alias("low"), F.max("id").alias("high"))
               .repartition("key").sortWithinPartitions("key")
               .mapInArrow(_grow_subtrees, "key long, stretch binary, owners array<long>")
               .select("key", F.xxhash64("stretch").alias("content"), "owners"))
-    return (stretches.select("key", "content", "id", "version", "first")
-            .join(owners, ["key", "content"])
-            .select("id", "version", F.expr(
-                "filter(transform(owners, (o, i) -> if(o < id, first + i, null)), i -> i is not null)")
-                .alias("windows"))
-            .where(F.size("windows") > 0)
+    found = (ends.select("key", "content", "id", "version", "first").join(owners, ["key", "content"])
+             .select("id", "version", F.expr(
+                 "filter(transform(owners, (o, i) -> if(o < id, first + i, null)), i -> i is not null)")
+                 .alias("windows"))
+             .where(F.size("windows") > 0))
+    return (found.unionByName(stretches.where("stretch is null").select("id", "version", "windows"))
             .groupBy("id", "version").agg(F.flatten(F.collect_list("windows")).alias("windows")))
 
 
@@ -261,32 +268,33 @@ def _trim(docs: DataFrame, text: str, fields: str, result) -> DataFrame:
     from pyspark.sql.types import StructType
     new = StructType.fromDDL(fields)
     kept = without(docs, [*new.names, text])
+    own_text, own_id, version, windows = (free_name(docs, n) for n in ("_text", "_id", "_version", "_windows"))
     found = stored(repeated_windows(docs, text), "repeated-windows").select(
-        F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("windows").alias("_windows"))
-    source = (docs.select(*kept, F.col(text).alias("_text"),
-                          F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"),
-                          F.xxhash64(text).alias("_version"))
-              .join(found, ["_id", "_version"], "left").select(*kept, "_text", "_windows"))
+        F.col("id").alias(own_id), F.col("version").alias(version), F.col("windows").alias(windows))
+    source = (docs.select(*map(quoted, kept), quoted(text).alias(own_text),
+                          F.coalesce("doc_id", F.lit(NO_ID)).alias(own_id),
+                          F.xxhash64(quoted(text)).alias(version))
+              .join(found, [own_id, version], "left").select(*map(quoted, [*kept, own_text, windows])))
     types = [to_arrow_type(f.dataType) for f in new.fields]
 
     def trim(batches):
         import numpy as np
         for batch in batches:
             rows = []
-            for t, windows in zip(as_bytes(batch.column("_text")), batch.column("_windows")):
+            for t, gone in zip(as_bytes(batch.column(len(kept))), batch.column(len(kept) + 1)):
                 words = left = t.split()
-                if windows.is_valid:
+                if gone.is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
-                    starts = np.unique(windows.values.to_numpy())
+                    starts = np.unique(gone.values.to_numpy())
                     np.add.at(change, starts, 1)
                     np.add.at(change, starts + WINDOW, -1)
                     left = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
                 rows.append(result(t, words, left))
             made = zip(*rows) if rows else [[] for _ in types]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), *(pa.array(x, k) for x, k in zip(made, types))],
+                [*batch.columns[:len(kept)], *(pa.array(x, k) for x, k in zip(made, types))],
                 names=[*kept, *new.names])
-    return source.mapInArrow(trim, StructType([docs.schema[c] for c in kept] + new.fields))
+    return map_batches(source, trim, StructType([docs.schema[c] for c in kept] + new.fields))
 
 
 def drop_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -296,13 +304,14 @@ def drop_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     they are, and a null text becomes empty. Documents that share an id never remove each
     other's passages; rows without an id count as larger than all others.
     """
-    return _trim(docs, text, f"{text} string",
+    return _trim(docs, text, f"`{text}` string",
                  lambda t, words, left: ((t if len(left) == len(words) else b" ".join(left)).decode(),)
-                 ).select(*docs.columns)
+                 ).select(*map(quoted, docs.columns))
 
 
 def repeat_digests(docs: DataFrame, text: str = "text") -> DataFrame:
-    """As ``drop_repeats``, with word counts and the digest of the kept words instead of texts."""
+    """As ``drop_repeats``, with word counts and the digest of the kept words instead of texts; input
+    columns called like the new ones are replaced."""
     from hashlib import sha256
     return _trim(docs, text, "n_words long, n_removed long, kept_sha256 string",
                  lambda t, words, left: (len(words), len(words) - len(left),

@@ -17,7 +17,7 @@ from itertools import combinations, repeat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.columns import LOWER, as_bytes, free_name, read, score_columns, without
+from fareflow.llm.columns import LOWER, as_bytes, free_name, quoted, read, score_columns
 from fareflow.llm.components import connected_components, stored
 
 SHINGLE_WORDS = 4
@@ -208,7 +208,7 @@ def keep_first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
              .groupBy("component_id")
              .agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first"))
              .select(F.col("first.row").alias(row)))
-    return numbered.join(first, row, "left_semi").select(*without(docs, []))
+    return numbered.join(first, row, "left_semi").select(*map(quoted, docs.columns))
 
 
 def simhash_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:

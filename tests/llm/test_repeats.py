@@ -41,8 +41,9 @@ def test_equal_to_brute_force(spark, monkeypatch, large):
         docs.append((i, random.choice([" ", "\n", " \t "]).join(text)))
     docs += [docs[0], (docs[1][0], docs[2][1]), (None, docs[3][1]), (None, docs[4][1]), (501, None),
              (502, ""), (503, docs[5][1])]
-    frame = spark.createDataFrame([(*d, 1, "x") for d in docs],
-                                  "doc_id long, text string, n_words int, id string").repartition(5)
+    frame = spark.createDataFrame([(*d, 1, "x", "y", 2.0) for d in docs],
+                                  "doc_id long, text string, n_words int, id string, _id string, "
+                                  "`a.b` double").repartition(5)
     want = brute(docs)
     kept = repeats.drop_repeats(frame)
     assert kept.columns == frame.columns
