@@ -5,7 +5,8 @@
 
 ``<job>`` is the name of any ``*_job`` function in ``fareflow.plans`` (without the
 suffix). With ``--out`` the result is written there as Parquet (the folder must not exist yet);
-otherwise the first rows are shown.
+otherwise the first rows are shown. A job that returns quality checks ends with status 1 if one
+failed, after its report has been written or shown.
 """
 
 import argparse
@@ -15,6 +16,9 @@ import pkgutil
 import sys
 
 import fareflow.plans
+from fareflow.operators.quality import QualityCheckFailed, raise_on_failures
+
+CHECKED_JOBS = {"quality_report", "daily_run"}
 
 
 def available_jobs() -> dict:
@@ -52,6 +56,12 @@ def main(argv=None) -> int:
         result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if args.job in CHECKED_JOBS:
+        try:
+            raise_on_failures(spark.read.parquet(args.out) if args.out else result)
+        except QualityCheckFailed as failed:
+            print(failed, file=sys.stderr)
+            return 1
     return 0
 
 

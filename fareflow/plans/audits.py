@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.keys import search_id, utc_date, valid_route
 from fareflow.functions.text import error_kind
-from fareflow.operators.planning import probe_loaded, request_grid, split_valid, with_search_id
-from fareflow.operators.responses import classify_responses, distinct_responses, is_success
+from fareflow.operators.planning import (probe_loaded, request_grid, split_valid, stored_on_run_dates,
+                                         with_search_id)
+from fareflow.operators.responses import (OK, classify_responses, distinct_responses, is_success,
+                                          with_outcome)
 from fareflow.operators.summaries import lowest_staged_price
 from fareflow.schemas import MONEY, ROUTE_KEY, SEARCH_KEY
 from fareflow.sources import tables
@@ -183,3 +185,31 @@ def refetch_price_drift(searches: DataFrame, log: DataFrame) -> DataFrame:
 def refetch_price_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refetch_price_drift(tables.flight_searches(spark, data_dir),
                                tables.api_responses(spark, data_dir))
+
+
+def request_status(routes: DataFrame, lookaheads: DataFrame, searches: DataFrame,
+                   log: DataFrame) -> DataFrame:
+    """What became of every request planned for the run dates of a response log: rejected, stored,
+    fetched, not_asked, or how its latest response failed; with its responses and attempts.
+
+    The log may be the warehouse's ``fetch_log``, which holds the outcomes of live fetches too.
+    """
+    grid = request_grid(routes, lookaheads, log.select("run_date").distinct()).select(*SEARCH_KEY).distinct()
+    answers = (distinct_responses(with_outcome(log).select("response_id", *SEARCH_KEY, "outcome", "attempts",
+                                                           "received_at"))
+               .groupBy(*SEARCH_KEY)
+               .agg(F.count("*").alias("responses"), F.sum("attempts").alias("attempts"),
+                    F.max("received_at").alias("last_received_at"), F.bool_or(F.col("outcome") == OK).alias("ok"),
+                    F.max_by("outcome", F.struct("received_at", "response_id")).alias("latest")))
+    stored = stored_on_run_dates(searches, grid).distinct().withColumn("stored", F.lit(True))
+    status = (F.when(~F.coalesce(valid_route(), F.lit(False)), "rejected").when(F.col("stored"), "stored")
+              .when(F.col("ok"), "fetched").when(F.col("responses").isNull(), "not_asked")
+              .otherwise(F.col("latest")))
+    return (grid.join(answers, SEARCH_KEY, "left").join(stored, SEARCH_KEY, "left")
+            .select(*SEARCH_KEY, status.alias("status"), F.coalesce("responses", F.lit(0)).alias("responses"),
+                    F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_received_at"))
+
+
+def request_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return request_status(tables.routes(spark, data_dir), tables.lookaheads(spark, data_dir),
+                          tables.flight_searches(spark, data_dir), tables.api_responses(spark, data_dir))

@@ -16,6 +16,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareflow.operators.quality import QualityCheckFailed, quality_report, raise_on_failures
 from fareflow.plans.ingest import (LoadResult, extract_and_load, replay_fetch,
@@ -26,7 +27,8 @@ from fareflow.schemas import SEARCH_KEY, SERIES_KEY
 from fareflow.session import build_session, new_work_dir
 from fareflow.sources import tables
 from fareflow.sources.http import http_fetch
-from fareflow.sources.warehouse import SearchStore, create_layers, layer_path, publish
+from fareflow.sources.warehouse import (SearchStore, create_layers, layer_path, publish,
+                                        published)
 
 __all__ = ["DailyResult", "QualityCheckFailed", "build_relations", "daily_run", "daily_run_job",
            "quality_report_job"]
@@ -140,6 +142,29 @@ def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily_from_folder(spark, data_dir, work, prefix).report
 
 
+LAYER_OF = {"flight_searches": "raw", "stg_flights": "staging", "cheapest_routes": "mart",
+            "price_trends": "mart"}
+
+
+def published_tables(spark: SparkSession, warehouse: str) -> DataFrame:
+    """What readers of a warehouse find in its tables: rows, searches and span of run dates."""
+    out = None
+    for table, layer in LAYER_OF.items():
+        counted = (published(spark, warehouse, table).groupBy(*SEARCH_KEY).count()
+                   .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("rows"), F.count("*").alias("searches"),
+                        F.min("run_date").alias("first_run"), F.max("run_date").alias("last_run"))
+                   .select(F.lit(layer).alias("layer"), F.lit(table).alias("relation"), "*"))
+        out = counted if out is None else out.unionByName(counted)
+    return out
+
+
+def published_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that one daily run into a fresh warehouse leaves behind."""
+    work = new_work_dir(spark, "published-tables")
+    _daily_from_folder(spark, data_dir, work, f"run_{uuid.uuid4().hex[:8]}_")
+    return published_tables(spark, work)
+
+
 def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23 checks over the stored searches and the relations built from them."""
     work = new_work_dir(spark, "quality-report")

@@ -135,6 +135,17 @@ def insert_if_absent(store: SearchStore, batch: DataFrame) -> DataFrame:
     return batch.join(stored, SEARCH_KEY, "left_anti")
 
 
+def append_absent(store: SearchStore, batch: DataFrame, path: str) -> DataFrame:
+    """Append the rows of ``batch`` whose search key is not stored yet, numbered after the stored
+    ones. They are written to the new folder ``path`` first and returned from there."""
+    last = store.read().agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    (insert_if_absent(store, batch).withColumn("id", last + 1 + F.monotonically_increasing_id())
+     .write.parquet(path))
+    rows = store.spark.read.parquet(path)
+    store.append(rows)
+    return rows
+
+
 def read_if_exists(spark: SparkSession, path: str, schema=None):
     """The Parquet table at ``path``, or None when the folder does not exist yet. Any other
     failure to read it is raised."""

@@ -19,7 +19,8 @@ from fareflow.operators import offers as O
 from fareflow.operators.planning import stored_on_run_dates
 from fareflow.operators.responses import is_success
 from fareflow.schemas import SEARCH_KEY
-from fareflow.sources.warehouse import first_per_key
+from fareflow.session import new_work_dir
+from fareflow.sources.warehouse import SearchStore, append_absent, first_per_key
 from fareflow.streaming.source import read_batches, response_stream, run_available, write_batch
 
 INGESTED_COLUMNS = ["search_id", "origin", "destination", "departure_date", "run_date",
@@ -104,11 +105,19 @@ def streamed_offers(spark: SparkSession, out_dir: str) -> DataFrame:
                         "left_semi").select(*columns))
 
 
-def incremental_ingest(spark: SparkSession, source_dir: str, stored: DataFrame, out_dir: str,
+def incremental_ingest(spark: SparkSession, source_dir: str, store: SearchStore, out_dir: str,
                        checkpoint_dir: str, max_files_per_trigger: int = None) -> DataFrame:
-    ingest_stream(spark, source_dir, stored, out_dir, checkpoint_dir, False,
-                  max_files_per_trigger)
-    return ingested_searches(spark, out_dir)
+    """Load all responses that have arrived into the raw search table; returns the searches that the
+    stream has brought there so far.
+
+    The best response of each search is appended once the run has read every file, and only if its
+    search is not stored yet. So a run that was stopped is completed by the next, a repeated one adds
+    nothing, and stored rows never change: a response that arrives in a later run does not replace one.
+    """
+    ingest_stream(spark, source_dir, store.read(), out_dir, checkpoint_dir, False, max_files_per_trigger)
+    brought = ingested_searches(spark, out_dir)
+    append_absent(store, brought, new_work_dir(spark, "streamed-searches"))
+    return store.read().join(brought.select(*SEARCH_KEY), SEARCH_KEY, "left_semi").select(*INGESTED_COLUMNS)
 
 
 def stream_stage_offers(spark: SparkSession, source_dir: str, stored: DataFrame, out_dir: str,

@@ -44,6 +44,8 @@ def test_load_skips_stored_keeps_first_and_reruns_cleanly(spark):
     assert reasons == {"invalid_code", "no_success"}
     report = {r.run_date: r for r in first.report.collect()}[RUN]
     assert (report.requested, report.rejected, report.pending, report.inserted) == (6, 4, 2, 1)
+    assert spark.read.parquet(f"{work}/l1/rejects").count() == first.rejects.count()
+    assert spark.read.parquet(f"{work}/l1/report").first() == report
     again = extract_and_load(spark, routes, leads, store, run_dates, replay_fetch(log),
                              f"{work}/l2")
     assert again.inserted.count() == 0

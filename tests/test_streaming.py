@@ -9,6 +9,7 @@ from fareflow import schemas
 from fareflow.operators.responses import classify_responses
 from fareflow.plans.staging import stg_flights
 from fareflow.session import new_work_dir
+from fareflow.sources.warehouse import SearchStore
 from fareflow.streaming import dedupe, ingest, lows, outcomes
 
 RUN = datetime.date(2026, 1, 1)
@@ -58,7 +59,8 @@ def test_ingest_keeps_earliest_success_whatever_the_batches(spark):
     results = []
     for per_trigger in (1, 3):
         work = new_work_dir(spark, "ingest-test")
-        got = ingest.incremental_ingest(spark, src, stored(spark), f"{work}/out",
+        store = SearchStore(spark, f"{work}/raw")
+        got = ingest.incremental_ingest(spark, src, store, f"{work}/out",
                                         f"{work}/ck", max_files_per_trigger=per_trigger)
         results.append({(r.origin, r.departure_date): json.loads(r.raw_payload)
                         for r in got.collect()})
@@ -68,6 +70,17 @@ def test_ingest_keeps_earliest_success_whatever_the_batches(spark):
     assert len(results[0]) == 3
 
 
+def test_streamed_searches_reach_the_raw_table_once(spark):
+    work = new_work_dir(spark, "ingest-raw")
+    store, src = SearchStore(spark, f"{work}/raw"), landing(spark)
+    for run, brought in (("a", 3), ("a", 3), ("b", 0)):  # run again, then all files as a new stream
+        got = ingest.incremental_ingest(spark, src, store, f"{work}/{run}/out", f"{work}/{run}/ck").collect()
+        held = store.read().collect()
+        assert len(got) == brought and len(held) == len({r.id for r in held}) == 3
+        assert {r.raw_payload for r in got} <= {r.raw_payload for r in held}
+        assert stg_flights(store.read()).select("search_id").distinct().count() == 3
+
+
 def test_ingest_restart_resumes_without_repeats(spark):
     folder = new_work_dir(spark, "landing-restart")
     work = new_work_dir(spark, "ingest-restart")
