@@ -2,8 +2,8 @@
 
 Counts come from counting quotient filters, phrase length by phrase length:
 
-1. Texts become blocks of word codes. Words below the least count are breaks, since no phrase that
-   counts can hold one.
+1. Texts become blocks of word codes. Buckets of words add up their counts and tell the blocks which
+   words reach the least count. All others are breaks, since no phrase that counts can hold one.
 2. A phrase is packed as two numbers: that of its words without the last and that of its words
    without the first. Both parts must be frequent themselves. An invertible permutation of this key
    spreads the phrases evenly. Its leading bits, the quotient, name a bucket; the remainder is kept
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from fareflow.llm.columns import as_bytes, read
 from fareflow.llm.components import stored
-from fareflow.llm.numbering import numbered
 
 # Words of a block, and how many blocks one task holds at once.
 BLOCK_WORDS = 1 << 20
@@ -169,6 +168,90 @@ def _count(half: int, quotient_bits: int):
     return run
 
 
+def _answers(blocks, sizes, entries, numbers):
+    """For each block: those of its entries that got a number. Entries stand block after block."""
+    import numpy as np
+    ends = np.cumsum(sizes)
+    for block, start, end in zip(blocks.tolist(), (ends - sizes).tolist(), ends.tolist()):
+        told = start + np.flatnonzero(numbers[start:end])
+        if len(told):
+            yield {"block": block, "entries": entries[told].astype("<u4").tobytes(),
+                   "numbers": numbers[told].tobytes()}
+
+
+DEALT_WORDS = "quotient long, block long, codes binary, words array<string>, counts binary"
+MERGED_WORDS = "block long, entries binary, numbers binary, words array<string>, counts binary, largest long"
+
+
+def _deal_words(quotient_bits: int):
+    """Each block's distinct words, with their language, one row for each bucket of words."""
+    def run(batches):
+        from zlib import crc32
+
+        import numpy as np
+        import pyarrow as pa
+        for batch in batches:
+            for block, lang, words, counts in zip(*(batch.column(i) for i in range(4))):
+                if not len(words):
+                    continue
+                words = np.array([f"{lang}\t{w}" for w in words.values.to_pylist()], object)
+                buckets = np.fromiter((crc32(w.encode()) for w in words), np.int64, len(words)) \
+                    & (1 << quotient_bits) - 1
+                order = np.argsort(buckets, kind="stable")
+                counts = counts.values.to_numpy()[order].astype("<u4")
+                found, starts = np.unique(buckets[order], return_index=True)
+                spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(order)]))
+                codes = (order + 1).astype("<u4")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), pa.array(np.full(len(found), block.as_py())),
+                     pa.array([codes[a:b].tobytes() for a, b in spans], pa.binary()),
+                     pa.array([words[order[a:b]] for a, b in spans], pa.list_(pa.string())),
+                     pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())],
+                    names=["quotient", "block", "codes", "words", "counts"])
+    return run
+
+
+def _merge_words(quotient_bits: int, least: int):
+    """Add up a bucket's words. The row without a block lists the frequent ones; each other row tells
+    a block which of its codes they are."""
+    def run(table):
+        import numpy as np
+        import pyarrow as pa
+        schema = pa.schema([("block", pa.int64()), ("entries", pa.binary()), ("numbers", pa.binary()),
+                            ("words", pa.list_(pa.string())), ("counts", pa.binary()), ("largest", pa.int64())])
+        quotient = table["quotient"][0].as_py()
+        codes = [np.frombuffer(c.as_buffer(), "<u4") for c in table["codes"]]
+        counts = np.concatenate([np.frombuffer(c.as_buffer(), "<u4") for c in table["counts"]])
+        words = pa.concat_arrays([c.flatten() for c in table["words"].chunks]).dictionary_encode()
+        place = words.indices.to_numpy()
+        order = np.argsort(place, kind="stable")
+        first = np.searchsorted(place[order], np.arange(len(words.dictionary)))
+        totals = np.add.reduceat(counts[order].astype(np.int64), first)
+        frequent = np.flatnonzero(totals >= least)
+        if not len(frequent):
+            return schema.empty_table()
+        numbers = np.zeros(len(totals), np.uint64)
+        numbers[frequent] = (np.arange(len(frequent), dtype=np.uint64) << np.uint64(quotient_bits)) \
+            + np.uint64(quotient + 1)
+        rows = list(_answers(table["block"].to_numpy(), np.array([len(c) for c in codes]),
+                             np.concatenate(codes), numbers[place]))
+        rows.append({"numbers": numbers[frequent].tobytes(), "counts": totals[frequent].tobytes(),
+                     "words": words.dictionary.take(pa.array(frequent)).to_pylist(),
+                     "largest": int(numbers.max())})
+        return pa.Table.from_pylist(rows, schema=schema)
+    return run
+
+
+def _list_words(batches):
+    import numpy as np
+    import pyarrow as pa
+    for batch in batches:
+        for words, numbers, counts in zip(*(batch.column(i) for i in range(3))):
+            yield pa.RecordBatch.from_arrays(
+                [words.values, *(pa.array(np.frombuffer(c.as_buffer(), "<i8")) for c in (numbers, counts))],
+                names=["word", "number", "a"])
+
+
 MERGED = ("quotient long, block long, entries binary, numbers binary, before binary, after binary, "
           "counts binary, largest long")
 
@@ -201,14 +284,9 @@ def _merge(half: int, quotient_bits: int, least: int):
         numbers = np.zeros(len(first), np.uint64)
         numbers[frequent] = (np.arange(frequent.sum(), dtype=np.uint64) << np.uint64(quotient_bits)) \
             + np.uint64(quotient + 1)
-        each = np.repeat(numbers, np.diff(np.r_[first, len(order)]))
-        told, each = order[each > 0], each[each > 0]
-        by_owner = np.argsort(owner[told], kind="stable")
-        told, each = told[by_owner], each[by_owner]
-        starts = np.flatnonzero(np.r_[True, np.diff(owner[told]) > 0])
-        rows = [{"quotient": quotient, "block": int(blocks[owner[told[a]]]),
-                 "entries": entry[told[a:b]].astype("<u4").tobytes(), "numbers": each[a:b].tobytes()}
-                for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(told)])]
+        each = np.zeros(len(order), np.uint64)
+        each[order] = np.repeat(numbers, np.diff(np.r_[first, len(order)]))
+        rows = [{"quotient": quotient, **row} for row in _answers(blocks, sizes, entry, each)]
         kept = ordered[first][frequent]
         high = np.uint64(quotient << (half - quotient_bits)) | kept >> np.uint64(half)
         before, after = _restore(high, kept & np.uint64((1 << half) - 1), half)
@@ -256,7 +334,9 @@ def _number_words(half: int):
             for block, codes, known in zip(*(batch.column(i) for i in range(3))):
                 codes = np.frombuffer(codes.as_buffer(), np.int32)
                 names = np.zeros(int(codes.max()) + 1, _kind(half))
-                names[known.values.field("code").to_numpy()] = known.values.field("number").to_numpy()
+                for bucket in known:
+                    names[np.frombuffer(bucket["entries"].as_buffer(), "<u4")] = \
+                        np.frombuffer(bucket["numbers"].as_buffer(), "<u8")
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block.as_py()]), pa.array([_squeeze(names[codes]).tobytes()], pa.binary())],
                     names=["block", "numbers"])
@@ -301,14 +381,16 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text: str = "tex
     sizes = stored(sizes.where("n > 0"), "language-sizes")
     quotient_bits = max(0, ((sizes.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS).bit_length())
 
-    held = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "w")) \
-        .select("block", "lang", (F.col("code") + 1).alias("code"), "w.words", "w.counts")
-    words = numbered(held.groupBy("lang", F.col("words").alias("phrase")).agg(F.sum("counts").alias("a"))
-                     .where(F.col("a") >= least), ["lang", "phrase"], "number")
-    words = stored(words.withColumn("number", F.col("number") + 1), "frequent-words")
-    known = (held.join(words.select("lang", F.col("phrase").alias("words"), "number"), ["lang", "words"])
-             .groupBy("block").agg(F.collect_list(F.struct("code", "number")).alias("known")))
-    largest, levels = words.agg(F.max("number")).first()[0], []
+    merged = _stored_blocks(
+        blocks.select("block", "lang", "words", "counts").mapInArrow(_deal_words(quotient_bits), DEALT_WORDS)
+        .groupBy("quotient").applyInArrow(_merge_words(quotient_bits, least), MERGED_WORDS), "word-counts")
+    words = merged.where("block is null").select("words", "numbers", "counts") \
+        .mapInArrow(_list_words, "word string, number long, a long") \
+        .select(F.regexp_extract("word", "(?s)^(.*)\t", 1).alias("lang"),
+                F.substring_index("word", "\t", -1).alias("phrase"), "number", "a")
+    known = merged.where("block is not null").groupBy("block").agg(
+        F.collect_list(F.struct("entries", "numbers")).alias("known"))
+    largest, levels = merged.agg(F.max("largest")).first()[0], []
     half = max(int(largest or 0).bit_length(), quotient_bits)
     tasks = 1 + blocks.count() // TASK_BLOCKS
     state = _stored_blocks(blocks.select("block", "codes").repartition(tasks, "block").join(known, "block")
