@@ -11,7 +11,8 @@ all such windows takes a suffix tree over all texts, which is built in parts:
    in the same anchor form a group. A group that would outgrow a task is dealt into pieces by the
    words that stand before the anchor, and each piece is grouped by the longer run of words that
    all of its windows share, up to the whole window.
-3. Equal stretches of text are merged before they move. Each group then sorts its suffixes, which
+3. Stretches that follow one another in a document form chains, cut where their hashes say so. Equal
+   chains are merged before they move, so copies bring their text once. Each group then sorts its suffixes, which
    puts the leaves of its subtree in order. Neighbours that share ``WINDOW`` words or more hang below
    one deep internal node, and the smallest document below such a node owns the passage.
 4. Every other document drops the words that the passage covers.
@@ -121,17 +122,21 @@ def _pieces(place: int, first: int, last: int, pieces: int):
             yield low, high, place - fewest, place - most + WINDOW - 1
 
 
-STRETCHES = "key long, stretch binary, id long, version long, first int, windows array<int>"
+CHAINS = ("id long, version long, first int, windows array<int>, "
+          "chain array<struct<key: long, stretch: binary, offset: int>>")
+# Stretches in a chain on average.
+CHAIN = 8
 
 
-def _list_stretches(batches):
-    """For each document: one row with the repeated windows whose owner is known, and the text around
-    each other shared anchor, from the first word of the first window that has it to the last word of
-    the last one; in several pieces for large groups."""
+def _list_chains(batches):
+    """For each document: one row with the repeated windows whose owner is known, and chains of the
+    text around each other shared anchor, from the first word of the first window that has it to the
+    last word of the last one; in several pieces for large groups."""
     import numpy as np
     import pyarrow as pa
-    schema = pa.schema([("key", pa.int64()), ("stretch", pa.binary()), ("id", pa.int64()),
-                        ("version", pa.int64()), ("first", pa.int32()), ("windows", pa.list_(pa.int32()))])
+    stretch = pa.struct([("key", pa.int64()), ("stretch", pa.binary()), ("offset", pa.int32())])
+    schema = pa.schema([("id", pa.int64()), ("version", pa.int64()), ("first", pa.int32()),
+                        ("windows", pa.list_(pa.int32())), ("chain", pa.list_(stretch))])
     for batch in batches:
         rows = []
         for doc, version, text, shared in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
@@ -147,15 +152,22 @@ def _list_stretches(batches):
                 elif pieces:
                     found += _pieces(place, first, last, pieces)
             if known:
-                rows.append((None, None, doc, version, None, known))
+                rows.append((doc, version, None, known, None))
             if found:
                 low, high, start, stop = np.array(found).T
                 keys = layout.hashes(start, stop).view(np.int64)
-                rows += [(key, layout.stretch(i, j + WINDOW - 1), doc, version, i, None)
-                         for key, i, j in zip(keys.tolist(), low.tolist(), high.tolist())]
-        for at in range(0, len(rows), 20_000):
+                chain, begin = [], None
+                for key, i, j in zip(keys.tolist(), low.tolist(), high.tolist()):
+                    begin = begin if chain else i
+                    chain.append({"key": key, "stretch": layout.stretch(i, j + WINDOW - 1), "offset": i - begin})
+                    if key % CHAIN == 0:
+                        rows.append((doc, version, begin, None, chain))
+                        chain = []
+                if chain:
+                    rows.append((doc, version, begin, None, chain))
+        for at in range(0, len(rows), 5_000):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(zip(*rows[at:at + 20_000]), schema)], schema=schema)
+                [pa.array(c, f.type) for c, f in zip(zip(*rows[at:at + 5_000]), schema)], schema=schema)
 
 
 def owners_by_window(stretches: dict[bytes, tuple[int, int]]) -> list[tuple[bytes, list[int]]]:
@@ -244,20 +256,25 @@ def repeated_windows(docs: DataFrame, text: str = "text") -> DataFrame:
               .select("anchor", pieces.alias("pieces"), F.when(F.col("alike"), F.col("low")).alias("owner")))
     by_doc = (anchors.join(shared, "anchor").groupBy("id")
               .agg(F.collect_set(F.struct("anchor", "pieces", "owner")).alias("shared")))
-    stretches = stored(keyed.join(by_doc, "id").select("id", "version", "text", "shared")
-                       .mapInArrow(_list_stretches, STRETCHES)
-                       .withColumn("content", F.xxhash64("stretch")), "stretches")
-    ends = stretches.where("stretch is not null")
-    owners = (ends.groupBy("key", "stretch").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    chains = stored(
+        keyed.join(by_doc, "id").select("id", "version", "text", "shared")
+        .mapInArrow(_list_chains, CHAINS).withColumn("same", F.xxhash64("chain")), "chains")
+    ends = chains.where("chain is not null")
+    stretches = stored(
+        ends.groupBy("same").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.first("chain").alias("chain"))
+        .select("same", "low", "high", F.inline("chain")).withColumn("content", F.xxhash64("stretch")), "stretches")
+    owners = (stretches.groupBy("key", "stretch").agg(F.min("low").alias("low"), F.max("high").alias("high"))
               .repartition("key").sortWithinPartitions("key")
               .mapInArrow(_grow_subtrees, "key long, stretch binary, owners array<long>")
               .select("key", F.xxhash64("stretch").alias("content"), "owners"))
-    found = (ends.select("key", "content", "id", "version", "first").join(owners, ["key", "content"])
+    told = (stretches.select("same", "key", "content", "offset").join(owners, ["key", "content"])
+            .groupBy("same").agg(F.collect_list(F.struct("offset", "owners")).alias("told")))
+    found = (ends.select("same", "id", "version", "first").join(told, "same")
              .select("id", "version", F.expr(
-                 "filter(transform(owners, (o, i) -> if(o < id, first + i, null)), i -> i is not null)")
-                 .alias("windows"))
+                 "flatten(transform(told, t -> filter(transform(t.owners, (o, i) -> "
+                 "if(o < id, first + t.offset + i, null)), i -> i is not null)))").alias("windows"))
              .where(F.size("windows") > 0))
-    return (found.unionByName(stretches.where("stretch is null").select("id", "version", "windows"))
+    return (found.unionByName(chains.where("chain is null").select("id", "version", "windows"))
             .groupBy("id", "version").agg(F.flatten(F.collect_list("windows")).alias("windows")))
 
 
