@@ -101,8 +101,9 @@ def _list_anchors(batches):
         for doc, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
             *_, anchor, around = Layout(text).anchors()
             if len(anchor):
-                ids.append(np.full(len(anchor), doc))
-                anchors.append(anchor)
+                around, at = np.unique(around, return_index=True)
+                ids.append(np.full(len(at), doc))
+                anchors.append(anchor[at])
                 texts.append(around)
         if ids:
             yield pa.RecordBatch.from_arrays(
@@ -123,7 +124,7 @@ def _pieces(place: int, first: int, last: int, pieces: int):
 
 
 CHAINS = ("id long, version long, first int, windows array<int>, "
-          "chain array<struct<key: long, stretch: binary, offset: int>>")
+          "chain array<struct<key: long, stretch: binary, offsets: array<int>>>")
 # Stretches in a chain on average.
 CHAIN = 8
 
@@ -134,7 +135,7 @@ def _list_chains(batches):
     last word of the last one; in several pieces for large groups."""
     import numpy as np
     import pyarrow as pa
-    stretch = pa.struct([("key", pa.int64()), ("stretch", pa.binary()), ("offset", pa.int32())])
+    stretch = pa.struct([("key", pa.int64()), ("stretch", pa.binary()), ("offsets", pa.list_(pa.int32()))])
     schema = pa.schema([("id", pa.int64()), ("version", pa.int64()), ("first", pa.int32()),
                         ("windows", pa.list_(pa.int32())), ("chain", pa.list_(stretch))])
     for batch in batches:
@@ -155,16 +156,19 @@ def _list_chains(batches):
                 rows.append((doc, version, None, known, None))
             if found:
                 low, high, start, stop = np.array(found).T
-                keys = layout.hashes(start, stop).view(np.int64)
-                chain, begin = [], None
-                for key, i, j in zip(keys.tolist(), low.tolist(), high.tolist()):
-                    begin = begin if chain else i
-                    chain.append({"key": key, "stretch": layout.stretch(i, j + WINDOW - 1), "offset": i - begin})
-                    if key % CHAIN == 0:
-                        rows.append((doc, version, begin, None, chain))
-                        chain = []
-                if chain:
-                    rows.append((doc, version, begin, None, chain))
+                keys = layout.hashes(start, stop).view(np.int64).tolist()
+                texts = layout.hashes(low, high + WINDOW - 1).tolist()
+                seen, cut = {}, True
+                for key, text, i, j in zip(keys, texts, low.tolist(), high.tolist()):
+                    if text not in seen:  # words that go round in circles have few different stretches
+                        if cut:
+                            begin, chain = i, []
+                            rows.append((doc, version, begin, None, chain))
+                        seen[text] = begin, []
+                        chain.append({"key": key, "stretch": layout.stretch(i, j + WINDOW - 1),
+                                      "offsets": seen[text][1]})
+                        cut = key % CHAIN == 0
+                    seen[text][1].append(i - seen[text][0])
         for at in range(0, len(rows), 5_000):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, f.type) for c, f in zip(zip(*rows[at:at + 5_000]), schema)], schema=schema)
@@ -267,12 +271,13 @@ def repeated_windows(docs: DataFrame, text: str = "text") -> DataFrame:
               .repartition("key").sortWithinPartitions("key")
               .mapInArrow(_grow_subtrees, "key long, stretch binary, owners array<long>")
               .select("key", F.xxhash64("stretch").alias("content"), "owners"))
-    told = (stretches.select("same", "key", "content", "offset").join(owners, ["key", "content"])
-            .groupBy("same").agg(F.collect_list(F.struct("offset", "owners")).alias("told")))
+    told = (stretches.select("same", "key", "content", "offsets").join(owners, ["key", "content"])
+            .groupBy("same").agg(F.collect_list(F.struct("offsets", "owners")).alias("told")))
     found = (ends.select("same", "id", "version", "first").join(told, "same")
              .select("id", "version", F.expr(
-                 "flatten(transform(told, t -> filter(transform(t.owners, (o, i) -> "
-                 "if(o < id, first + t.offset + i, null)), i -> i is not null)))").alias("windows"))
+                 "flatten(transform(told, t -> flatten(transform(t.offsets, at -> filter(transform("
+                 "t.owners, (o, i) -> if(o < id, first + at + i, null)), i -> i is not null)))))")
+                 .alias("windows"))
              .where(F.size("windows") > 0))
     return (found.unionByName(chains.where("chain is null").select("id", "version", "windows"))
             .groupBy("id", "version").agg(F.flatten(F.collect_list("windows")).alias("windows")))

@@ -32,7 +32,7 @@ def test_equal_to_brute_force(spark, monkeypatch, large):
     random.seed(large)
     words = [f"w{i}" for i in range(60)] + ["é", "漢字", "A", "a\x1c", "x y"]
     passages = [random.choices(words, k=random.choice([49, 50, 51, 70, 200])) for _ in range(8)]
-    passages.append(["same"] * 120)
+    passages += [["same"] * 120, ["to", "and", "fro"] * 40]
     docs = []
     for i in random.sample(range(500), 60):
         text = []
