@@ -1,17 +1,18 @@
 """Audits of the fetch log, the route configuration and the raw table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.keys import search_id, utc_date, valid_route
 from fareflow.functions.text import error_kind
 from fareflow.operators.planning import (probe_loaded, request_grid, split_valid, stored_on_run_dates,
                                          with_search_id)
-from fareflow.operators.responses import (OK, classify_responses, distinct_responses, is_success,
+from fareflow.operators.responses import (OK, TRANSIENT, classify_responses, distinct_responses, is_success,
                                           with_outcome)
 from fareflow.operators.summaries import lowest_staged_price
 from fareflow.schemas import MONEY, ROUTE_KEY, SEARCH_KEY
 from fareflow.sources import tables
+from fareflow.sources.warehouse import materialize
 
 # The backfill span planned and audited by default.
 SPAN = ("2026-01-01", "2026-06-30")
@@ -213,3 +214,39 @@ def request_status(routes: DataFrame, lookaheads: DataFrame, searches: DataFrame
 def request_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_status(tables.routes(spark, data_dir), tables.lookaheads(spark, data_dir),
                           tables.flight_searches(spark, data_dir), tables.api_responses(spark, data_dir))
+
+
+def fetch_outages(log: DataFrame) -> DataFrame:
+    """Every unbroken run of failed responses, in order of arrival, with its length and its cost.
+
+    An outage is known by the number of successes before it, and ends with the next one. These numbers
+    are counted within ranges of the log and moved up by the totals of the ranges before, so neither the
+    whole log nor a long outage has to pass through one task.
+    """
+    arrived = ["received_at", "response_id"]
+    responses = distinct_responses(with_outcome(log).select(*arrived, "attempts", "outcome"))
+    ranges = materialize(responses.repartitionByRange(*arrived)
+                         .withColumn("range", F.spark_partition_id()), "arrivals")
+    ok = F.col("outcome") == OK
+    # One row for each range: few enough for one window and for every task.
+    before = (ranges.groupBy("range").agg(F.count_if(ok).alias("successes"))
+              .select("range", F.coalesce(F.sum("successes").over(
+                  Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+                  .alias("earlier")))
+    within = Window.partitionBy("range").orderBy(*arrived).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranges.withColumn("successes", F.coalesce(F.count_if(ok).over(within), F.lit(0)))
+            .join(F.broadcast(before), "range")
+            .groupBy((F.col("earlier") + F.col("successes")).alias("successes"))
+            .agg(F.min(F.when(~ok, F.struct(*arrived))).alias("first"),
+                 F.max(F.when(~ok, F.col("received_at"))).alias("last_failed_at"),
+                 F.max(F.when(ok, F.col("received_at"))).alias("recovered_at"),
+                 F.count_if(~ok).alias("failures"), F.count_if(F.col("outcome") == TRANSIENT).alias("transient"),
+                 F.sum(F.when(~ok, F.col("attempts"))).cast("long").alias("attempts"))
+            .where("failures > 0")
+            .select(F.col("first.response_id").alias("first_response_id"),
+                    F.col("first.received_at").alias("started_at"), "last_failed_at", "recovered_at",
+                    "failures", "transient", "attempts"))
+
+
+def fetch_outages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch_outages(tables.api_responses(spark, data_dir))

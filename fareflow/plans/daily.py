@@ -27,7 +27,7 @@ from fareflow.schemas import SEARCH_KEY, SERIES_KEY
 from fareflow.session import build_session, new_work_dir
 from fareflow.sources import tables
 from fareflow.sources.http import http_fetch
-from fareflow.sources.warehouse import (SearchStore, create_layers, layer_path, publish,
+from fareflow.sources.warehouse import (SearchStore, create_layers, layer_path, open_store, publish,
                                         published)
 
 __all__ = ["DailyResult", "QualityCheckFailed", "build_relations", "daily_run", "daily_run_job",
@@ -108,7 +108,7 @@ def daily_run(spark: SparkSession, routes: DataFrame, lookaheads: DataFrame,
     Besides the relations, the run publishes what it left out and why: ``request_rejects``
     and ``load_report`` of this load, and ``offer_rejects`` of all stored searches. Its
     ``fetch_log`` holds the outcome of every request that any run has sent."""
-    create_layers(spark, warehouse, prefix)
+    create_layers(spark, warehouse, prefix, store)
     load = extract_and_load(spark, routes, lookaheads, store, run_dates, fetch,
                             f"{warehouse}/_loads/{uuid.uuid4().hex[:12]}")
     spark.sql(f"ALTER TABLE `{prefix}raw`.flight_searches RECOVER PARTITIONS")
@@ -127,8 +127,7 @@ def _daily_from_folder(spark, data_dir, warehouse, prefix, fetch=None, run_dates
     """A daily run over the tables of a folder; by default requests are answered from the
     folder's response log and its run dates are planned."""
     log = tables.api_responses(spark, data_dir)
-    store = SearchStore(spark, layer_path(warehouse, "raw", "flight_searches"),
-                        seed_paths=[tables.table_path(data_dir, "flight_searches")])
+    store = open_store(spark, warehouse, [tables.table_path(data_dir, "flight_searches")])
     return daily_run(spark, tables.routes(spark, data_dir), tables.lookaheads(spark, data_dir),
                      store, run_dates or response_run_dates(log), fetch or replay_fetch(log),
                      warehouse, prefix)

@@ -4,8 +4,14 @@ The raw search table is append-only and partitioned by run date, so loads and th
 pending-request probe read only the run dates they touch. Staging and marts are
 rebuilt in full on every run, each time into new folders. The ``versions`` table says
 which folders are current, so readers need no catalog that outlasts the run.
+
+Whole run dates of the raw table can be written anew, to tidy or mend them. Such a rewrite
+is a folder of its own, which hides what older folders hold of its run dates; it counts from
+the moment it is published, and later loads append to it.
 """
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +32,26 @@ def layer_path(warehouse: str, layer: str, table: str) -> str:
     return f"{warehouse}/{layer}/{table}"
 
 
-def create_layers(spark: SparkSession, warehouse: str, prefix: str = "") -> None:
+def create_layers(spark: SparkSession, warehouse: str, prefix: str = "", store=None) -> None:
     """Create the raw, staging and mart databases and the raw table if absent.
 
-    Databases are named ``{prefix}raw`` and so on and live in folders of the warehouse.
+    Databases are named ``{prefix}raw`` and so on and live in folders of the warehouse. The raw table
+    shows the folder that loads append to. Given a ``store`` with rewrites, it moves to theirs; only
+    its name is dropped for that, since files of a table with a location stay.
     """
     for layer in LAYERS:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}` "
                   f"LOCATION '{warehouse}/{layer}'")
-    spark.sql(RAW_DDL.format(db=f"`{prefix}raw`",
-                             path=layer_path(warehouse, "raw", "flight_searches")))
+    path = layer_path(warehouse, "raw", "flight_searches")
+    if store is not None and store.rewrites:
+        path = store.append_path
+        spark.sql(f"DROP TABLE IF EXISTS `{prefix}raw`.flight_searches")
+    spark.sql(RAW_DDL.format(db=f"`{prefix}raw`", path=path))
 
 
 VERSIONS = "version long, table string, paths array<string>"
+# The name under which the record lists the rewrites of the raw search table, oldest first.
+REWRITES = "flight_searches_rewrites"
 
 
 def publish(spark: SparkSession, warehouse: str, paths: dict) -> None:
@@ -59,42 +72,58 @@ def _versions(spark: SparkSession, warehouse: str):
     return read_if_exists(spark, f"{warehouse}/versions", VERSIONS)
 
 
+def _current_paths(spark: SparkSession, warehouse: str) -> dict:
+    """The folders of every published table, all read from the record at one moment."""
+    record = _versions(spark, warehouse)
+    if record is None:
+        return {}
+    return {r.table: r.paths for r in
+            record.groupBy("table").agg(F.max_by("paths", "version").alias("paths")).collect()}
+
+
 def published(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """The current rows of a warehouse table, from any session.
 
     ``flight_searches`` holds the earlier exports that the runs started from and every
     appended search. A table that no run has published raises ``LookupError``.
     """
-    record = _versions(spark, warehouse)
-    current = None if record is None else record.where(F.col("table") == table).agg(
-        F.max_by("paths", "version")).first()[0]
-    if current is None:
+    current = _current_paths(spark, warehouse)
+    if table not in current:
         raise LookupError(f"{warehouse} has no published table {table}")
     if table == "flight_searches":
-        return SearchStore(spark, layer_path(warehouse, "raw", table), current).read()
-    return spark.read.parquet(*current)
+        return SearchStore(spark, layer_path(warehouse, "raw", table), current[table],
+                           current.get(REWRITES, [])).read()
+    return spark.read.parquet(*current[table])
+
+
+def open_store(spark: SparkSession, warehouse: str, seed_paths=()) -> "SearchStore":
+    """The raw search table of a warehouse, for reading and for loads. ``seed_paths`` are earlier
+    exports that belong to it; without them it has those of its last run. Run dates that were written
+    anew come from there, whatever an export says of them."""
+    current = _current_paths(spark, warehouse)
+    return SearchStore(spark, layer_path(warehouse, "raw", "flight_searches"),
+                       seed_paths or current.get("flight_searches", []), current.get(REWRITES, []))
 
 
 class SearchStore:
-    """The raw search table: earlier exports (read-only) plus the folder loads append to.
+    """The raw search table: earlier exports (read-only), the folder that loads append to, and
+    rewrites of whole run dates.
 
-    Rows are never updated. Appends are insert-if-absent by search key; this holds for
+    Loads never update rows. Appends are insert-if-absent by search key; this holds for
     one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, append_path: str, seed_paths=()):
+    def __init__(self, spark: SparkSession, append_path: str, seed_paths=(), rewrites=()):
         self.spark = spark
-        self.append_path = append_path
         self.seed_paths = list(seed_paths)
+        self.rewrites = list(rewrites)
+        self.folders = [append_path, *(f"{r}/rows" for r in self.rewrites)]
+        self.append_path = self.folders[-1]
 
     def read(self) -> DataFrame:
-        """All stored searches: the seed exports and every appended row. A seed must exist;
-        only the folder that loads append to may still be missing."""
-        frames = [self.spark.read.schema(schemas.FLIGHT_SEARCHES).parquet(p)
-                  for p in self.seed_paths]
-        appended = read_if_exists(self.spark, self.append_path, schemas.FLIGHT_SEARCHES)
-        if appended is not None:
-            frames.append(appended)
+        """All stored searches. A seed must exist; only folders that loads append to may still
+        be missing."""
+        frames = self.parts()
         if not frames:
             return self.spark.createDataFrame([], schemas.FLIGHT_SEARCHES)
         out = frames[0]
@@ -102,6 +131,20 @@ class SearchStore:
             out = out.unionByName(f)
         return out
 
+    def parts(self) -> list:
+        """The current rows of every folder, oldest first. Run dates that a later rewrite holds are
+        left out by a filter on the partition column, so their old files are not read."""
+        hidden, frames = set(), []
+        for i, folder in reversed(list(enumerate(self.folders))):
+            rows = read_if_exists(self.spark, folder, schemas.FLIGHT_SEARCHES)
+            if rows is not None:
+                frames.append(_without(rows, hidden))
+            if i:
+                hidden |= run_dates_in(self.spark.read.parquet(f"{self.rewrites[i - 1]}/run_dates"))
+        frames += [_without(self.spark.read.schema(schemas.FLIGHT_SEARCHES).parquet(p), hidden)
+                   for p in reversed(self.seed_paths)]
+        return frames[::-1]
+
     def append(self, rows: DataFrame) -> None:
         """Append rows (flight_searches columns) partitioned by run date. Small run dates are
         written by one task each, large ones by as many as their size needs."""
@@ -110,6 +153,33 @@ class SearchStore:
          .write.mode("append").partitionBy("run_date").parquet(self.append_path))
 
 
+def run_dates_in(rows: DataFrame) -> set:
+    """The distinct run dates of some rows: at most one for each day of the calendar."""
+    return {r.run_date for r in rows.select("run_date").distinct().collect()}
+
+
+def _without(rows: DataFrame, run_dates: set) -> DataFrame:
+    return rows.where(~F.col("run_date").isin(sorted(run_dates))) if run_dates else rows
+
+
+def rewrite_run_dates(spark: SparkSession, warehouse: str, run_dates: set, change=None) -> SearchStore:
+    """Write all searches of the run dates anew, as ``change`` returns them, and return the new table.
+
+    Readers see the old rows until the last step, which publishes the new folder. A run that stops
+    before leaves the table as it was, and the old files stay for those who still read them.
+    """
+    store = open_store(spark, warehouse)
+    if not run_dates:
+        return store
+    folder = layer_path(warehouse, "raw", f"rewrites/{uuid.uuid4().hex[:12]}")
+    rows = store.read().where(F.col("run_date").isin(sorted(run_dates)))
+    SearchStore(spark, f"{folder}/rows").append(change(rows) if change else rows)
+    spark.createDataFrame([(d,) for d in sorted(run_dates)], "run_date date").coalesce(1).write.parquet(
+        f"{folder}/run_dates")
+    publish(spark, warehouse, {"flight_searches": store.seed_paths, REWRITES: [*store.rewrites, folder]})
+    return open_store(spark, warehouse)
+
+
 def first_per_key(rows: DataFrame, keys, order_cols) -> DataFrame:
     """One row per key: the first by ``order_cols`` (first write wins within a batch)."""
     best = F.min_by(F.struct(*rows.columns), F.struct(*order_cols))
