@@ -256,33 +256,54 @@ def sequence_scores(sequences: DataFrame, tree: tuple) -> DataFrame:
 
 class FrequentScores:
     """Scores of frequent sequences, each at a place computed from the sequence. Where several
-    would take the same place the most frequent has it."""
+    would take the same place the most frequent has it.
+
+    A sequence is permuted first, so that its place and 26 more bits say which one it is.
+    """
 
     def __init__(self, scores: DataFrame):
-        import numpy as np
         total = scores.agg(F.sum("n")).first()[0] or 0
         often = scores.where(F.col("n") * MAX_FREQUENT >= total).toArrow().sort_by("n")
-        self.sequences = np.full(1 << PLACE_BITS, -1, np.int64).view(np.uint64)
-        self.scores = np.zeros(1 << PLACE_BITS, np.float32)
-        sequences = often.column("sequence").to_numpy().astype(np.uint64)
-        places = self._places(sequences)
-        self.sequences[places] = sequences
-        won = self.sequences[places] == sequences
-        self.scores[places[won]] = often.column("score").to_numpy()[won]
+        self.fill(often.column("sequence").to_numpy(), often.column("score").to_numpy())
+
+    def fill(self, sequences, scores):
+        """Hold these scores; they come in ascending order of frequency."""
+        import numpy as np
+        self.rest = np.full(1 << PLACE_BITS, np.iinfo(np.uint32).max, np.uint32)
+        self.scores = np.zeros(1 << PLACE_BITS)
+        places, rest = self._places(sequences.astype(np.uint64))
+        self.rest[places] = rest
+        won = self.rest[places] == rest
+        self.scores[places[won]] = scores[won]
 
     @staticmethod
     def _places(sequences):
+        """Place and remaining bits: an odd factor permutes the numbers of ``DEPTH + 1`` bytes."""
         import numpy as np
-        return sequences * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PLACE_BITS)
+        bits = 8 * (DEPTH + 1)
+        mixed = sequences * np.uint64(0x9E3779B97F4A7C15) & np.uint64((1 << bits) - 1)
+        rest = bits - PLACE_BITS
+        return ((mixed >> np.uint64(rest)).astype(np.int64),
+                (mixed & np.uint64((1 << rest) - 1)).astype(np.uint32))
 
     def score(self, text: bytes) -> tuple:
         """Sum of the scores held here, and the sequences of all other bytes."""
         import numpy as np
         sequences = _sequences(text)
-        places = self._places(sequences)
-        held = self.sequences[places] == sequences
-        return (float(self.scores[places[held]].sum(dtype=np.float64)),
-                sequences[~held].astype(np.int64))
+        places, rest = self._places(sequences)
+        held = self.rest[places] == rest
+        return float(self.scores[places[held]].sum()), sequences[~held].astype(np.int64)
+
+
+def word_logs(words: list, logs: dict) -> tuple:
+    """Of a text's words: how many have a logarithm in ``logs``, the sum of these, and counts of all
+    other words. No logarithm in ``logs`` is zero."""
+    from collections import Counter
+    from itertools import compress, repeat
+    from operator import not_
+    found = list(map(logs.get, words, repeat(0.0)))
+    rare = Counter(compress(words, map(not_, found)))
+    return len(words) - rare.total(), float(sum(found)), rare
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
@@ -312,24 +333,16 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
 
     def setup():
         import math
-        from collections import Counter
         logs = {w: math.log10(n + 1) for w, n in frequent.items()}
 
         def compute(texts):
             out = []
             for t in as_bytes(texts):
-                own = Counter(words_of(t))
-                own[WORD_END] += 1
+                own = words_of(t)
+                own.append(WORD_END)
                 value, others = held.score(t)
-                known, log, rare = 0, 0.0, []
-                for word, n in own.items():
-                    if word in logs:
-                        known += n
-                        log += n * logs[word]
-                    else:
-                        rare.append((word, n))
-                out.append((value, len(t) + 1, sum(own.values()), known, log, others,
-                            [w for w, _ in rare], [n for _, n in rare]))
+                known, log, rare = word_logs(own, logs)
+                out.append((value, len(t) + 1, len(own), known, log, others, list(rare), list(rare.values())))
             return list(zip(*out)) or [[]] * 8
         return compute
 
