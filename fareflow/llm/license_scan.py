@@ -42,7 +42,10 @@ LICENSES = {
                  r"(?:(?:gnu )?lesser general public license|(?:gnu )?lgpl)"
                  r"(?: version)? ?v? ?3(?: 0)?"),
     "AGPL-3.0": ("agpl|affero",
-                 r"(?:gnu )?(?:affero general public license|agpl)(?:(?: version)? ?v? ?3(?: 0)?)?"),
+                 r"(?:gnu )?(?:affero general public license|agpl)(?: version)? ?v? ?3(?: 0)?"),
+    "AGPL": ("affero", r"(?:gnu )?affero general public license"),
+    "LGPL": ("general public license", r"(?:gnu )?(?:lesser|library) general public license"),
+    "GFDL": ("free documentation", r"gnu free documentation license"),
     "GFDL-1.2": ("free documentation", r"gnu free documentation license(?: version)? 1 2"),
     "GFDL-1.3": ("free documentation", r"gnu free documentation license(?: version)? 1 3"),
     "Apache-1.0": ("apache", r"apache (?:software )?license(?: version)? 1 0"),
@@ -55,14 +58,20 @@ LICENSES = {
     "0BSD": ("bsd", r"(?:zero clause|0 clause) bsd(?: licen[cs]e)?"),
     "BSD-1-Clause": ("bsd", r"(?:bsd 1|1 clause bsd|bsd 1 clause)(?: licen[cs]e)?"),
     "BSD-2-Clause": ("bsd",
-                     r"(?:simplified bsd|freebsd|2 clause bsd|bsd 2 clause(?: simplified)?) licen[cs]e"),
-    "BSD-3-Clause": ("bsd", r"(?:(?:new|modified|revised) bsd|3 clause bsd|bsd 3 clause) licen[cs]e"),
-    "BSD-4-Clause": ("bsd", r"(?:original bsd|4 clause bsd|bsd 4 clause) licen[cs]e"),
+                     r"(?:(?:simplified bsd|freebsd) licen[cs]e|(?:2 clause bsd|bsd 2 clause(?: simplified)?)"
+                     r"(?: licen[cs]e)?)"),
+    "BSD-3-Clause": ("bsd", r"(?:(?:new|modified|revised) bsd licen[cs]e|(?:3 clause bsd|bsd 3 clause)"
+                     r"(?: licen[cs]e)?)"),
+    "BSD-4-Clause": ("bsd", r"(?:original bsd licen[cs]e|(?:4 clause bsd|bsd 4 clause)(?: licen[cs]e)?)"),
+    "BSD": ("bsd", r"bsd licen[cs]e"),
+    "MPL": ("mozilla", r"mozilla public license"),
     "MPL-1.0": ("mozilla", r"mozilla public license(?: version)? 1 0"),
     "MPL-1.1": ("mozilla|mpl", r"(?:mozilla public license|mpl)(?: version)? ?v? ?1 1"),
     "MPL-2.0": ("mozilla|mpl", r"(?:mozilla public license|mpl)(?: version)? ?v? ?2(?: 0)?"),
     "EPL-1.0": ("eclipse", r"eclipse public license(?: version)?(?: v)? ?1 0"),
     "EPL-2.0": ("eclipse", r"eclipse public license(?: version)?(?: v)? ?2 0"),
+    "EPL": ("eclipse", r"eclipse public license"),
+    "EUPL": ("european union", r"european union public licen[cs]e"),
     "EUPL-1.1": ("european union", r"european union public licen[cs]e(?: version)? 1 1"),
     "EUPL-1.2": ("european union", r"european union public licen[cs]e(?: version)? 1 2"),
     "CDDL-1.0": ("common development", r"common development and distribution license(?: version)?(?: 1 0)?"),
@@ -103,8 +112,8 @@ LICENSES = {
     "PDDL-1.0": ("public domain dedication", r"public domain dedication and license(?: 1 0)?"),
     "ODC-By-1.0": ("open data commons", r"open data commons attribution license(?: 1 0)?"),
     "OFL-1.1": ("open font", r"(?:sil )?open font license(?: version)?(?: 1 1)?"),
-    "AFL-3.0": ("academic free", r"academic free license(?: version)?(?: 3 0)?"),
-    "OSL-3.0": ("open software", r"open software license(?: version)?(?: 3 0)?"),
+    "AFL-3.0": ("academic free", r"academic free license(?: version)?(?: v)? ?3 0"),
+    "OSL-3.0": ("open software", r"open software license(?: version)?(?: v)? ?3 0"),
     "MS-PL": ("microsoft", r"microsoft public license"),
     "MS-RL": ("microsoft", r"microsoft reciprocal license"),
     "NCSA": ("illinois", r"university of illinois(?: ncsa)? open source license"),
@@ -113,6 +122,69 @@ LICENSES = {
     "Vim": ("vim", r"vim licen[cs]e"),
     "CECILL-2.1": ("cecill", r"cecill(?: free software license agreement)?(?: v?2 1)?"),
     "UPL-1.0": ("universal permissive", r"universal permissive license(?: v?1 0)?"),
+    "CECILL-B": ("cecill b", r"cecill b(?: free software license agreement)?"),
+    "CECILL-C": ("cecill c", r"cecill c(?: free software license agreement)?"),
+    "AFL-2.1": ("academic free", r"academic free license(?: version)?(?: v)? ?2 1"),
+    "OSL-2.1": ("open software", r"open software license(?: version)?(?: v)? ?2 1"),
+    "APSL-2.0": ("apple public", r"apple public source license(?: version)?(?: 2 0)?"),
+    "APL-1.0": ("adaptive public", r"adaptive public license(?: version)?(?: 1 0)?"),
+    "BitTorrent-1.1": ("bittorrent", r"bittorrent open source license(?: version)?(?: 1 1)?"),
+    "bzip2-1.0.6": ("bzip2", r"bzip2(?: and libbzip2)? licen[cs]e(?: v?1 0 6)?"),
+    "CATOSL-1.1": ("computer associates", r"computer associates trusted open source license(?: 1 1)?"),
+    "CC-BY-NC-2.0": ("cc by nc", r"cc by nc 2 0"),
+    "CC-BY-NC-SA-3.0": ("cc by nc sa", r"cc by nc sa 3 0"),
+    "CC-BY-NC-ND-3.0": ("cc by nc nd", r"cc by nc nd 3 0"),
+    "CC-BY-ND-3.0": ("cc by nd", r"cc by nd 3 0"),
+    "CC-PDDC": ("creative commons public domain", r"creative commons public domain dedication(?: and certification)?"),
+    "CDLA-Permissive-2.0": ("community data", r"community data license agreement permissive(?: version)?(?: 2 0)?"),
+    "CDLA-Sharing-1.0": ("community data", r"community data license agreement sharing(?: version)?(?: 1 0)?"),
+    "CERN-OHL-P-2.0": ("cern", r"cern open hardware licence version 2 permissive"),
+    "CERN-OHL-S-2.0": ("cern", r"cern open hardware licence version 2 strongly reciprocal"),
+    "CERN-OHL-W-2.0": ("cern", r"cern open hardware licence version 2 weakly reciprocal"),
+    "CNRI-Python": ("cnri", r"cnri (?:open source )?license agreement"),
+    "CPAL-1.0": ("common public attribution", r"common public attribution license(?: version)?(?: 1 0)?"),
+    "CUA-OPL-1.0": ("cua office", r"cua office public license(?: version)?(?: 1 0)?"),
+    "curl": ("curl", r"curl licen[cs]e"),
+    "ECL-2.0": ("educational community", r"educational community license(?: version)?(?: 2 0)?"),
+    "EFL-2.0": ("eiffel", r"eiffel forum license(?: version)?(?: 2)?"),
+    "ErlPL-1.1": ("erlang", r"erlang public license(?: version)?(?: 1 1)?"),
+    "FTL": ("freetype", r"freetype (?:project )?licen[cs]e"),
+    "GUST-Font-License": ("gust", r"gust font license"),
+    "Hippocratic-2.1": ("hippocratic", r"hippocratic license(?: version)?(?: 2 1)?"),
+    "IJG": ("independent jpeg", r"independent jpeg group licen[cs]e"),
+    "ImageMagick": ("imagemagick", r"imagemagick licen[cs]e"),
+    "Info-ZIP": ("info zip", r"info zip licen[cs]e"),
+    "IPA": ("ipa font", r"ipa font license(?: agreement)?"),
+    "LPL-1.02": ("lucent", r"lucent public license(?: version)?(?: 1 02)?"),
+    "LPPL-1.3c": ("latex project", r"latex project public license(?: version)?(?: 1 3c?)?"),
+    "MirOS": ("miros", r"miros licen[cs]e"),
+    "MulanPSL-2.0": ("mulan", r"mulan permissive software license(?: version)?(?: v?2)?"),
+    "NASA-1.3": ("nasa", r"nasa open source agreement(?: version)?(?: 1 3)?"),
+    "NOSL": ("netizen", r"netizen open source license"),
+    "NPL-1.1": ("netscape", r"netscape public license(?: version)?(?: 1 1)?"),
+    "NPOSL-3.0": ("non profit open", r"non profit open software license(?: version)?(?: 3 0)?"),
+    "OCLC-2.0": ("oclc", r"oclc research public license(?: version)?(?: 2 0)?"),
+    "OGL-UK-3.0": ("open government", r"open government licence(?: version)?(?: v)? ?3 0"),
+    "OLDAP-2.8": ("openldap", r"openldap public license(?: version)?(?: 2 8)?"),
+    "Parity-7.0.0": ("parity", r"parity public license(?: version)?(?: 7 0 0)?"),
+    "PolyForm-Noncommercial-1.0.0": ("polyform", r"polyform noncommercial license(?: version)?(?: 1 0 0)?"),
+    "PolyForm-Small-Business-1.0.0": ("polyform", r"polyform small business license(?: version)?(?: 1 0 0)?"),
+    "QPL-1.0": ("q public", r"q public license(?: version)?(?: 1 0)?"),
+    "RPL-1.5": ("reciprocal public", r"reciprocal public license(?: version)?(?: 1 5)?"),
+    "RPSL-1.0": ("realnetworks", r"realnetworks public source license(?: version)?(?: 1 0)?"),
+    "SGI-B-2.0": ("sgi", r"sgi free software license b(?: version)?(?: 2 0)?"),
+    "SimPL-2.0": ("simple public", r"simple public license(?: version)?(?: 2 0)?"),
+    "SISSL": ("sun industry", r"sun industry standards source license"),
+    "Sleepycat": ("sleepycat", r"sleepycat licen[cs]e"),
+    "SPL-1.0": ("sun public", r"sun public license(?: version)?(?: 1 0)?"),
+    "TCL": ("tcl", r"tcl tk licen[cs]e"),
+    "Unicode-DFS-2016": ("unicode", r"unicode license agreement data files and software(?: 2016)?"),
+    "Unicode-3.0": ("unicode", r"unicode license v3"),
+    "W3C": ("w3c", r"w3c software(?: notice and| and document)? license"),
+    "Watcom-1.0": ("watcom", r"sybase open watcom public license(?: version)?(?: 1 0)?"),
+    "wxWindows": ("wxwindows", r"wxwindows library licen[cs]e"),
+    "Zend-2.0": ("zend", r"zend engine license(?: version)?(?: 2 0)?"),
+    "ZPL-2.1": ("zope", r"zope public license(?: version)?(?: 2 1)?"),
     "RAIL-M": ("rail", r"open ?rail(?: m| d)? licen[cs]e"),
     "Llama-2": ("llama", r"llama 2 community license(?: agreement)?"),
     "Llama-3": ("llama", r"llama 3(?: \d)? community license(?: agreement)?"),
@@ -228,17 +300,51 @@ WORDING = [
                      r"be copied modified distributed and or redistributed"),
 ]
 
+# Abbreviations that are a licence wherever something is "under" them.
+ABBREVIATED = [
+    ("GPL", "gpl|general public license", r"(?:gnu )?(?:general public license|gpl)"),
+    ("LGPL", "lgpl", r"(?:gnu )?lgpl"),
+    ("AGPL", "agpl", r"(?:gnu )?agpl"),
+    ("GFDL", "gfdl", r"(?:gnu )?gfdl"),
+    ("MPL", "mpl", r"mpl"),
+    ("EPL", "epl", r"epl"),
+    ("EUPL", "eupl", r"eupl"),
+]
+
+# Plain English, and names of products and places: a licence only after words such as "licensed
+# under", or between "under" and "license".
+GRANTED = [
+    ("BSD", "bsd", r"bsd"),
+    ("MIT", "mit", r"mit"),
+    ("ISC", "isc", r"isc"),
+    ("Apache", "apache", r"apache"),
+    ("Apache-2.0", "apache", r"apache(?: version)? ?v? ?2(?: 0)?"),
+    ("AFL", "academic free", r"academic free license"),
+    ("OSL", "open software", r"open software license"),
+    ("OGL-UK", "open government", r"open government licence"),
+    ("Artistic", "artistic", r"artistic license"),
+    ("Python", "python", r"python license"),
+    ("CC-BY-SA", "cc by sa|creative commons", r"(?:cc by sa|creative commons attribution share ?alike)"),
+    ("CC-BY-NC", "cc by nc|creative commons", r"(?:cc by nc|creative commons attribution non ?commercial)"),
+    ("CC-BY-ND", "cc by nd|creative commons", r"(?:cc by nd|creative commons attribution no ?deriv(?:ative)?s)"),
+    ("CC-BY", "cc by|creative commons", r"(?:cc by|creative commons attribution)"),
+    ("CC", "creative commons", r"creative commons"),
+]
+
+GRANT = r"(?:licen[cs]ed|released|distributed|available|published)"
+UNDER = r"under (?:an? |the )?(?:terms of (?:the )?)?"
+
 # How a licence may be stated: priority, confidence and the words around its name.
 FORMS = {
     "name": (1, 0.6, r"{name}"),
-    "notice": (2, 0.9, r"(?:licen[cs]ed|released|distributed|available) under (?:the )?"
-                       r"(?:terms of (?:the )?)?{name}"),
+    "notice": (2, 0.9, f"(?:{GRANT} )?{UNDER}" r"{name}"),
     "identifier": (3, 1.0, r"spdx license identifier {identifier}"),
 }
 
 # Every rule needs one of these; most texts hold none and are done after this look.
-GATES = (b"licen", b"spdx", b"cc by", b"cc0", b"gpl", b"mpl", b"bsd", b"attribution", b"cecill",
-         b"eupl", b"software", b"source code", b"what the fuck", b"public domain", b"buy me a beer",
+GATES = (b"licen", b"spdx", b"cc by", b"cc0", b"gpl", b" mpl", b"bsd", b"attribution", b"cecill",
+         b"eupl", b" epl", b"gfdl", b"ed under ", b"able under ", b"nasa open source", b"dedication",
+         b"clause", b"software", b"source code", b"what the fuck", b"public domain", b"buy me a beer",
          b"x consortium", b"redistribution")
 
 _WORD = re.compile(rb"[^0-9a-z\x80-\xff]")
@@ -255,6 +361,11 @@ def signature_rules() -> list[tuple]:
             rules.append((label.lower(), "spdx" if form == "identifier" else keyword,
                           pattern.format(name=name, identifier=identifier),
                           priority, confidence, False))
+    rules += [(label.lower(), keyword, f"(?:{GRANT} )?{UNDER}{name}(?: licen[cs]e)?", 2, 0.9, False)
+              for label, keyword, name in ABBREVIATED]
+    rules += [(label.lower(), keyword,
+               f"(?:{GRANT} {UNDER}{name}(?: licen[cs]e)?|{UNDER}{name} licen[cs]e)", 2, 0.9, False)
+              for label, keyword, name in GRANTED]
     rules += [(label.lower(), re.match(r"[0-9a-z ]+(?!\?)", pattern)[0], pattern, 2, 0.9, False)
               for label, pattern in WORDING]
     return rules

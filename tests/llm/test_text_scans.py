@@ -163,6 +163,21 @@ def test_licences_without_their_full_title(text, label):
     assert [d[0] for d in license_scan.LicenseScanner().scan(text.encode())[1]] == [label]
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("released under the GPL", ["gpl"]), ("It is distributed under the LGPL.", ["lgpl"]),
+    ("under the BSD license", ["bsd"]), ("Mozilla Public License", ["mpl"]),
+    ("BSD-3-Clause", ["bsd-3-clause"]), ("licensed under Apache 2.0", ["apache-2.0"]),
+    ("the Affero General Public License", ["agpl"]), ("licensed under the Open Software License", ["osl"]),
+    ("published under a Creative Commons licence", ["cc"]), ("under CC BY-SA 4.0", ["cc-by-sa-4.0"]),
+    ("given away under the GPL v2", ["gpl-2.0"]), ("under the GNU General Public License, version 3", ["gpl-3.0"]),
+    ("an open software license agreement", []), ("Apache 2.0 serves the pages", []),
+    ("the academic free license of a student", []), ("he studied at MIT and wrote the GPL", []),
+    ("under Apache attack", []), ("under MIT supervision", []), ("under the MIT licence", ["mit"])])
+def test_names_without_a_version(text, labels):
+    found = license_scan.LicenseScanner().scan(text.encode())[1]
+    assert sorted({d[0] for d in found if not d[4]}) == labels
+
+
 def brute_hits(text, items, window):
     words, hit, ids = WORD.findall(lowered(text)), set(), set()
     for name, item in items:
